@@ -103,8 +103,11 @@ def with_silver(select: str) -> str:
 
 
 def with_gold(select: str) -> str:
-    """A statement over conformed and aggregate tables (g_sales_summary, g_customer_360 ...)."""
-    return f"WITH {CTE_GOLD}\n{select}"
+    """A statement over conformed and aggregate tables (g_sales_summary, g_customer_360 ...).
+
+    A statement starting with a comma adds its own common table expressions.
+    """
+    return f"WITH {CTE_GOLD}{select}" if select.startswith(",") else f"WITH {CTE_GOLD}\n{select}"
 
 
 def mask_sql(x: str) -> str:

@@ -50,6 +50,11 @@ def raw_schema(name: str) -> StructType:
     return StructType.fromDDL(RAW_SCHEMAS[name])
 
 
+def raw_columns(name: str) -> list[str]:
+    """Declared column names of a raw table, in table order (no session needed)."""
+    return [part.strip().split(" ")[0] for part in RAW_SCHEMAS[name].split(",")]
+
+
 def raw_path(raw_dir: str, name: str) -> str:
     """Location of a raw table: ``<raw_dir>/<name>.parquet`` (a file or a folder)."""
     return f"{raw_dir.rstrip('/')}/{name}.parquet"
