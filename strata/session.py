@@ -7,6 +7,7 @@ temporary folder would not survive the loss of the machine that holds it.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -27,13 +28,23 @@ class NoSharedFolderError(RuntimeError):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder: ``spark.checkpoint.dir`` or the one set on the context."""
+    """The session's checkpoint folder: ``spark.checkpoint.dir`` or the one set on the context.
+
+    When neither is set and the session runs in local mode (driver and executors
+    on one machine), a new local folder is made and set as the checkpoint folder;
+    on a cluster an unset folder is an error, since a machine-local path would not
+    be reachable from other executors.
+    """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        local = tempfile.mkdtemp(prefix="strata-shared-")
+        spark.sparkContext.setCheckpointDir(local)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise NoSharedFolderError(
         "set spark.checkpoint.dir to a folder every executor can reach before running jobs that write tables"
     )
