@@ -98,8 +98,11 @@ g_customer_360 AS (
 
 
 def with_silver(select: str) -> str:
-    """A statement over the conformed tables (s_regions ... s_customer_orders)."""
-    return f"WITH {CTE_SILVER}\n{select}"
+    """A statement over the conformed tables (s_regions ... s_customer_orders).
+
+    A statement starting with a comma adds its own common table expressions.
+    """
+    return f"WITH {CTE_SILVER}{select}" if select.startswith(",") else f"WITH {CTE_SILVER}\n{select}"
 
 
 def with_gold(select: str) -> str:

@@ -35,10 +35,13 @@ class Lake:
     def version_dir(self, layer: str, name: str, version: str) -> str:
         return f"{self.table_dir(layer, name)}/v={version}"
 
-    def current_version(self, layer: str, name: str) -> str | None:
-        """Highest committed version id, or None when the table was never written."""
+    def current_version(self, layer: str, name: str, before: str | None = None) -> str | None:
+        """Highest committed version id (below ``before`` if given), or None if there is none."""
         try:
-            row = self.spark.read.text(self._commits(layer, name)).agg(F.max("value").alias("v")).first()
+            commits = self.spark.read.text(self._commits(layer, name))
+            if before is not None:
+                commits = commits.filter(F.col("value") < F.lit(before))
+            row = commits.agg(F.max("value").alias("v")).first()
         except AnalysisException as err:
             if is_missing_path_error(err):
                 return None
@@ -48,8 +51,8 @@ class Lake:
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        version = self.current_version(layer, name)
+    def read(self, layer: str, name: str, before: str | None = None) -> DataFrame:
+        version = self.current_version(layer, name, before)
         if version is None:
             raise MissingTableError(f"{layer} table '{name}' not found under {self.root}")
         return self.spark.read.format(self.fmt).load(self.version_dir(layer, name, version))
