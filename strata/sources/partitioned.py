@@ -1,0 +1,117 @@
+"""Partitioned tables whose partitions are replaced selectively.
+
+Incremental jobs rewrite only the partitions their new input touches, using
+Spark's dynamic partition overwrite. Rows are written by the tasks that hold
+them (no repartition by partition value), so a large partition is written by
+many tasks in parallel. A partition that ends up with no rows
+cannot be removed that way (overwrite only replaces partitions it writes), so it
+is written with a single placeholder row, which readers skip.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from strata.session import run_id
+from strata.sources.raw import is_missing_path_error
+
+PLACEHOLDER = "_placeholder"
+
+
+def null_safe_keys(left: DataFrame, right: DataFrame, cols: Sequence[str]):
+    cond = None
+    for c in cols:
+        part = left[c].eqNullSafe(right[c])
+        cond = part if cond is None else cond & part
+    return cond
+
+
+class PartitionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str],
+                 staging_root: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_by = list(partition_by)
+        self.staging_root = staging_root.rstrip("/")
+        self.fmt = fmt
+
+    @property
+    def stored_schema(self) -> StructType:
+        fields = [f for f in self.schema.fields if f.name not in self.partition_by]
+        fields.append(StructType.fromDDL(f"{PLACEHOLDER} boolean").fields[0])
+        fields += [f for f in self.schema.fields if f.name in self.partition_by]
+        return StructType(fields)
+
+    def exists(self) -> bool:
+        try:
+            self.spark.read.format(self.fmt).schema(self.stored_schema).load(self.path).limit(1).count()
+            return True
+        except AnalysisException as err:
+            if is_missing_path_error(err):
+                return False
+            raise
+
+    def read_stored(self) -> DataFrame:
+        """Stored rows including placeholders, partition columns last."""
+        return self.spark.read.format(self.fmt).schema(self.stored_schema).load(self.path)
+
+    def read(self) -> DataFrame:
+        """The table's rows in declared column order, placeholders skipped."""
+        return self.read_stored().filter(~F.col(PLACEHOLDER)).select(*self.schema.fieldNames())
+
+    def partition_filter(self, partitions: Sequence[tuple]):
+        """A filter selecting the listed partition values (NULL is a value)."""
+        cond = F.lit(False)
+        for values in partitions:
+            one = F.lit(True)
+            for c, v in zip(self.partition_by, values):
+                one = one & (F.col(c).isNull() if v is None else F.col(c) == F.lit(v))
+            cond = cond | one
+        return cond
+
+    def _with_placeholders(self, rows: DataFrame, partitions: Sequence[tuple]) -> DataFrame:
+        data = rows.select(*self.schema.fieldNames()).withColumn(PLACEHOLDER, F.lit(False))
+        listed = self.spark.createDataFrame(
+            list(partitions), StructType([self.schema[c] for c in self.partition_by])
+        )
+        present = data.select(*self.partition_by).distinct()
+        empty = listed.join(present, null_safe_keys(listed, present, self.partition_by), "left_anti")
+        fillers = empty.select(*[
+            (F.col(f.name) if f.name in self.partition_by else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in self.schema.fields
+        ]).withColumn(PLACEHOLDER, F.lit(True))
+        return data.unionByName(fillers).select(*self.stored_schema.fieldNames())
+
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[tuple]) -> None:
+        """Replace exactly the listed partitions with ``rows`` (which must lie in them).
+
+        The new content is first written to a staging folder and read back, so the
+        overwrite never reads the partitions it replaces.
+        """
+        staged_path = f"{self.staging_root}/{run_id()}"
+        self._with_placeholders(rows, partitions).write.format(self.fmt).save(staged_path)
+        staged = self.spark.read.format(self.fmt).schema(self.stored_schema).load(staged_path)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self.partition_by)
+            .format(self.fmt)
+            .save(self.path)
+        )
+
+    def write_all(self, rows: DataFrame) -> None:
+        """First load: write every partition of ``rows``."""
+        data = rows.select(*self.schema.fieldNames()).withColumn(PLACEHOLDER, F.lit(False))
+        (
+            data.select(*self.stored_schema.fieldNames())
+            .write.mode("overwrite")
+            .partitionBy(*self.partition_by)
+            .format(self.fmt)
+            .save(self.path)
+        )
