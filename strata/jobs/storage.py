@@ -100,3 +100,54 @@ AUDIT_ALL_LAYERS_SQL = with_gold(
 EXPORT_REGIONS_CSV_SQL = "SELECT * FROM regions"
 REGIONS_WITH_FALLBACK_SQL = "SELECT * FROM regions"
 LINKED_PRODUCTS_SQL = "SELECT * FROM products"
+
+
+def seeded_tables_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Generate synthetic tables sized from the products table and report their size and references.
+
+    The generator gets the conformed regions and products; 50 customers per
+    product, 23 orders and 4 tickets per customer. Each generated table reports
+    its rows, distinct keys and references that point nowhere (always 0).
+    """
+    from pyspark.sql import functions as F
+
+    from strata.plans import silver
+    from strata.sources.seed import CUSTOMERS_PER_PRODUCT, seed_raw_tables
+
+    raw = RawTables(spark, raw_dir)
+    regions = silver.silver_regions(raw.regions)
+    products = silver.silver_products(raw.products)
+    tables = seed_raw_tables(spark, regions, products, CUSTOMERS_PER_PRODUCT * products.count())
+    cust_ids = tables["customers"].select("customer_id")
+
+    def report(name: str, key: str, refs: list[tuple[str, DataFrame, str]]) -> DataFrame:
+        df = tables[name]
+        orphan_cols = []
+        for col, parent, pkey in refs:
+            missing = df.select(col).join(parent.select(F.col(pkey).alias(col)), col, "left_anti")
+            orphan_cols.append(missing.agg(F.count(F.lit(1)).alias("n")))
+        counts = df.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(key).alias("distinct_keys"))
+        orphans = F.lit(0).cast("bigint")
+        out = counts
+        for i, o in enumerate(orphan_cols):
+            out = out.unionByName(o.select(F.lit(None).cast("bigint").alias("row_count"),
+                                           F.lit(None).cast("bigint").alias("distinct_keys"),
+                                           F.col("n").alias(f"_o{i}")), allowMissingColumns=True)
+        aggs = [F.max("row_count").alias("row_count"), F.max("distinct_keys").alias("distinct_keys")]
+        for i in range(len(orphan_cols)):
+            orphans = orphans + F.coalesce(F.max(f"_o{i}"), F.lit(0))
+        return out.agg(*aggs, orphans.alias("orphan_references")).select(
+            F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"),
+            F.col("distinct_keys").cast("bigint"), F.col("orphan_references").cast("bigint"))
+
+    parts = [
+        report("customers", "customer_id", [("region_id", regions, "region_id")]),
+        report("owner_map", "account_owner", []),
+        report("sales_orders", "order_id", [("customer_id", cust_ids, "customer_id"),
+                                            ("product_id", products, "product_id")]),
+        report("support_tickets", "ticket_id", [("customer_id", cust_ids, "customer_id")]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
