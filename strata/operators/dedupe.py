@@ -16,24 +16,31 @@ def ascending_rest(df: DataFrame, exclude: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in df.columns if c not in set(exclude)]
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], hash_lead: bool = False) -> DataFrame:
     """One row per ``keys``: the first in ``order_by``; exact repeats collapse.
 
     Uses ``row_number`` over a key window, which Spark plans with a group limit
     applied before the shuffle, so repeated copies are cut on the map side. NULL
     keys form one group.
+
+    ``hash_lead`` puts a hash of the keys first in the window's sort. Spark's
+    sorter compares fixed-size key prefixes before whole values; identifiers with
+    a long shared prefix (``O-000000...``) defeat it, a hash does not. Use it when
+    the output's partitioning by the plain keys is not reused downstream.
     """
-    w = Window.partitionBy(*keys).orderBy(*order_by)
+    lead = [F.xxhash64(*keys)] if hash_lead else []
+    w = Window.partitionBy(*lead, *keys).orderBy(*order_by)
     return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
 
-def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None) -> DataFrame:
+def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None,
+           hash_lead: bool = False) -> DataFrame:
     """One row per key: first by ``order_by``, then by all remaining columns ascending."""
     lead = list(order_by or [])
-    return keep_first(df, keys, lead + ascending_rest(df, list(keys)))
+    return keep_first(df, keys, lead + ascending_rest(df, list(keys)), hash_lead)
 
 
-def latest_first(df: DataFrame, keys: Sequence[str], newest: str) -> DataFrame:
+def latest_first(df: DataFrame, keys: Sequence[str], newest: str, hash_lead: bool = True) -> DataFrame:
     """One row per key: the latest ``newest`` value, ties by the other columns ascending."""
     order = [F.col(newest).desc_nulls_last()] + ascending_rest(df, list(keys) + [newest])
-    return keep_first(df, keys, order)
+    return keep_first(df, keys, order, hash_lead)

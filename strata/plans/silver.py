@@ -128,7 +128,7 @@ def silver_orders(raw_orders: DataFrame) -> DataFrame:
 
 def silver_support_tickets(raw_tickets: DataFrame) -> DataFrame:
     """One row per ticket_id with typed dates and score; nothing else is filtered."""
-    deduped = dedupe(raw_tickets.select(*TICKET_COLUMNS), ["ticket_id"])
+    deduped = dedupe(raw_tickets.select(*TICKET_COLUMNS), ["ticket_id"], hash_lead=True)
     return deduped.select(
         "ticket_id",
         "customer_id",
@@ -168,7 +168,8 @@ def order_rejects(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     rows = raw_orders.select(*ORDER_COLUMNS)
-    w_all = Window.partitionBy("order_id")
+    # Same partitioning as the survivor window below, so both share one shuffle.
+    w_all = Window.partitionBy(F.xxhash64("order_id"), "order_id")
     survivors = latest_first(rows.withColumn("_copies", F.count(F.lit(1)).over(w_all)), ["order_id"], "loaded_at")
     known = customers.select("customer_id").withColumn("_known", F.lit(True))
     flagged = survivors.join(known, "customer_id", "left")
