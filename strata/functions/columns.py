@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # has this shape and names a real day.
 ISO_DATE_PATTERN = "yyyy-M-d"
 
-# Money is summed as a decimal with this scale so totals do not depend on the
+# Money is summed exactly at this many decimals so totals do not depend on the
 # order in which partitions are merged; raw amounts carry at most three decimals.
 MONEY_SCALE = 6
 # Means of means are summed with this scale for the same reason.
@@ -59,26 +59,53 @@ def is_finite(c: str | Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
 
 
+def scaled_parts(c: str | Column, scale: int = MONEY_SCALE) -> tuple[Column, Column]:
+    """A finite value split into whole units and a count of 10**-scale fractions.
+
+    Both parts are longs: ``whole = floor(x)`` and the remainder rounded to
+    ``scale`` decimals, so whole + fraction / 10**scale gives x back to that many
+    decimals. Summing each part in a long is exact and as fast as a double sum;
+    the whole part holds totals up to 9.2e18 units and the fraction part cannot
+    overflow before trillions of rows.
+    """
+    x = col_of(c)
+    whole = F.floor(x)
+    frac = F.floor((x - whole) * F.lit(float(10 ** scale)) + F.lit(0.5))
+    return whole, frac
+
+
+def combine_parts(whole_sum: Column, frac_sum: Column, scale: int = MONEY_SCALE) -> Column:
+    """The double value of summed parts from ``scaled_parts`` (NULL when there were none)."""
+    return whole_sum.cast("double") + frac_sum.cast("double") / F.lit(float(10 ** scale))
+
+
 def exact_sum(c: str | Column, scale: int = MONEY_SCALE) -> Column:
-    """Sum of a double column computed in decimal, returned as double.
+    """Sum of a double column that does not depend on the order rows are added in.
 
     Double addition is not associative, so a plain ``sum`` can differ in its last
-    bits between runs depending on how partial results are merged. Summing in a
-    38-digit decimal makes totals repeatable; NULL when there are no values.
+    bits between runs depending on how partial results are merged. Values are
+    rounded to ``scale`` decimals and summed as two exact longs; NULL when there
+    are no values. Inputs must be finite (conformed amounts are).
     """
-    return F.sum(col_of(c).cast(f"decimal(38,{scale})")).cast("double")
+    whole, frac = scaled_parts(c, scale)
+    return combine_parts(F.sum(whole), F.sum(frac), scale)
 
 
 def exact_mean(c: str | Column, scale: int = MONEY_SCALE) -> Column:
     """Mean of the non-NULL values, repeatable across runs; NULL when there are none."""
     x = col_of(c)
-    total = F.sum(x.cast(f"decimal(38,{scale})")).cast("double")
-    return F.try_divide(total, F.count(x).cast("double"))
+    return F.try_divide(exact_sum(x, scale), F.count(x).cast("double"))
 
 
 def exact_mean_of_means(c: str | Column) -> Column:
-    """Unweighted mean of per-entity means (each entity weighs the same)."""
-    return exact_mean(c, RATIO_SCALE)
+    """Unweighted mean of per-entity means (each entity weighs the same).
+
+    Summed as a 38-digit decimal with 12 decimals: there is one row per entity
+    (customer or cell), not per order, and the means need the extra digits.
+    """
+    x = col_of(c)
+    total = F.sum(x.cast(f"decimal(38,{RATIO_SCALE})")).cast("double")
+    return F.try_divide(total, F.count(x).cast("double"))
 
 
 def integer_mean(c: str | Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import exact_mean_of_means, exact_sum, integer_mean, MONEY_SCALE
+from strata.functions.columns import combine_parts, exact_mean_of_means, exact_sum, integer_mean, scaled_parts
 from strata.operators.joins import lookup
 from strata.plans.silver import CUSTOMER_COLUMNS
 
@@ -40,22 +40,37 @@ def with_calendar(df: DataFrame, date_col: str = "order_date") -> DataFrame:
     })
 
 
-def _money_dec(c: str):
-    return F.col(c).cast(f"decimal(38,{MONEY_SCALE})")
+# Partial sums carried between aggregation levels: exact whole and fractional
+# parts of sales and discount, order count and non-NULL discount count.
+PARTIALS = ["_sales_w", "_sales_f", "_orders", "_disc_w", "_disc_f", "_disc_n"]
+
+
+def _row_partials() -> list:
+    sales_w, sales_f = scaled_parts("sales_amount")
+    disc_w, disc_f = scaled_parts("discount_pct")
+    return [
+        F.sum(sales_w).alias("_sales_w"), F.sum(sales_f).alias("_sales_f"),
+        F.count(F.lit(1)).alias("_orders"),
+        F.sum(disc_w).alias("_disc_w"), F.sum(disc_f).alias("_disc_f"),
+        F.count("discount_pct").alias("_disc_n"),
+    ]
+
+
+def _merge_partials() -> list:
+    return [F.sum(c).alias(c) for c in PARTIALS]
 
 
 def _cells_from_partials(partials: DataFrame) -> DataFrame:
     """Finish the summary from per-(cell, customer) partial sums.
 
-    ``partials`` has the eight cell keys, customer_id, and decimal partial sums:
-    _sales, _orders, _disc_sum, _disc_n. One row per (cell, customer) makes
-    ``count`` equal to the distinct customer count of the cell.
+    One row per (cell, customer) makes ``count`` the distinct customer count of
+    the cell.
     """
     return partials.groupBy(*SUMMARY_KEYS).agg(
-        F.sum("_sales").cast("double").alias("total_sales"),
+        combine_parts(F.sum("_sales_w"), F.sum("_sales_f")).alias("total_sales"),
         F.count(F.lit(1)).cast("bigint").alias("active_customers"),
         F.sum("_orders").cast("bigint").alias("order_count"),
-        F.try_divide(F.sum("_disc_sum").cast("double"), F.sum("_disc_n").cast("double")).alias(
+        F.try_divide(combine_parts(F.sum("_disc_w"), F.sum("_disc_f")), F.sum("_disc_n").cast("double")).alias(
             "average_discount_pct"
         ),
     ).select(*SUMMARY_COLUMNS)
@@ -70,12 +85,7 @@ def sales_summary(customer_orders: DataFrame) -> DataFrame:
     orders.
     """
     rows = with_calendar(customer_orders)
-    partials = rows.groupBy(*SUMMARY_KEYS, "customer_id").agg(
-        F.sum(_money_dec("sales_amount")).alias("_sales"),
-        F.count(F.lit(1)).alias("_orders"),
-        F.sum(_money_dec("discount_pct")).alias("_disc_sum"),
-        F.count("discount_pct").alias("_disc_n"),
-    )
+    partials = rows.groupBy(*SUMMARY_KEYS, "customer_id").agg(*_row_partials())
     return _cells_from_partials(partials)
 
 
@@ -87,20 +97,12 @@ def sales_summary_from_orders(orders: DataFrame, customers: DataFrame, products:
     the joins to customers and products; the joins then shuffle those partials.
     """
     per_month = with_calendar(orders).groupBy("customer_id", "product_id", "sales_year", "sales_month").agg(
-        F.sum(_money_dec("sales_amount")).alias("_sales"),
-        F.count(F.lit(1)).alias("_orders"),
-        F.sum(_money_dec("discount_pct")).alias("_disc_sum"),
-        F.count("discount_pct").alias("_disc_n"),
+        *_row_partials()
     )
     cust = customers.select("customer_id", "geo", "sales_region", "country", "segment", "industry")
     prod = products.select("product_id", "category")
     joined = lookup(lookup(per_month, cust, "customer_id", "inner"), prod, "product_id", "left")
-    partials = joined.groupBy(*SUMMARY_KEYS, "customer_id").agg(
-        F.sum("_sales").alias("_sales"),
-        F.sum("_orders").alias("_orders"),
-        F.sum("_disc_sum").alias("_disc_sum"),
-        F.sum("_disc_n").alias("_disc_n"),
-    )
+    partials = joined.groupBy(*SUMMARY_KEYS, "customer_id").agg(*_merge_partials())
     return _cells_from_partials(partials)
 
 
