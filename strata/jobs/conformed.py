@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs.duckdb_sql import positive_sql, with_silver
+from strata.jobs.layers import Layers
 from strata.plans import silver
 from strata.sources.raw import RawTables
 
@@ -37,18 +38,13 @@ def conformed_support_tickets(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def conformed_customer_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The denormalised order fact."""
-    raw = RawTables(spark, raw_dir)
-    customers = silver.silver_customers(raw.customers, silver.silver_regions(raw.regions))
-    return silver.customer_orders(
-        silver.silver_orders(raw.sales_orders), customers, silver.silver_products(raw.products)
-    )
+    return Layers(spark, raw_dir).customer_orders
 
 
 def rejected_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Quarantine report: raw orders missing from the order fact, with the reason."""
-    raw = RawTables(spark, raw_dir)
-    customers = silver.silver_customers(raw.customers, silver.silver_regions(raw.regions))
-    return silver.order_rejects(raw.sales_orders, customers)
+    lay = Layers(spark, raw_dir)
+    return silver.order_rejects(lay.raw.sales_orders, lay.customers, lay.hot_customers)
 
 
 CONFORMED_REGIONS_SQL = with_silver("SELECT * FROM s_regions")

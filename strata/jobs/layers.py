@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.joins import hot_keys
 from strata.plans import gold, silver
 from strata.sources.raw import RawTables
 
@@ -40,9 +41,14 @@ class Layers:
     def tickets(self) -> DataFrame:
         return silver.silver_support_tickets(self.raw.support_tickets)
 
+    @cached_property
+    def hot_customers(self) -> list:
+        """Customers holding a large share of raw order lines, found from the key column alone."""
+        return hot_keys(self.raw.sales_orders.select("customer_id"), "customer_id")
+
     @cached_property
     def customer_orders(self) -> DataFrame:
-        return silver.customer_orders(self.orders, self.customers, self.products)
+        return silver.customer_orders(self.orders, self.customers, self.products, self.hot_customers)
 
     @cached_property
     def sales_summary(self) -> DataFrame:

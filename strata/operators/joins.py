@@ -39,3 +39,38 @@ def count_duplicate_keys(df: DataFrame, keys: Sequence[str]) -> int:
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     return df.filter(cond).groupBy(*keys).count().filter(F.col("count") > 1).count()
+
+
+def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> list:
+    """Key values holding more rows than half a shuffle partition's fair share.
+
+    One aggregate over the key column, combined on the map side, so a hot key
+    costs one partial row per task. At most ``2 * partitions`` keys can qualify,
+    which bounds what a split join broadcasts.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.count()
+    if total == 0:
+        return []
+    limit = total / (2 * parts)
+    return [r[key] for r in counts.filter(F.col("_n") > F.lit(limit)).select(key).collect()]
+
+
+def split_skewed_lookup(fact: DataFrame, dim: DataFrame, key: str, how: str, hot: Sequence) -> DataFrame:
+    """``fact.join(dim, key, how)`` with hot keys joined apart from the rest.
+
+    ``dim`` must be unique on ``key``. Rows of hot keys join against a broadcast
+    of just the hot keys' dimension rows (at most ``len(hot)`` rows), so no task
+    receives a hot key's rows through a shuffle; all other rows take the normal
+    shuffle join. NULL keys stay with the normal join, as do rows of keys that
+    are not hot.
+    """
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(list(hot))
+    cold_rows = fact.filter(F.col(key).isNull() | ~is_hot)
+    cold = cold_rows.join(dim.filter(~is_hot), key, how)
+    hot_join = fact.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, how)
+    return cold.unionByName(hot_join)

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.joins import hot_keys
 from strata.plans import gold, silver
 from strata.sources.lake import Lake
 from strata.sources.raw import RAW_TABLES, SOURCE_TABLES, MissingTableError, RawTables
@@ -52,8 +53,9 @@ def build_silver(spark: SparkSession, raw: RawTables, lake: Lake) -> list[tuple[
     out.append(("orders", lake.write(silver.silver_orders(inputs["sales_orders"]), SILVER, "orders")))
     out.append(("support_tickets", lake.write(silver.silver_support_tickets(inputs["support_tickets"]), SILVER,
                                               "support_tickets")))
+    hot = hot_keys(lake.read(SILVER, "orders").select("customer_id"), "customer_id")
     fact = silver.customer_orders(lake.read(SILVER, "orders"), lake.read(SILVER, "customers"),
-                                  lake.read(SILVER, "products"))
+                                  lake.read(SILVER, "products"), hot)
     out.append(("customer_orders", lake.write(fact, SILVER, "customer_orders")))
     return out
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import is_positive_amount, parse_iso_date, title_case, to_int
 from strata.operators.dedupe import dedupe, latest_first
-from strata.operators.joins import broadcast_if_small, lookup
+from strata.operators.joins import broadcast_if_small, lookup, split_skewed_lookup
 
 REGION_COLUMNS = ["region_id", "geo", "sales_region", "country"]
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "list_price"]
@@ -140,25 +140,28 @@ def silver_support_tickets(raw_tickets: DataFrame) -> DataFrame:
     )
 
 
-def customer_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def customer_orders(orders: DataFrame, customers: DataFrame, products: DataFrame,
+                    hot_customers: list | None = None) -> DataFrame:
     """Denormalised order fact: orders of known customers with product name and category.
 
     Inner join to customers (unknown customers drop out), left join to products
     (an unknown product keeps the order with NULL name and category). Both
-    dimensions are unique on their key, so no order is multiplied. A customer
-    holding a large share of orders lands in one join partition; adaptive
-    execution splits such skewed partitions of the order side.
+    dimensions are unique on their key, so no order is multiplied. Orders of
+    ``hot_customers`` (customers holding a large share of all orders, see
+    ``joins.hot_keys``) are joined against a broadcast of their own customer rows
+    instead of being shuffled into one task.
     """
     cust = customers.select(
         "customer_id", "customer_name", "segment", "industry", "geo", "sales_region",
         "country", "account_owner", "sensitivity_tier",
     )
     prod = products.select("product_id", "product_name", "category")
-    joined = lookup(lookup(orders, cust, "customer_id", "inner"), prod, "product_id", "left")
+    with_customer = split_skewed_lookup(orders, cust, "customer_id", "inner", hot_customers or [])
+    joined = lookup(with_customer, prod, "product_id", "left")
     return joined.select(*CUSTOMER_ORDER_COLUMNS)
 
 
-def order_rejects(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
+def order_rejects(raw_orders: DataFrame, customers: DataFrame, hot_customers: list | None = None) -> DataFrame:
     """Raw orders that never reach the order fact, with the reason and copy count.
 
     The survivor is chosen as for conformed orders; ``copies`` counts every raw
@@ -172,7 +175,7 @@ def order_rejects(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     w_all = Window.partitionBy(F.xxhash64("order_id"), "order_id")
     survivors = latest_first(rows.withColumn("_copies", F.count(F.lit(1)).over(w_all)), ["order_id"], "loaded_at")
     known = customers.select("customer_id").withColumn("_known", F.lit(True))
-    flagged = survivors.join(known, "customer_id", "left")
+    flagged = split_skewed_lookup(survivors, known, "customer_id", "left", hot_customers or [])
     reason = F.when(~is_positive_amount("sales_amount"), F.lit("amount_not_positive")).when(
         F.col("_known").isNull(), F.lit("unknown_customer")
     )

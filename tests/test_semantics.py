@@ -270,3 +270,19 @@ def test_sales_trend_levels_add_up(spark):
     assert set(years) == set(months)
     for y in years:
         assert years[y] == pytest.approx(months[y], rel=1e-9)
+
+
+def test_hot_customer_split_join_equals_plain_join(spark):
+    from strata.operators.joins import hot_keys, split_skewed_lookup
+
+    # Made-up skew: one customer holds most order rows, one order has no customer key.
+    rows = [(f"O-{i}", "C-HOT" if i % 3 else f"C-{i % 7}") for i in range(300)] + [("O-x", None)]
+    fact = spark.createDataFrame(rows, "order_id string, customer_id string").repartition(4)
+    dim = spark.createDataFrame([("C-HOT", "big")] + [(f"C-{i}", "n") for i in range(5)],
+                                "customer_id string, label string")
+    hot = hot_keys(fact, "customer_id", partitions=4)
+    assert hot == ["C-HOT"]
+    for how in ("inner", "left"):
+        plain = sorted(map(tuple, fact.join(dim, "customer_id", how).collect()), key=repr)
+        split = sorted(map(tuple, split_skewed_lookup(fact, dim, "customer_id", how, hot).collect()), key=repr)
+        assert split == plain
