@@ -11,7 +11,7 @@ from strata.session import new_run_dir
 from strata.sources.lake import Lake
 from strata.sources.raw import RAW_SCHEMAS, RawTables
 from strata.streaming import facts, mirror
-from strata.streaming.state import STREAM_LAYER, read_stream
+from strata.streaming.state import read_stream
 
 
 def customers_after_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -33,10 +33,9 @@ def mirrored_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Run the streaming mirror over the change feed and return the mirrored table."""
     raw = RawTables(spark, raw_dir)
     run = new_run_dir(spark, "customer_mirror")
-    lake = Lake(spark, f"{run}/lake")
     changes = read_stream(spark, raw.path("customer_changes"), RAW_SCHEMAS["customer_changes"])
-    mirror.mirror_customers(spark, raw.customers, changes, lake, f"{run}/checkpoint")
-    return mirror.mirror_table(lake)
+    mirror.mirror_customers(spark, raw.customers, changes, f"{run}/mirror", f"{run}/checkpoint")
+    return mirror.mirror_table(spark, f"{run}/mirror")
 
 
 def _orders_stream(spark: SparkSession, raw: RawTables) -> DataFrame:
@@ -47,31 +46,26 @@ def streamed_conformed_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Conformed orders kept current from the raw orders read as a stream."""
     raw = RawTables(spark, raw_dir)
     run = new_run_dir(spark, "streaming_orders")
-    lake = Lake(spark, f"{run}/lake")
-    facts.stream_conformed_orders(spark, _orders_stream(spark, raw), lake, f"{run}/checkpoint")
-    return lake.read(STREAM_LAYER, facts.CONFORMED_ORDERS)
+    return facts.stream_conformed_orders(spark, _orders_stream(spark, raw), f"{run}/store", f"{run}/checkpoint")
 
 
 def streamed_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The monthly sales summary kept current from the raw orders read as a stream."""
     raw = RawTables(spark, raw_dir)
     run = new_run_dir(spark, "streaming_sales_summary")
-    lake = Lake(spark, f"{run}/lake")
+    lake = Lake(spark, f"{run}/dims")
     lake.write(silver.silver_customers(raw.customers, silver.silver_regions(raw.regions)), "silver", "customers")
     lake.write(silver.silver_products(raw.products), "silver", "products")
-    facts.stream_conformed_orders(spark, _orders_stream(spark, raw), lake, f"{run}/checkpoint",
-                                  lake.read("silver", "customers"), lake.read("silver", "products"))
-    return lake.read(STREAM_LAYER, facts.SALES_SUMMARY)
+    return facts.stream_sales_summary(spark, _orders_stream(spark, raw), f"{run}/store", f"{run}/checkpoint",
+                                      lake.read("silver", "customers"), lake.read("silver", "products"))
 
 
 def streamed_ticket_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per-customer support totals kept current from the raw tickets read as a stream."""
     raw = RawTables(spark, raw_dir)
     run = new_run_dir(spark, "streaming_tickets")
-    lake = Lake(spark, f"{run}/lake")
     tickets = read_stream(spark, raw.path("support_tickets"), RAW_SCHEMAS["support_tickets"])
-    facts.stream_ticket_summary(spark, tickets, lake, f"{run}/checkpoint")
-    return lake.read(STREAM_LAYER, facts.TICKET_SUMMARY)
+    return facts.stream_ticket_summary(spark, tickets, f"{run}/store", f"{run}/checkpoint")
 
 
 _IMAGE = ", ".join(CUSTOMER_IMAGE)

@@ -55,7 +55,7 @@ def _schema(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
-def _stage(spark: SparkSession, df: DataFrame, staging_root: str) -> DataFrame:
+def stage(spark: SparkSession, df: DataFrame, staging_root: str) -> DataFrame:
     """Write ``df`` to a new staging folder and read it back (cuts lineage, computes once)."""
     path = f"{staging_root}/{run_id()}"
     df.write.parquet(path)
@@ -86,7 +86,8 @@ def at_or_after(column: str, micros: int):
     return F.col(column) >= F.timestamp_micros(F.lit(micros))
 
 
-def _partitions(frames: Sequence[DataFrame], cols: Sequence[str]) -> list[tuple]:
+def partitions_of(frames: Sequence[DataFrame], cols: Sequence[str]) -> list[tuple]:
+    """Distinct partition values found in the frames (bounded by the number of partitions)."""
     union = frames[0].select(*cols)
     for f in frames[1:]:
         union = union.unionByName(f.select(*cols))
@@ -116,18 +117,26 @@ class SalesSummaryStore:
 
     def refresh(self, raw_orders: DataFrame) -> list[tuple]:
         """Fold rows at or past the stored cursor into the store; returns the months rebuilt."""
-        state = self.state.read()
-        cursor = landing_cursor(state)
+        cursor = landing_cursor(self.state.read())
         new = raw_orders if cursor is None else raw_orders.filter(at_or_after("loaded_at", cursor))
-        batch = silver.surviving_orders(new)
+        return self.apply_rows(new)
+
+    def apply_rows(self, new_rows: DataFrame) -> list[tuple]:
+        """Fold the given raw order rows into the store; returns the months rebuilt.
+
+        Applying the same rows again leaves the store unchanged, which makes a
+        replayed micro-batch harmless.
+        """
+        state = self.state.read()
+        batch = silver.surviving_orders(new_rows.select(*silver.ORDER_COLUMNS))
         touched = batch.select("order_id").distinct()
         old = state.join(touched, "order_id", "left_semi")
         merged = with_order_month(silver.surviving_orders(old.select(*silver.ORDER_COLUMNS).unionByName(batch)))
-        months = _partitions([old, merged], MONTH)
+        months = partitions_of([old, merged], MONTH)
         if not months:
             return []
         kept = state.filter(self.state.partition_filter(months)).join(touched, "order_id", "left_anti")
-        rows = _stage(self.spark, kept.unionByName(merged.select(*kept.columns)), self.staging)
+        rows = stage(self.spark, kept.unionByName(merged.select(*kept.columns)), self.staging)
         self.summary.replace_partitions(self._summarize(rows), months)
         self.state.replace_partitions(rows, months)
         return months
@@ -180,13 +189,13 @@ class CustomerProfileStore:
         merged_t = with_customer_bucket(
             dedupe(old_t.select(*silver.TICKET_COLUMNS).unionByName(batch_t), ["ticket_id"]), self.buckets)
 
-        buckets = _partitions([old_o, merged_o, old_t, merged_t], [BUCKET])
+        buckets = partitions_of([old_o, merged_o, old_t, merged_t], [BUCKET])
         if not buckets:
             return []
         in_buckets = F.col(BUCKET).isin([b[0] for b in buckets])
-        order_rows = _stage(self.spark, orders.filter(in_buckets).join(touched_o, "order_id", "left_anti")
+        order_rows = stage(self.spark, orders.filter(in_buckets).join(touched_o, "order_id", "left_anti")
                             .unionByName(merged_o.select(*orders.columns)), self.staging)
-        ticket_rows = _stage(self.spark, tickets.filter(in_buckets).join(touched_t, "ticket_id", "left_anti")
+        ticket_rows = stage(self.spark, tickets.filter(in_buckets).join(touched_t, "ticket_id", "left_anti")
                              .unionByName(merged_t.select(*tickets.columns)), self.staging)
         profiles = self._profiles(self.customers.filter(in_buckets), order_rows, ticket_rows)
         self.profiles.replace_partitions(profiles, buckets)

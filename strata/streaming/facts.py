@@ -1,24 +1,32 @@
 """Conformed orders, the monthly summary and support totals kept current from raw streams.
 
-Each stream keeps the surviving raw copy per business key as state (see
-``strata.streaming.state``) and, after every micro-batch, writes the derived
-table as a new committed version, so a reader always sees a complete result.
+Each stream keeps the surviving raw copy per business key as state and, after
+every micro-batch, replaces the partitions of its derived table that the batch
+can change. Derived partitions are replaced before the state, and from the same
+staged merge, so a batch that fails part-way is simply applied again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strata.plans import gold, silver
-from strata.sources.lake import Lake
-from strata.streaming.state import STREAM_LAYER, LatestByKey, batch_version, run_available
-
-ORDER_STATE = "order_survivors"
-TICKET_STATE = "ticket_survivors"
-CONFORMED_ORDERS = "orders"
-SALES_SUMMARY = "sales_summary"
-TICKET_SUMMARY = "ticket_summary"
+from strata.plans.incremental import SalesSummaryStore, conform_survivors, partitions_of
+from strata.sources.partitioned import PartitionedTable
+from strata.sources.raw import RAW_SCHEMAS
+from strata.streaming.state import STATE_BUCKET, BucketedLatest, bucket_of, run_available
+
+CONFORMED_ORDERS_SCHEMA = (
+    "order_id string, customer_id string, product_id string, order_date date, quantity int, "
+    "discount_pct double, sales_amount double, channel string, source_system string, loaded_at timestamp"
+)
+TICKET_SUMMARY_SCHEMA = (
+    "customer_id string, support_ticket_count bigint, average_satisfaction_score double, "
+    "critical_ticket_count bigint"
+)
+CUSTOMER_BUCKET = "_customer_bucket"
 
 
 def _order_survivor_order(df: DataFrame) -> list[Column]:
@@ -31,52 +39,109 @@ def _ticket_survivor_order(df: DataFrame) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in df.columns if c != "ticket_id"]
 
 
-def order_state(lake: Lake) -> LatestByKey:
-    return LatestByKey(lake, ORDER_STATE, ["order_id"], _order_survivor_order)
-
-
-def ticket_state(lake: Lake) -> LatestByKey:
-    return LatestByKey(lake, TICKET_STATE, ["ticket_id"], _ticket_survivor_order)
-
-
-def _empty(spark: SparkSession, stream: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], stream.schema)
-
-
-def stream_conformed_orders(spark: SparkSession, raw_orders: DataFrame, lake: Lake, checkpoint: str,
-                            customers: DataFrame | None = None, products: DataFrame | None = None) -> None:
-    """Keep conformed orders (and, given customers and products, the sales summary) current.
-
-    A later copy of an order replaces the earlier one in the state, so its old
-    contribution disappears from every derived table.
+def _with_bucket_column(ddl: str, name: str) -> StructType:
+    return StructType(list(StructType.fromDDL(ddl).fields) + [StructField(name, IntegerType())])
+
+
+class ConformedOrderStream:
+    """Order survivors and the conformed orders table, both bucketed by order_id."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.state = BucketedLatest(spark, f"{root}/order_survivors", StructType.fromDDL(RAW_SCHEMAS["sales_orders"]),
+                                    ["order_id"], _order_survivor_order)
+        self.conformed = PartitionedTable(spark, f"{root}/orders", _with_bucket_column(
+            CONFORMED_ORDERS_SCHEMA, STATE_BUCKET), [STATE_BUCKET], f"{root}/_staging")
+        self.spark = spark
+
+    def start(self) -> None:
+        empty = self.spark.createDataFrame([], RAW_SCHEMAS["sales_orders"])
+        self.state.initialize(empty)
+        if not self.conformed.exists():
+            self.conformed.write_all(self.spark.createDataFrame([], self.conformed.schema))
+
+    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        merged, buckets = self.state.merge(batch.select(*silver.ORDER_COLUMNS))
+        if not buckets:
+            return
+        conformed = conform_survivors(merged).withColumn(STATE_BUCKET, bucket_of(["order_id"]))
+        self.conformed.replace_partitions(conformed, buckets)
+        self.state.commit(merged, buckets)
+
+    def table(self) -> DataFrame:
+        return self.conformed.read().drop(STATE_BUCKET)
+
+
+class TicketSummaryStream:
+    """Ticket survivors bucketed by ticket_id; support totals bucketed by customer."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.state = BucketedLatest(spark, f"{root}/ticket_survivors",
+                                    StructType.fromDDL(RAW_SCHEMAS["support_tickets"]), ["ticket_id"],
+                                    _ticket_survivor_order)
+        self.summary = PartitionedTable(spark, f"{root}/ticket_summary", _with_bucket_column(
+            TICKET_SUMMARY_SCHEMA, CUSTOMER_BUCKET), [CUSTOMER_BUCKET], f"{root}/_staging")
+
+    def start(self) -> None:
+        self.state.initialize(self.spark.createDataFrame([], RAW_SCHEMAS["support_tickets"]))
+        if not self.summary.exists():
+            self.summary.write_all(self.spark.createDataFrame([], self.summary.schema))
+
+    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Recompute the totals of customers whose tickets the batch can change.
+
+        Those are the customers of the batch's tickets before and after the merge
+        (a later copy may move a ticket to another customer).
+        """
+        merged, buckets = self.state.merge(batch.select(*silver.TICKET_COLUMNS))
+        if not buckets:
+            return
+        in_touched = self.state.table.partition_filter(buckets)
+        touched = batch.select("ticket_id").distinct()
+        before = self.state.table.read().filter(in_touched).join(touched, "ticket_id", "left_semi")
+        cust_bucket = bucket_of(["customer_id"])
+        affected = partitions_of([before.select(cust_bucket.alias(CUSTOMER_BUCKET)),
+                                  merged.select(cust_bucket.alias(CUSTOMER_BUCKET))], [CUSTOMER_BUCKET])
+        untouched = self.state.table.read().filter(~in_touched).drop(STATE_BUCKET)
+        survivors = untouched.unionByName(merged.drop(STATE_BUCKET)).filter(
+            cust_bucket.isin([a[0] for a in affected]))
+        totals = gold.ticket_summary(silver.silver_support_tickets(survivors)).withColumn(CUSTOMER_BUCKET, cust_bucket)
+        self.summary.replace_partitions(totals, affected)
+        self.state.commit(merged, buckets)
+
+    def table(self) -> DataFrame:
+        return self.summary.read().drop(CUSTOMER_BUCKET)
+
+
+def stream_conformed_orders(spark: SparkSession, raw_orders: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Keep conformed orders current from a raw order stream; returns the stored table."""
+    target = ConformedOrderStream(spark, root)
+    target.start()
+    run_available(raw_orders, target.apply, checkpoint)
+    return target.table()
+
+
+def stream_sales_summary(spark: SparkSession, raw_orders: DataFrame, root: str, checkpoint: str,
+                         customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Keep the monthly sales summary current from a raw order stream; returns the stored summary.
+
+    Each micro-batch rebuilds only the months its orders (old and new copies)
+    fall in; late rows update old months.
     """
-    state = order_state(lake)
-    state.initialize(_empty(spark, raw_orders.select(*silver.ORDER_COLUMNS)))
+    store = SalesSummaryStore(spark, root, customers, products)
+    if not store.state.exists():
+        store.load(spark.createDataFrame([], RAW_SCHEMAS["sales_orders"]))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        version = state.apply(batch.select(*silver.ORDER_COLUMNS), batch_id)
-        survivors = lake.read(STREAM_LAYER, ORDER_STATE)
-        lake.write(silver.silver_orders(survivors), STREAM_LAYER, CONFORMED_ORDERS, version)
-        if customers is not None and products is not None:
-            conformed = lake.read(STREAM_LAYER, CONFORMED_ORDERS)
-            summary = gold.sales_summary_from_orders(conformed, customers, products)
-            lake.write(summary, STREAM_LAYER, SALES_SUMMARY, version)
+        store.apply_rows(batch)
 
     run_available(raw_orders, process, checkpoint)
+    return store.summary.read()
 
 
-def stream_ticket_summary(spark: SparkSession, raw_tickets: DataFrame, lake: Lake, checkpoint: str) -> None:
-    """Keep per-customer support totals current; a repeated ticket never counts twice."""
-    state = ticket_state(lake)
-    state.initialize(_empty(spark, raw_tickets.select(*silver.TICKET_COLUMNS)))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        version = state.apply(batch.select(*silver.TICKET_COLUMNS), batch_id)
-        survivors = lake.read(STREAM_LAYER, TICKET_STATE)
-        lake.write(gold.ticket_summary(silver.silver_support_tickets(survivors)), STREAM_LAYER, TICKET_SUMMARY,
-                   version)
-
-    run_available(raw_tickets, process, checkpoint)
-
-
-__all__ = ["stream_conformed_orders", "stream_ticket_summary", "batch_version"]
+def stream_ticket_summary(spark: SparkSession, raw_tickets: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Keep per-customer support totals current from a raw ticket stream; returns the stored totals."""
+    target = TicketSummaryStream(spark, root)
+    target.start()
+    run_available(raw_tickets, target.apply, checkpoint)
+    return target.table()

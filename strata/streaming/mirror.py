@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.operators.changes import (
     CUSTOMER_IMAGE,
@@ -13,10 +14,11 @@ from strata.operators.changes import (
     visible_rows,
 )
 from strata.plans.silver import dedupe_customers
-from strata.sources.lake import Lake
-from strata.streaming.state import LatestByKey, run_available
+from strata.streaming.state import BucketedLatest, run_available
 
-MIRROR_STATE = "customer_mirror"
+def _mirror_schema() -> StructType:
+    """Stored state: the image columns, the operation and its sequence number."""
+    return StructType.fromDDL(", ".join(f"{c} string" for c in CUSTOMER_IMAGE) + ", op string, seq bigint")
 
 
 def _mirror_order(df: DataFrame) -> list[Column]:
@@ -26,19 +28,19 @@ def _mirror_order(df: DataFrame) -> list[Column]:
             F.when(F.col("op") == F.lit(SNAPSHOT), F.lit(1)).otherwise(F.lit(0)).asc()] + rest
 
 
-def mirror_state(lake: Lake) -> LatestByKey:
-    return LatestByKey(lake, MIRROR_STATE, ["customer_id"], _mirror_order)
+def mirror_state(spark: SparkSession, root: str) -> BucketedLatest:
+    return BucketedLatest(spark, root, _mirror_schema(), ["customer_id"], _mirror_order)
 
 
-def mirror_customers(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, lake: Lake,
-                     checkpoint: str) -> LatestByKey:
+def mirror_customers(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, root: str,
+                     checkpoint: str) -> BucketedLatest:
     """Load the snapshot once, then apply every available change micro-batch.
 
     The stored state keeps sequence numbers and delete markers, so a replayed
     batch or a late, older change cannot revive a deleted customer. Restarting
-    with the same ``lake`` and ``checkpoint`` resumes where the last run stopped.
+    with the same ``root`` and ``checkpoint`` resumes where the last run stopped.
     """
-    state = mirror_state(lake)
+    state = mirror_state(spark, root)
     state.initialize(snapshot_state(dedupe_customers(snapshot), CUSTOMER_IMAGE))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -48,6 +50,6 @@ def mirror_customers(spark: SparkSession, snapshot: DataFrame, changes: DataFram
     return state
 
 
-def mirror_table(lake: Lake) -> DataFrame:
+def mirror_table(spark: SparkSession, root: str) -> DataFrame:
     """The mirrored customers: deleted customers hidden, nine image columns."""
-    return visible_rows(mirror_state(lake).current(), CUSTOMER_IMAGE)
+    return visible_rows(mirror_state(spark, root).current(), CUSTOMER_IMAGE)

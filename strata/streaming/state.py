@@ -1,12 +1,14 @@
 """Per-key latest-row state kept across micro-batches of a stream.
 
-Parquet cannot merge rows in place, so each micro-batch writes a complete new
-state version named after the batch id and commits it to the table's
-append-only commit log. A batch always starts from the newest state committed
-*before* its own id, so a batch replayed after a failure, or after a restart
-from the query checkpoint, recomputes exactly the same version: no change is
-lost or applied twice. The cost is a rewrite of the state per batch, which
-suits dimension-sized state; the state is shuffled by key each time.
+The state is a table partitioned by a hash bucket of the key. A micro-batch
+reads only the buckets its keys fall in, merges its rows with them (the first
+row per key under the state's order wins) and replaces just those buckets, so
+the cost of a batch follows the batch, not the size of the state.
+
+Merging is idempotent: applying a batch whose rows are already in the state
+leaves it unchanged. A batch replayed after a failure, or after a restart from
+the query checkpoint, therefore cannot apply a change twice, and derived tables
+recomputed from the merged rows come out the same.
 """
 
 from __future__ import annotations
@@ -14,19 +16,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strata.operators.dedupe import keep_first
-from strata.sources.lake import Lake
+from strata.plans.incremental import partitions_of, stage
+from strata.sources.partitioned import PartitionedTable
 
-STREAM_LAYER = "stream"
-
-
-def batch_version(batch_id: int) -> str:
-    """Version id of the state after ``batch_id``; the initial state is version 0."""
-    return f"{batch_id + 1:012d}"
-
-
-INITIAL_VERSION = batch_version(-1)
+STATE_BUCKET = "_bucket"
+# Hash buckets of a stream's state; a batch rewrites the buckets its keys hit.
+STATE_BUCKETS = 64
 
 
 def stream_path(path: str) -> str:
@@ -47,33 +46,56 @@ def read_stream(spark: SparkSession, path: str, schema: str, fmt: str = "parquet
     return reader.load(stream_path(path))
 
 
-class LatestByKey:
+def bucket_of(keys: Sequence[str], buckets: int = STATE_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+class BucketedLatest:
     """State holding, per key, the first row under ``order`` among all rows seen."""
 
-    def __init__(self, lake: Lake, name: str, keys: Sequence[str], order: Callable[[DataFrame], list[Column]]):
-        self.lake = lake
-        self.name = name
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
+                 order: Callable[[DataFrame], list[Column]], buckets: int = STATE_BUCKETS):
+        self.spark = spark
         self.keys = list(keys)
         self.order = order
+        self.buckets = buckets
+        self.columns = schema.fieldNames()
+        self.staging = f"{root}/_staging"
+        stored = StructType(list(schema.fields) + [StructField(STATE_BUCKET, IntegerType())])
+        self.table = PartitionedTable(spark, f"{root}/state", stored, [STATE_BUCKET], self.staging)
 
-    def exists(self) -> bool:
-        return self.lake.exists(STREAM_LAYER, self.name)
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns).withColumn(STATE_BUCKET, bucket_of(self.keys, self.buckets))
 
     def initialize(self, rows: DataFrame) -> None:
-        """Write the initial state (version 0) unless a state already exists."""
-        if not self.exists():
-            self.lake.write(keep_first(rows, self.keys, self.order(rows)), STREAM_LAYER, self.name, INITIAL_VERSION)
+        """Write the initial state unless a state already exists."""
+        if not self.table.exists():
+            first = keep_first(rows.select(*self.columns), self.keys, self.order(rows.select(*self.columns)))
+            self.table.write_all(self._bucketed(first))
 
     def current(self) -> DataFrame:
-        return self.lake.read(STREAM_LAYER, self.name)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> str:
-        """Merge one micro-batch into the state committed before it; returns the new version id."""
-        version = batch_version(batch_id)
-        prev = self.lake.read(STREAM_LAYER, self.name, before=version)
-        merged = prev.unionByName(batch.select(*prev.columns))
-        self.lake.write(keep_first(merged, self.keys, self.order(merged)), STREAM_LAYER, self.name, version)
-        return version
+        return self.table.read().drop(STATE_BUCKET)
+
+    def merge(self, batch: DataFrame) -> tuple[DataFrame, list[tuple]]:
+        """The merged rows of the buckets ``batch`` touches (staged), and those buckets."""
+        rows = self._bucketed(batch)
+        buckets = partitions_of([rows], [STATE_BUCKET])
+        if not buckets:
+            return rows.limit(0), []
+        prev = self.table.read().filter(self.table.partition_filter(buckets))
+        union = prev.unionByName(rows)
+        merged = keep_first(union, self.keys, self.order(union.drop(STATE_BUCKET)))
+        return stage(self.spark, merged, self.staging), buckets
+
+    def commit(self, merged: DataFrame, buckets: list[tuple]) -> None:
+        if buckets:
+            self.table.replace_partitions(merged, buckets)
+
+    def apply(self, batch: DataFrame, batch_id: int | None = None) -> list[tuple]:
+        """Merge one micro-batch into the state; returns the buckets rewritten."""
+        merged, buckets = self.merge(batch)
+        self.commit(merged, buckets)
+        return buckets
 
 
 def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:

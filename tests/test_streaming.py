@@ -10,10 +10,9 @@ import pyarrow.parquet as pq
 from strata.jobs import changes as ch
 from strata.jobs.layers import Layers
 from strata.operators.changes import CUSTOMER_IMAGE, change_entries
-from strata.sources.lake import Lake
 from strata.sources.raw import RAW_SCHEMAS, RawTables, raw_path
 from strata.streaming import facts, mirror
-from strata.streaming.state import STREAM_LAYER, read_stream
+from strata.streaming.state import read_stream
 from tests.conftest import data_dir
 
 DATASET = "odd"
@@ -41,69 +40,71 @@ def split_feed(src: str, out_dir: str, parts: int, reverse: bool = False) -> lis
     return paths
 
 
-def test_mirror_survives_batching_restart_and_replay(spark, scratch_dir):
-    raw = RawTables(spark, data_dir(DATASET))
+def staged_feed(scratch_dir: str, table: str, parts: int, reverse: bool = False):
     staged = os.path.join(scratch_dir, "staged")
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(staged)
     os.makedirs(feed)
-    files = split_feed(raw_path(data_dir(DATASET), "customer_changes"), staged, 4)
-    lake = Lake(spark, os.path.join(scratch_dir, "lake"))
-    ckpt = os.path.join(scratch_dir, "ckpt")
-    for f in files[:2]:
+    return split_feed(raw_path(data_dir(DATASET), table), staged, parts, reverse), feed
+
+
+def land(files, feed):
+    for f in files:
         os.link(f, os.path.join(feed, os.path.basename(f)))
+
+
+def test_mirror_survives_batching_restart_and_replay(spark, scratch_dir):
+    raw = RawTables(spark, data_dir(DATASET))
+    files, feed = staged_feed(scratch_dir, "customer_changes", 4)
+    root, ckpt = os.path.join(scratch_dir, "mirror"), os.path.join(scratch_dir, "ckpt")
+    land(files[:2], feed)
     stream = read_stream(spark, feed, RAW_SCHEMAS["customer_changes"], max_files_per_trigger=1)
-    mirror.mirror_customers(spark, raw.customers, stream, lake, ckpt)
-    for f in files[2:]:
-        os.link(f, os.path.join(feed, os.path.basename(f)))
+    mirror.mirror_customers(spark, raw.customers, stream, root, ckpt)
+    land(files[2:], feed)
     stream = read_stream(spark, feed, RAW_SCHEMAS["customer_changes"], max_files_per_trigger=1)
-    state = mirror.mirror_customers(spark, raw.customers, stream, lake, ckpt)
+    state = mirror.mirror_customers(spark, raw.customers, stream, root, ckpt)
     expected = multiset(ch.customers_after_changes(spark, data_dir(DATASET)))
-    assert multiset(mirror.mirror_table(lake)) == expected
-    # Replaying the last batch (id 3) leaves the mirror unchanged.
-    last = spark.read.schema(RAW_SCHEMAS["customer_changes"]).parquet(files[3])
-    state.apply(change_entries(last, CUSTOMER_IMAGE), 3)
-    assert multiset(mirror.mirror_table(lake)) == expected
+    assert multiset(mirror.mirror_table(spark, root)) == expected
+    # Replaying a batch (the second one) leaves the mirror unchanged.
+    replay = spark.read.schema(RAW_SCHEMAS["customer_changes"]).parquet(files[1])
+    state.apply(change_entries(replay, CUSTOMER_IMAGE), 1)
+    assert multiset(mirror.mirror_table(spark, root)) == expected
 
 
 def test_mirror_ignores_arrival_order(spark, scratch_dir):
     raw = RawTables(spark, data_dir(DATASET))
-    feed = os.path.join(scratch_dir, "feed")
-    os.makedirs(feed)
-    split_feed(raw_path(data_dir(DATASET), "customer_changes"), feed, 3, reverse=True)
-    lake = Lake(spark, os.path.join(scratch_dir, "lake"))
+    files, feed = staged_feed(scratch_dir, "customer_changes", 3, reverse=True)
+    land(files, feed)
+    root = os.path.join(scratch_dir, "mirror")
     stream = read_stream(spark, feed, RAW_SCHEMAS["customer_changes"], max_files_per_trigger=1)
-    mirror.mirror_customers(spark, raw.customers, stream, lake, os.path.join(scratch_dir, "ckpt"))
-    assert multiset(mirror.mirror_table(lake)) == multiset(ch.customers_after_changes(spark, data_dir(DATASET)))
+    mirror.mirror_customers(spark, raw.customers, stream, root, os.path.join(scratch_dir, "ckpt"))
+    assert multiset(mirror.mirror_table(spark, root)) == multiset(ch.customers_after_changes(spark, data_dir(DATASET)))
 
 
-def test_order_stream_with_restart_matches_batch(spark, scratch_dir):
-    raw = RawTables(spark, data_dir(DATASET))
+def test_order_streams_with_restart_match_batch(spark, scratch_dir):
     lay = Layers(spark, data_dir(DATASET))
-    staged = os.path.join(scratch_dir, "staged")
-    feed = os.path.join(scratch_dir, "feed")
-    os.makedirs(staged)
-    os.makedirs(feed)
-    files = split_feed(raw_path(data_dir(DATASET), "sales_orders"), staged, 3)
-    lake = Lake(spark, os.path.join(scratch_dir, "lake"))
-    ckpt = os.path.join(scratch_dir, "ckpt")
-    customers, products = lay.customers, lay.products
-    for i, f in enumerate(files):
-        os.link(f, os.path.join(feed, os.path.basename(f)))
+    files, feed = staged_feed(scratch_dir, "sales_orders", 3)
+    for f in files:
+        land([f], feed)
+        stream = read_stream(spark, feed, RAW_SCHEMAS["sales_orders"], max_files_per_trigger=1)
+        orders = facts.stream_conformed_orders(spark, stream, os.path.join(scratch_dir, "orders"),
+                                               os.path.join(scratch_dir, "ckpt_orders"))
         stream = read_stream(spark, feed, RAW_SCHEMAS["sales_orders"], max_files_per_trigger=1)
-        facts.stream_conformed_orders(spark, stream, lake, ckpt, customers, products)
-    assert multiset(lake.read(STREAM_LAYER, facts.CONFORMED_ORDERS)) == multiset(lay.orders)
-    got = multiset(lake.read(STREAM_LAYER, facts.SALES_SUMMARY))
-    assert got == multiset(lay.sales_summary)
-    assert raw.sales_orders.count() > 0
+        summary = facts.stream_sales_summary(spark, stream, os.path.join(scratch_dir, "summary"),
+                                             os.path.join(scratch_dir, "ckpt_summary"), lay.customers, lay.products)
+    assert multiset(orders) == multiset(lay.orders)
+    assert multiset(summary) == multiset(lay.sales_summary)
+    # Replaying the last file changes nothing.
+    target = facts.ConformedOrderStream(spark, os.path.join(scratch_dir, "orders"))
+    target.apply(spark.read.schema(RAW_SCHEMAS["sales_orders"]).parquet(files[-1]))
+    assert multiset(target.table()) == multiset(lay.orders)
 
 
 def test_ticket_stream_counts_repeats_once(spark, scratch_dir):
     lay = Layers(spark, data_dir(DATASET))
-    feed = os.path.join(scratch_dir, "feed")
-    os.makedirs(feed)
-    split_feed(raw_path(data_dir(DATASET), "support_tickets"), feed, 3, reverse=True)
-    lake = Lake(spark, os.path.join(scratch_dir, "lake"))
+    files, feed = staged_feed(scratch_dir, "support_tickets", 3, reverse=True)
+    land(files, feed)
     stream = read_stream(spark, feed, RAW_SCHEMAS["support_tickets"], max_files_per_trigger=1)
-    facts.stream_ticket_summary(spark, stream, lake, os.path.join(scratch_dir, "ckpt"))
-    assert multiset(lake.read(STREAM_LAYER, facts.TICKET_SUMMARY)) == multiset(lay.ticket_summary)
+    got = facts.stream_ticket_summary(spark, stream, os.path.join(scratch_dir, "tickets"),
+                                      os.path.join(scratch_dir, "ckpt"))
+    assert multiset(got) == multiset(lay.ticket_summary)
