@@ -270,3 +270,30 @@ FROM (SELECT unnest(generate_series(min(make_date(sales_year, sales_month, 1)),
 LEFT JOIN (SELECT sales_year, sales_month, sum(total_sales) AS total_sales, sum(order_count) AS order_count
   FROM g_sales_summary GROUP BY 1, 2) s
  ON year(cal.m) = s.sales_year AND month(cal.m) = s.sales_month""")
+
+
+def _display_sql() -> str:
+    from strata.operators.measures import MEASURE_ORDER, MEASURES
+
+    def fmt(style: str) -> str:
+        if style == "currency":
+            return ("CASE WHEN value IS NULL THEN NULL WHEN round(value) < 0 "
+                    "THEN '($' || format('{:,.0f}', abs(round(value))) || ')' "
+                    "ELSE '$' || format('{:,.0f}', abs(round(value))) END")
+        if style == "count":
+            return "format('{:,.0f}', round(value))"
+        if style == "percent":
+            return "format('{:,.1f}', round(value * 100, 1)) || '%'"
+        return "format('{:,.1f}', round(value, 1))"
+
+    rows = "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS measure, CAST({m} AS DOUBLE) AS value, '{MEASURES[m].style}' AS style FROM e"
+        for m in MEASURE_ORDER)
+    cases = " ".join(f"WHEN '{st}' THEN {fmt(st)}" for st in ("currency", "count", "percent", "decimal"))
+    return with_gold(f""",
+e AS ({_EXEC}),
+long AS ({rows})
+SELECT measure, value, CASE style {cases} END AS display FROM long""")
+
+
+DISPLAY_KPIS_SQL = _display_sql()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import parse_iso_date
 from strata.jobs.duckdb_sql import with_gold, with_silver
 from strata.plans import silver
-from strata.plans.incremental import CustomerProfileStore, SalesSummaryStore, incremental_copy
+from strata.plans.incremental import CustomerProfileStore, SalesSummaryStore, incremental_copy, order_copy_target
 from strata.session import new_run_dir
 from strata.sources.lake import Lake
 from strata.sources.raw import RawTables
@@ -28,11 +28,11 @@ def _landed_before(cutoff: dt.datetime):
 def upserted_order_copy(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Copy orders landed before the first cutoff, then upsert everything at or past the cursor."""
     raw = RawTables(spark, raw_dir)
-    lake = Lake(spark, new_run_dir(spark, "incremental_copy"))
+    target = order_copy_target(spark, f"{new_run_dir(spark, 'incremental_copy')}/raw/sales_orders")
     orders = raw.sales_orders
-    incremental_copy(orders.filter(_landed_before(COPY_FIRST_CUTOFF)), lake, "raw", "sales_orders", ["order_id"])
-    incremental_copy(orders, lake, "raw", "sales_orders", ["order_id"])
-    return lake.read("raw", "sales_orders")
+    incremental_copy(orders.filter(_landed_before(COPY_FIRST_CUTOFF)), target)
+    incremental_copy(orders, target)
+    return target.current()
 
 
 def refreshed_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:

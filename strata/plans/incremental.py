@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.functions.columns import is_positive_amount, parse_iso_date
-from strata.operators.dedupe import dedupe, latest_first
+from strata.operators.dedupe import dedupe
 from strata.plans import gold, silver
-from strata.session import run_id
-from strata.sources.lake import Lake
-from strata.sources.partitioned import PartitionedTable
+from strata.sources.keyed import BucketedLatest
+from strata.sources.partitioned import PartitionedTable, partitions_of, stage
 from strata.sources.raw import RAW_SCHEMAS
 
 MONTH = ["sales_year", "sales_month"]
@@ -55,13 +54,6 @@ def _schema(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
-def stage(spark: SparkSession, df: DataFrame, staging_root: str) -> DataFrame:
-    """Write ``df`` to a new staging folder and read it back (cuts lineage, computes once)."""
-    path = f"{staging_root}/{run_id()}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def with_order_month(df: DataFrame) -> DataFrame:
     d = parse_iso_date("order_date")
     return df.withColumns({"sales_year": F.year(d).cast("int"), "sales_month": F.month(d).cast("int")})
@@ -86,14 +78,6 @@ def at_or_after(column: str, micros: int):
     return F.col(column) >= F.timestamp_micros(F.lit(micros))
 
 
-def partitions_of(frames: Sequence[DataFrame], cols: Sequence[str]) -> list[tuple]:
-    """Distinct partition values found in the frames (bounded by the number of partitions)."""
-    union = frames[0].select(*cols)
-    for f in frames[1:]:
-        union = union.unionByName(f.select(*cols))
-    return [tuple(r) for r in union.distinct().collect()]
-
-
 class SalesSummaryStore:
     """Monthly sales summary stored by (sales_year, sales_month), refreshed month by month."""
 
@@ -207,20 +191,27 @@ class CustomerProfileStore:
         return self.profiles.read().drop(BUCKET)
 
 
-def incremental_copy(raw_rows: DataFrame, lake: Lake, layer: str, name: str, keys: Sequence[str],
-                     cursor: str = "loaded_at") -> int:
-    """Upsert rows at or past the target's cursor into a lake table; the newer landing wins.
+def _latest_landing_order(df: DataFrame) -> list:
+    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in ("order_id", "loaded_at")]
+    return [F.col("loaded_at").desc_nulls_last()] + rest
+
+
+def order_copy_target(spark: SparkSession, root: str) -> BucketedLatest:
+    """A raw-layer copy of the order lines: one row per order_id, newest landing first."""
+    return BucketedLatest(spark, root, _schema(RAW_SCHEMAS["sales_orders"]), ["order_id"], _latest_landing_order)
+
+
+def incremental_copy(raw_rows: DataFrame, target: BucketedLatest, cursor: str = "loaded_at") -> list[tuple]:
+    """Upsert rows at or past the target's cursor; the newer landing wins.
 
     An empty target loads everything. Rows at exactly the cursor are read again,
-    so a landing that shares the last cursor value is never missed. Returns rows
-    in the new target version.
+    so a landing that shares the last cursor value is never missed; every
+    incoming row lands at or after every stored one, so keeping the newest
+    landing per key is the upsert. Only the key buckets the new rows hit are
+    rewritten. Returns those buckets.
     """
-    if lake.exists(layer, name):
-        target = lake.read(layer, name)
-        last = landing_cursor(target, cursor)
-        incoming = raw_rows if last is None else raw_rows.filter(at_or_after(cursor, last))
-        newest = latest_first(incoming, keys, cursor)
-        result = target.join(newest.select(*keys), list(keys), "left_anti").unionByName(newest)
-    else:
-        result = latest_first(raw_rows, keys, cursor)
-    return lake.write(result, layer, name)
+    if not target.table.exists():
+        target.initialize(raw_rows.limit(0))
+    last = landing_cursor(target.table.read(), cursor)
+    incoming = raw_rows if last is None else raw_rows.filter(at_or_after(cursor, last))
+    return target.apply(incoming)

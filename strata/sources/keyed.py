@@ -1,0 +1,78 @@
+"""A keyed table holding the first row per key under an order, stored in hash buckets.
+
+Rows are partitioned by a hash bucket of the key. Merging new rows reads only
+the buckets their keys fall in, keeps the first row per key among old and new
+rows, and replaces just those buckets, so the cost of a merge follows the new
+rows, not the size of the table.
+
+Merging is idempotent: merging rows that are already in the table leaves it
+unchanged. A merge replayed after a failure, or after a stream restarts from
+its checkpoint, therefore cannot apply a change twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from strata.operators.dedupe import keep_first
+from strata.sources.partitioned import PartitionedTable, partitions_of, stage
+
+STATE_BUCKET = "_bucket"
+# Hash buckets of a keyed table; a merge rewrites the buckets its keys hit.
+STATE_BUCKETS = 64
+
+
+def bucket_of(keys: Sequence[str], buckets: int = STATE_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+class BucketedLatest:
+    """State holding, per key, the first row under ``order`` among all rows seen."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: Sequence[str],
+                 order: Callable[[DataFrame], list[Column]], buckets: int = STATE_BUCKETS):
+        self.spark = spark
+        self.keys = list(keys)
+        self.order = order
+        self.buckets = buckets
+        self.columns = schema.fieldNames()
+        self.staging = f"{root}/_staging"
+        stored = StructType(list(schema.fields) + [StructField(STATE_BUCKET, IntegerType())])
+        self.table = PartitionedTable(spark, f"{root}/state", stored, [STATE_BUCKET], self.staging)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns).withColumn(STATE_BUCKET, bucket_of(self.keys, self.buckets))
+
+    def initialize(self, rows: DataFrame) -> None:
+        """Write the initial state unless a state already exists."""
+        if not self.table.exists():
+            first = keep_first(rows.select(*self.columns), self.keys, self.order(rows.select(*self.columns)))
+            self.table.write_all(self._bucketed(first))
+
+    def current(self) -> DataFrame:
+        return self.table.read().drop(STATE_BUCKET)
+
+    def merge(self, batch: DataFrame) -> tuple[DataFrame, list[tuple]]:
+        """The merged rows of the buckets ``batch`` touches (staged), and those buckets."""
+        rows = self._bucketed(batch)
+        buckets = partitions_of([rows], [STATE_BUCKET])
+        if not buckets:
+            return rows.limit(0), []
+        prev = self.table.read().filter(self.table.partition_filter(buckets))
+        union = prev.unionByName(rows)
+        merged = keep_first(union, self.keys, self.order(union.drop(STATE_BUCKET)))
+        return stage(self.spark, merged, self.staging), buckets
+
+    def commit(self, merged: DataFrame, buckets: list[tuple]) -> None:
+        if buckets:
+            self.table.replace_partitions(merged, buckets)
+
+    def apply(self, batch: DataFrame, batch_id: int | None = None) -> list[tuple]:
+        """Merge one micro-batch into the state; returns the buckets rewritten."""
+        merged, buckets = self.merge(batch)
+        self.commit(merged, buckets)
+        return buckets

@@ -23,6 +23,25 @@ from strata.sources.raw import is_missing_path_error
 PLACEHOLDER = "_placeholder"
 
 
+def stage(spark: SparkSession, df: DataFrame, staging_root: str) -> DataFrame:
+    """Write ``df`` to a new staging folder and read it back (cuts lineage, computes once)."""
+    path = f"{staging_root}/{run_id()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def partitions_of(frames: Sequence[DataFrame], cols: Sequence[str]) -> list[tuple]:
+    """Distinct partition values found in the frames, collected to the driver.
+
+    Bounded by the number of partitions of the table (months, buckets), not by
+    the number of rows.
+    """
+    union = frames[0].select(*cols)
+    for f in frames[1:]:
+        union = union.unionByName(f.select(*cols))
+    return [tuple(r) for r in union.distinct().collect()]
+
+
 def null_safe_keys(left: DataFrame, right: DataFrame, cols: Sequence[str]):
     cond = None
     for c in cols:

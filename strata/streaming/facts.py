@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strata.plans import gold, silver
-from strata.plans.incremental import SalesSummaryStore, conform_survivors, partitions_of
-from strata.sources.partitioned import PartitionedTable
+from strata.plans.incremental import SalesSummaryStore, conform_survivors
+from strata.sources.keyed import STATE_BUCKET, BucketedLatest, bucket_of
+from strata.sources.partitioned import PartitionedTable, partitions_of
 from strata.sources.raw import RAW_SCHEMAS
-from strata.streaming.state import STATE_BUCKET, BucketedLatest, bucket_of, run_available
+from strata.streaming.state import run_available
 
 CONFORMED_ORDERS_SCHEMA = (
     "order_id string, customer_id string, product_id string, order_date date, quantity int, "

@@ -14,7 +14,8 @@ from strata.operators.changes import (
     visible_rows,
 )
 from strata.plans.silver import dedupe_customers
-from strata.streaming.state import BucketedLatest, run_available
+from strata.sources.keyed import BucketedLatest
+from strata.streaming.state import run_available
 
 def _mirror_schema() -> StructType:
     """Stored state: the image columns, the operation and its sequence number."""

@@ -45,6 +45,7 @@ CASES = {
     "ranked_industries_by_tickets": (agg.ranked_industries_by_tickets, agg.RANKED_INDUSTRIES_BY_TICKETS_SQL),
     "least_satisfied_regions": (agg.least_satisfied_regions, agg.LEAST_SATISFIED_REGIONS_SQL),
     "month_calendar_sales": (agg.month_calendar_sales, agg.MONTH_CALENDAR_SALES_SQL),
+    "display_kpis": (agg.display_kpis, agg.DISPLAY_KPIS_SQL),
 }
 
 

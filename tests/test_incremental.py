@@ -52,3 +52,25 @@ def test_summary_refresh_rebuilds_only_touched_months_and_is_rerunnable(spark, s
     # A second refresh with nothing new past the cursor keeps the same summary.
     store.refresh(orders)
     assert multiset(store.summary.read()) == expected
+
+
+def test_order_copy_rewrites_only_touched_buckets(spark, scratch_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from strata.plans.incremental import incremental_copy, order_copy_target
+    from strata.sources.raw import RawTables
+
+    orders = RawTables(spark, data_dir("odd")).sales_orders
+    target = order_copy_target(spark, scratch_dir)
+    cutoff = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+    incremental_copy(orders.filter(F.col("loaded_at") < F.lit(cutoff)), target)
+    touched = incremental_copy(orders, target)
+    assert 0 < len(touched) <= 64
+    one_run = order_copy_target(spark, scratch_dir + "-whole")
+    incremental_copy(orders, one_run)
+    assert multiset(target.current()) == multiset(one_run.current())
+    # Running again with nothing new past the cursor changes nothing.
+    incremental_copy(orders, target)
+    assert multiset(target.current()) == multiset(one_run.current())
