@@ -54,11 +54,6 @@ def is_positive_amount(c: str | Column) -> Column:
     )
 
 
-def is_finite(c: str | Column) -> Column:
-    x = col_of(c)
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
-
-
 def scaled_parts(c: str | Column, scale: int = MONEY_SCALE) -> tuple[Column, Column]:
     """A finite value split into whole units and a count of 10**-scale fractions.
 

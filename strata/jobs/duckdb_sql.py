@@ -121,6 +121,4 @@ def mask_sql(x: str) -> str:
     )
 
 
-initcap_sql = _initcap
-iso_date_sql = _iso_date
 positive_sql = _positive

@@ -33,14 +33,6 @@ def lookup(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str =
     return fact.join(dim, keys, how)
 
 
-def count_duplicate_keys(df: DataFrame, keys: Sequence[str]) -> int:
-    """Number of key values held by more than one row (NULL-free keys only)."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return df.filter(cond).groupBy(*keys).count().filter(F.col("count") > 1).count()
-
-
 def hot_keys(df: DataFrame, key: str, partitions: int | None = None) -> list:
     """Key values holding more rows than half a shuffle partition's fair share.
 

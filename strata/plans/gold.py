@@ -24,10 +24,6 @@ PROFILE_COLUMNS = CUSTOMER_COLUMNS + [
     "order_count", "lifetime_sales", "last_order_date",
     "support_ticket_count", "average_satisfaction_score", "critical_ticket_count",
 ]
-KPI_COLUMNS = [
-    "total_customers", "total_sales", "total_orders", "total_support_tickets",
-    "average_satisfaction_score",
-]
 # The one priority spelling that counts as critical; comparison is exact.
 CRITICAL_PRIORITY = "Critical"
 

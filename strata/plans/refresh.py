@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.operators.joins import hot_keys
 from strata.plans import gold, silver
 from strata.sources.lake import Lake
-from strata.sources.raw import RAW_TABLES, SOURCE_TABLES, MissingTableError, RawTables
+from strata.sources.raw import RAW_TABLES, SOURCE_TABLES, RawTables
 
 RAW = "raw"
 SILVER = "silver"
@@ -101,8 +101,3 @@ def audit_counts(spark: SparkSession, raw: RawTables, lake: Lake) -> DataFrame:
     rows += [(GOLD, t, lake.count(GOLD, t)) for t in GOLD_TABLES if lake.exists(GOLD, t)]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
-
-__all__ = [
-    "MissingTableError", "StageFailedError", "copy_sources", "build_silver", "build_gold", "full_refresh",
-    "audit_counts", "counts_frame",
-]

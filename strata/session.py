@@ -23,6 +23,13 @@ RECOMMENDED_CONF = {
 }
 
 
+def with_recommended_conf(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply ``RECOMMENDED_CONF`` to a session builder."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 class NoSharedFolderError(RuntimeError):
     """The session names no shared folder for job output."""
 
