@@ -89,7 +89,7 @@ class SalesSummaryStore:
         order_schema = _schema(RAW_SCHEMAS["sales_orders"] + ", sales_year int, sales_month int")
         self.state = PartitionedTable(spark, f"{root}/state/order_survivors", order_schema, MONTH, self.staging)
         self.summary = PartitionedTable(spark, f"{root}/gold/sales_summary", _schema(SUMMARY_SCHEMA), MONTH,
-                                        self.staging)
+                                        self.staging, cluster_writes=True)
 
     def _summarize(self, survivors: DataFrame) -> DataFrame:
         return gold.sales_summary_from_orders(conform_survivors(survivors), self.customers, self.products)
@@ -140,7 +140,8 @@ class CustomerProfileStore:
         self.tickets = PartitionedTable(spark, f"{root}/state/ticket_survivors", ticket_schema, [BUCKET],
                                         self.staging)
         self.profiles = PartitionedTable(spark, f"{root}/gold/customer_360",
-                                         _schema(PROFILE_SCHEMA + f", {BUCKET} int"), [BUCKET], self.staging)
+                                         _schema(PROFILE_SCHEMA + f", {BUCKET} int"), [BUCKET], self.staging,
+                                         cluster_writes=True)
 
     def _profiles(self, customers: DataFrame, orders: DataFrame, tickets: DataFrame) -> DataFrame:
         profiles = gold.customer_360_from_silver(

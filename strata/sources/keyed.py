@@ -42,7 +42,8 @@ class BucketedLatest:
         self.columns = schema.fieldNames()
         self.staging = f"{root}/_staging"
         stored = StructType(list(schema.fields) + [StructField(STATE_BUCKET, IntegerType())])
-        self.table = PartitionedTable(spark, f"{root}/state", stored, [STATE_BUCKET], self.staging)
+        self.table = PartitionedTable(spark, f"{root}/state", stored, [STATE_BUCKET], self.staging,
+                                      cluster_writes=True)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.columns).withColumn(STATE_BUCKET, bucket_of(self.keys, self.buckets))

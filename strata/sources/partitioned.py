@@ -1,11 +1,12 @@
 """Partitioned tables whose partitions are replaced selectively.
 
 Incremental jobs rewrite only the partitions their new input touches, using
-Spark's dynamic partition overwrite. Rows are written by the tasks that hold
-them (no repartition by partition value), so a large partition is written by
-many tasks in parallel. A partition that ends up with no rows
-cannot be removed that way (overwrite only replaces partitions it writes), so it
-is written with a single placeholder row, which readers skip.
+Spark's dynamic partition overwrite. By default rows are written by the tasks
+that hold them, so a large partition (a busy month) is written by many tasks in
+parallel; tables whose partitions are even (hash buckets) can cluster each
+partition into one task and file. A partition that ends up with no rows
+cannot be removed that way (overwrite only replaces partitions it writes), so
+every replaced partition also gets one placeholder row, which readers skip.
 """
 
 from __future__ import annotations
@@ -42,18 +43,13 @@ def partitions_of(frames: Sequence[DataFrame], cols: Sequence[str]) -> list[tupl
     return [tuple(r) for r in union.distinct().collect()]
 
 
-def null_safe_keys(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 class PartitionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str],
-                 staging_root: str, fmt: str = "parquet"):
+                 staging_root: str, fmt: str = "parquet", cluster_writes: bool = False):
+        """``cluster_writes`` gathers each partition's rows into one task before writing (one file
+        per partition); use it only when partitions are even in size, such as hash buckets of a key."""
         self.spark = spark
+        self.cluster_writes = cluster_writes
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
@@ -95,27 +91,35 @@ class PartitionedTable:
         return cond
 
     def _with_placeholders(self, rows: DataFrame, partitions: Sequence[tuple]) -> DataFrame:
+        """``rows`` plus one placeholder row in every listed partition.
+
+        Every replaced partition gets a placeholder, so a partition left without
+        rows is still rewritten (and emptied); readers skip placeholders.
+        """
         data = rows.select(*self.schema.fieldNames()).withColumn(PLACEHOLDER, F.lit(False))
         listed = self.spark.createDataFrame(
             list(partitions), StructType([self.schema[c] for c in self.partition_by])
         )
-        present = data.select(*self.partition_by).distinct()
-        empty = listed.join(present, null_safe_keys(listed, present, self.partition_by), "left_anti")
-        fillers = empty.select(*[
+        fillers = listed.select(*[
             (F.col(f.name) if f.name in self.partition_by else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in self.schema.fields
         ]).withColumn(PLACEHOLDER, F.lit(True))
         return data.unionByName(fillers).select(*self.stored_schema.fieldNames())
 
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[tuple]) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[tuple], reads_table: bool = False) -> None:
         """Replace exactly the listed partitions with ``rows`` (which must lie in them).
 
-        The new content is first written to a staging folder and read back, so the
-        overwrite never reads the partitions it replaces.
+        An overwrite must never read the partitions it replaces: when ``rows`` is
+        computed from this table, pass ``reads_table`` and the new content is first
+        written to a staging folder and read back. Rows computed from staged data
+        or other tables are written directly.
         """
-        staged_path = f"{self.staging_root}/{run_id()}"
-        self._with_placeholders(rows, partitions).write.format(self.fmt).save(staged_path)
-        staged = self.spark.read.format(self.fmt).schema(self.stored_schema).load(staged_path)
+        content = self._with_placeholders(rows, partitions)
+        if reads_table:
+            staged_path = f"{self.staging_root}/{run_id()}"
+            content.write.format(self.fmt).save(staged_path)
+            content = self.spark.read.format(self.fmt).schema(self.stored_schema).load(staged_path)
+        staged = self._clustered(content)
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -124,11 +128,14 @@ class PartitionedTable:
             .save(self.path)
         )
 
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        return df.repartition(*self.partition_by) if self.cluster_writes else df
+
     def write_all(self, rows: DataFrame) -> None:
         """First load: write every partition of ``rows``."""
         data = rows.select(*self.schema.fieldNames()).withColumn(PLACEHOLDER, F.lit(False))
         (
-            data.select(*self.stored_schema.fieldNames())
+            self._clustered(data.select(*self.stored_schema.fieldNames()))
             .write.mode("overwrite")
             .partitionBy(*self.partition_by)
             .format(self.fmt)

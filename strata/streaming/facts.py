@@ -51,7 +51,7 @@ class ConformedOrderStream:
         self.state = BucketedLatest(spark, f"{root}/order_survivors", StructType.fromDDL(RAW_SCHEMAS["sales_orders"]),
                                     ["order_id"], _order_survivor_order)
         self.conformed = PartitionedTable(spark, f"{root}/orders", _with_bucket_column(
-            CONFORMED_ORDERS_SCHEMA, STATE_BUCKET), [STATE_BUCKET], f"{root}/_staging")
+            CONFORMED_ORDERS_SCHEMA, STATE_BUCKET), [STATE_BUCKET], f"{root}/_staging", cluster_writes=True)
         self.spark = spark
 
     def start(self) -> None:
@@ -81,7 +81,7 @@ class TicketSummaryStream:
                                     StructType.fromDDL(RAW_SCHEMAS["support_tickets"]), ["ticket_id"],
                                     _ticket_survivor_order)
         self.summary = PartitionedTable(spark, f"{root}/ticket_summary", _with_bucket_column(
-            TICKET_SUMMARY_SCHEMA, CUSTOMER_BUCKET), [CUSTOMER_BUCKET], f"{root}/_staging")
+            TICKET_SUMMARY_SCHEMA, CUSTOMER_BUCKET), [CUSTOMER_BUCKET], f"{root}/_staging", cluster_writes=True)
 
     def start(self) -> None:
         self.state.initialize(self.spark.createDataFrame([], RAW_SCHEMAS["support_tickets"]))
