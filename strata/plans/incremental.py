@@ -18,7 +18,6 @@ months, or customer buckets), not by the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
