@@ -225,12 +225,17 @@ def weighted_averages(
     """Order- and ticket-weighted means beside the model's means of means, in one row.
 
     The four inputs are stacked with their own columns and aggregated once.
+    Tickets are summed per customer before they are matched to known customers,
+    so a customer with many tickets is one row in that join.
     """
-    known_tickets = tickets.join(customers.select("customer_id"), "customer_id", "left_semi")
+    per_customer = tickets.groupBy("customer_id").agg(
+        F.sum("satisfaction_score").alias("_score_sum"), F.count("satisfaction_score").alias("_score_n")
+    )
+    known_scores = per_customer.join(customers.select("customer_id"), "customer_id", "left_semi")
     parts = [
         customer_orders.select(F.col("discount_pct").alias("_disc")),
         ss.select(F.col("average_discount_pct").alias("_cell_disc")),
-        known_tickets.select(F.col("satisfaction_score").alias("_score")),
+        known_scores.select("_score_sum", "_score_n"),
         c360.select(F.col("average_satisfaction_score").alias("_cust_sat")),
     ]
     stacked = parts[0]
@@ -239,6 +244,7 @@ def weighted_averages(
     return stacked.agg(
         exact_mean("_disc").alias("weighted_discount_pct"),
         exact_mean("_cell_disc").alias("cell_mean_discount_pct"),
-        exact_mean("_score").alias("ticket_weighted_satisfaction"),
+        F.try_divide(F.sum("_score_sum").cast("double"), F.sum("_score_n").cast("double")).alias(
+            "ticket_weighted_satisfaction"),
         exact_mean_of_means("_cust_sat").alias("customer_mean_satisfaction"),
     )
