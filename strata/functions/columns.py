@@ -29,6 +29,11 @@ def parse_iso_date(c: str | Column) -> Column:
     return F.try_to_date(F.trim(col_of(c)), ISO_DATE_PATTERN)
 
 
+def utc_date(c: str | Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(c)) / F.lit(86400)).cast("int"))
+
+
 def title_case(c: str | Column) -> Column:
     """Upper-case the first letter of each space-separated word, lower-case the rest.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs.duckdb_sql import with_gold, with_silver
-from strata.operators.changes import CUSTOMER_IMAGE, apply_changes
+from strata.operators.changes import CUSTOMER_IMAGE, apply_changes, change_activity
 from strata.plans import silver
 from strata.session import new_run_dir
 from strata.sources.lake import Lake
@@ -88,3 +88,20 @@ MIRRORED_CUSTOMERS_SQL = CUSTOMERS_AFTER_CHANGES_SQL
 STREAMED_CONFORMED_ORDERS_SQL = with_silver("SELECT * FROM s_orders")
 STREAMED_SALES_SUMMARY_SQL = with_gold("SELECT * FROM g_sales_summary")
 STREAMED_TICKET_SUMMARY_SQL = with_gold("SELECT * FROM g_ticket_summary")
+
+
+def mirror_change_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Changes in the customer feed per commit day and operation, repeated deliveries once.
+
+    Watches the mirror's input: a day with no changes or a burst of deletes
+    shows up before it reaches the conformed customers.
+    """
+    return change_activity(RawTables(spark, raw_dir).customer_changes, ["customer_id"])
+
+
+MIRROR_CHANGE_ACTIVITY_SQL = """
+SELECT CAST(timezone('UTC', commit_ts) AS DATE) AS commit_date, op, count(*) AS changes,
+  count(DISTINCT customer_id) AS customers
+FROM (SELECT customer_id, seq, min(op) AS op, min(commit_ts) AS commit_ts FROM customer_changes
+      GROUP BY customer_id, seq)
+GROUP BY 1, 2"""

@@ -90,3 +90,26 @@ def _violations_sql() -> str:
 
 
 DECLARED_KEY_VIOLATIONS_SQL = _violations_sql()
+
+
+# An order line landing this many days or more after its order date is late.
+LATE_DAYS = 30
+
+
+def late_order_landings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per order month: raw order lines, lines that landed 30 or more days late, and the largest lag.
+
+    Late lines are why refreshes must reopen old months; this sizes that window.
+    """
+    return q.landing_lag(RawTables(spark, raw_dir).sales_orders, "order_date", "loaded_at", LATE_DAYS)
+
+
+LATE_ORDER_LANDINGS_SQL = f"""
+SELECT CAST(year(d) AS INTEGER) AS order_year, CAST(month(d) AS INTEGER) AS order_month,
+  count(*) AS order_lines, count(*) FILTER (WHERE lag >= {LATE_DAYS}) AS late_lines,
+  CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM (SELECT CAST(try_strptime(trim(order_date), '%Y-%m-%d') AS DATE) AS d,
+        date_diff('day', CAST(try_strptime(trim(order_date), '%Y-%m-%d') AS DATE),
+                  CAST(timezone('UTC', loaded_at) AS DATE)) AS lag
+      FROM sales_orders)
+WHERE d IS NOT NULL GROUP BY 1, 2"""

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.columns import utc_date
 from strata.operators.dedupe import keep_first
 
 DELETE = "D"
@@ -59,3 +60,17 @@ def apply_changes(
     """The snapshot brought up to date with the changes, as a table of image columns."""
     entries = snapshot_state(snapshot, image, seq, op).unionByName(change_entries(changes, image, seq, op))
     return visible_rows(merge_state(entries, keys, seq, op), image, op)
+
+
+def change_activity(changes: DataFrame, keys: Sequence[str], seq: str = "seq", op: str = "op",
+                    ts: str = "commit_ts") -> DataFrame:
+    """Changes per commit day (UTC) and operation, repeated deliveries counted once.
+
+    A change is identified by its key and sequence number; grouping on them first
+    collapses repeated deliveries on the map side.
+    """
+    distinct = changes.groupBy(*keys, seq).agg(F.min(op).alias(op), F.min(ts).alias(ts))
+    return distinct.groupBy(utc_date(ts).alias("commit_date"), F.col(op).alias("op")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("changes"),
+        F.count_distinct(*keys).cast("bigint").alias("customers"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.functions.columns import parse_iso_date
+from strata.functions.columns import parse_iso_date, utc_date
 
 # Text columns holding ISO dates; other values are unreadable for the cleansing jobs.
 DATE_TEXT_COLUMNS = frozenset({"created_date", "order_date", "opened_date", "closed_date"})
@@ -153,3 +153,20 @@ def schema_check(
         F.lit(table).alias("table_name"), "e.column_name", "e.present", "e.found_type", "e.null_count",
         "e.unreadable_count",
     )
+
+
+def landing_lag(rows: DataFrame, date_col: str, landed_col: str, late_days: int) -> DataFrame:
+    """Per month of a business date: rows, rows that landed ``late_days`` or more days late, largest lag.
+
+    Rows whose date does not parse are left out (they have no month). Every
+    landed copy counts, repeats included, since each one had to be loaded.
+    """
+    day = parse_iso_date(date_col)
+    lag = F.datediff(utc_date(landed_col), day)
+    dated = rows.select(day.alias("_day"), lag.alias("_lag")).filter(F.col("_day").isNotNull())
+    return dated.groupBy(F.year("_day").cast("int").alias("order_year"),
+                         F.month("_day").cast("int").alias("order_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("order_lines"),
+        F.count_if(F.col("_lag") >= late_days).cast("bigint").alias("late_lines"),
+        F.max("_lag").cast("int").alias("max_lag_days"),
+    )

@@ -16,6 +16,7 @@ CASES = {
     "streamed_conformed_orders": (ch.streamed_conformed_orders, ch.STREAMED_CONFORMED_ORDERS_SQL),
     "streamed_sales_summary": (ch.streamed_sales_summary, ch.STREAMED_SALES_SUMMARY_SQL),
     "streamed_ticket_summary": (ch.streamed_ticket_summary, ch.STREAMED_TICKET_SUMMARY_SQL),
+    "mirror_change_activity": (ch.mirror_change_activity, ch.MIRROR_CHANGE_ACTIVITY_SQL),
 }
 
 

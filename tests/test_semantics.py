@@ -286,3 +286,16 @@ def test_hot_customer_split_join_equals_plain_join(spark):
         plain = sorted(map(tuple, fact.join(dim, "customer_id", how).collect()), key=repr)
         split = sorted(map(tuple, split_skewed_lookup(fact, dim, "customer_id", how, hot).collect()), key=repr)
         assert split == plain
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    from strata.functions.columns import utc_date
+
+    ts = dt.datetime(2025, 7, 1, 23, 30, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(ts,)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert df.select(utc_date("t").alias("d")).first().d == dt.date(2025, 7, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
