@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language, packing, token_store, toxicity, url_filter, warc
+from strata.llm import decontamination, language, packing, similarity_join, token_store, toxicity, url_filter, warc
 from strata.llm.linear import held_out
 from strata.session import new_run_dir
 
@@ -80,3 +80,8 @@ def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the share of it found."""
     return decontamination.find_benchmark_items(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def near_duplicate_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate class of every document and its number of links."""
+    return similarity_join.near_duplicates(_table(spark, sf_dir, "documents"))
