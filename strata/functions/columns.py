@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 # has this shape and names a real day.
 ISO_DATE_PATTERN = "yyyy-M-d"
 
-# Money is summed exactly at this many decimals so totals do not depend on the
-# order in which partitions are merged; raw amounts carry at most three decimals.
-MONEY_SCALE = 6
-# Means of means are summed with this scale for the same reason.
-RATIO_SCALE = 12
+# Sums are kept in parts that add up to the same total in any order: whole units of
+# amounts below WHOLE_LIMIT, and fractions counted in units of 1 / FRACTION_UNITS.
+WHOLE_LIMIT = 2.0**40
+FRACTION_UNITS = 2.0**24
 
 
 def col_of(c: str | Column) -> Column:
@@ -59,53 +58,41 @@ def is_positive_amount(c: str | Column) -> Column:
     )
 
 
-def scaled_parts(c: str | Column, scale: int = MONEY_SCALE) -> tuple[Column, Column]:
-    """A finite value split into whole units and a count of 10**-scale fractions.
+def sum_parts(c: str | Column) -> tuple[Column, Column, Column]:
+    """A finite value split exactly into whole units, a count of fractions, and the rest.
 
-    Both parts are longs: ``whole = floor(x)`` and the remainder rounded to
-    ``scale`` decimals, so whole + fraction / 10**scale gives x back to that many
-    decimals. Summing each part in a long is exact and as fast as a double sum;
-    the whole part holds totals up to 9.2e18 units and the fraction part cannot
-    overflow before trillions of rows.
+    The first two are longs, so their sums do not depend on the order of rows. The rest
+    is what they cannot hold: less than one fraction unit of an ordinary amount, or the
+    whole of one at or above ``WHOLE_LIMIT``. No digit is lost: the parts add up to the value.
     """
     x = col_of(c)
-    whole = F.floor(x)
-    frac = F.floor((x - whole) * F.lit(float(10 ** scale)) + F.lit(0.5))
-    return whole, frac
+    large = F.abs(x) >= F.lit(WHOLE_LIMIT)
+    none = F.lit(0).cast("bigint")
+    whole = F.when(large, none).otherwise(F.floor(x))
+    fractions = F.when(large, none).otherwise(F.floor((x - F.floor(x)) * F.lit(FRACTION_UNITS)))
+    return whole, fractions, x - whole - fractions / F.lit(FRACTION_UNITS)
 
 
-def combine_parts(whole_sum: Column, frac_sum: Column, scale: int = MONEY_SCALE) -> Column:
-    """The double value of summed parts from ``scaled_parts`` (NULL when there were none)."""
-    return whole_sum.cast("double") + frac_sum.cast("double") / F.lit(float(10 ** scale))
+def total_of_parts(whole: Column, fractions: Column, rest: Column) -> Column:
+    """The double value of summed parts from ``sum_parts`` (NULL when there were none)."""
+    return whole.cast("double") + (fractions.cast("double") / F.lit(FRACTION_UNITS) + rest)
 
 
-def exact_sum(c: str | Column, scale: int = MONEY_SCALE) -> Column:
+def exact_sum(c: str | Column) -> Column:
     """Sum of a double column that does not depend on the order rows are added in.
 
     Double addition is not associative, so a plain ``sum`` can differ in its last
-    bits between runs depending on how partial results are merged. Values are
-    rounded to ``scale`` decimals and summed as two exact longs; NULL when there
-    are no values. Inputs must be finite (conformed amounts are).
+    bits between runs depending on how partial results are merged. Only amounts at or
+    above ``WHOLE_LIMIT`` are still added that way. NULL when there are no values.
+    Inputs must be finite (conformed amounts are).
     """
-    whole, frac = scaled_parts(c, scale)
-    return combine_parts(F.sum(whole), F.sum(frac), scale)
+    return total_of_parts(*(F.sum(part) for part in sum_parts(c)))
 
 
-def exact_mean(c: str | Column, scale: int = MONEY_SCALE) -> Column:
+def exact_mean(c: str | Column) -> Column:
     """Mean of the non-NULL values, repeatable across runs; NULL when there are none."""
     x = col_of(c)
-    return F.try_divide(exact_sum(x, scale), F.count(x).cast("double"))
-
-
-def exact_mean_of_means(c: str | Column) -> Column:
-    """Unweighted mean of per-entity means (each entity weighs the same).
-
-    Summed as a 38-digit decimal with 12 decimals: there is one row per entity
-    (customer or cell), not per order, and the means need the extra digits.
-    """
-    x = col_of(c)
-    total = F.sum(x.cast(f"decimal(38,{RATIO_SCALE})")).cast("double")
-    return F.try_divide(total, F.count(x).cast("double"))
+    return F.try_divide(exact_sum(x), F.count(x).cast("double"))
 
 
 def integer_mean(c: str | Column) -> Column:

@@ -83,12 +83,12 @@ def owner_scoped_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The customer detail table as each signed-in user sees it under the owner policy."""
     lay = Layers(spark, raw_dir)
     visible = pol.owner_visibility(lay.customer_360, lay.raw.owner_map)
-    from strata.functions.columns import exact_mean_of_means, exact_sum
+    from strata.functions.columns import exact_mean, exact_sum
 
     return visible.groupBy("user_principal_name", "customer_name", "segment", "industry", "country").agg(
         exact_sum("lifetime_sales").alias("lifetime_sales"),
         F.sum("support_ticket_count").cast("bigint").alias("support_tickets"),
-        exact_mean_of_means("average_satisfaction_score").alias("average_satisfaction"),
+        exact_mean("average_satisfaction_score").alias("average_satisfaction"),
     )
 
 

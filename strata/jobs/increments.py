@@ -32,24 +32,24 @@ def upserted_order_copy(spark: SparkSession, raw_dir: str) -> DataFrame:
     orders = raw.sales_orders
     incremental_copy(orders.filter(_landed_before(COPY_FIRST_CUTOFF)), target)
     incremental_copy(orders, target)
-    return target.current()
+    return target.read("orders")
 
 
 def refreshed_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Build the monthly summary from older orders, then rebuild only the months new rows touch."""
+    """Build the monthly summary from older orders, then fold in what landed since."""
     raw = RawTables(spark, raw_dir)
     root = new_run_dir(spark, "summary_refresh")
     lake = Lake(spark, f"{root}/dims")
     lake.write(silver.silver_customers(raw.customers, silver.silver_regions(raw.regions)), "silver", "customers")
     lake.write(silver.silver_products(raw.products), "silver", "products")
     store = SalesSummaryStore(spark, root, lake.read("silver", "customers"), lake.read("silver", "products"))
-    store.load(raw.sales_orders.filter(_landed_before(REFRESH_FIRST_CUTOFF)))
+    store.refresh(raw.sales_orders.filter(_landed_before(REFRESH_FIRST_CUTOFF)))
     store.refresh(raw.sales_orders)
-    return store.summary.read()
+    return store.read()
 
 
 def refreshed_customer_profiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Build profiles from older orders and tickets, then rewrite only touched customer buckets."""
+    """Build profiles from older orders and tickets, then fold in what landed since."""
     raw = RawTables(spark, raw_dir)
     root = new_run_dir(spark, "profile_refresh")
     lake = Lake(spark, f"{root}/dims")
@@ -59,7 +59,7 @@ def refreshed_customer_profiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     first_day = F.lit(REFRESH_FIRST_CUTOFF.date())
     early_tickets = raw.support_tickets.filter(opened.isNull() | (opened < first_day))
     late_tickets = raw.support_tickets.filter(opened >= first_day)
-    store.load(raw.sales_orders.filter(_landed_before(REFRESH_FIRST_CUTOFF)), early_tickets)
+    store.refresh(raw.sales_orders.filter(_landed_before(REFRESH_FIRST_CUTOFF)), early_tickets)
     store.refresh(raw.sales_orders, late_tickets)
     return store.read()
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import exact_mean, exact_mean_of_means, exact_sum, safe_ratio
+from strata.functions.columns import exact_mean, exact_sum, safe_ratio
 from strata.functions.formats import COUNT, CURRENCY, DECIMAL, PERCENT
 
 SALES_SUMMARY = "sales_summary"
@@ -57,7 +57,7 @@ MEASURES: dict[str, Measure] = {
         Measure("support_tickets", CUSTOMER_360, COUNT, _sum_long("support_ticket_count")),
         Measure(
             "average_satisfaction", CUSTOMER_360, DECIMAL,
-            lambda col: exact_mean_of_means(col("average_satisfaction_score")),
+            lambda col: exact_mean(col("average_satisfaction_score")),
         ),
         Measure("critical_tickets", CUSTOMER_360, COUNT, _sum_long("critical_ticket_count")),
         # customer_id is the profile table's key, so counting non-NULL ids counts

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import combine_parts, exact_mean_of_means, exact_sum, integer_mean, scaled_parts
+from strata.functions.columns import exact_mean, exact_sum, integer_mean, sum_parts, total_of_parts
 from strata.operators.joins import lookup
 from strata.plans.silver import CUSTOMER_COLUMNS
 
@@ -36,19 +36,20 @@ def with_calendar(df: DataFrame, date_col: str = "order_date") -> DataFrame:
     })
 
 
-# Partial sums carried between aggregation levels: exact whole and fractional
-# parts of sales and discount, order count and non-NULL discount count.
-PARTIALS = ["_sales_w", "_sales_f", "_orders", "_disc_w", "_disc_f", "_disc_n"]
+# Partial sums carried between aggregation levels: the exact parts of sales and
+# discount, order count and non-NULL discount count.
+SALES_PARTS = ["_sales_whole", "_sales_fractions", "_sales_rest"]
+DISCOUNT_PARTS = ["_discount_whole", "_discount_fractions", "_discount_rest"]
+MONTH_TOTAL_KEYS = ["customer_id", "product_id", "sales_year", "sales_month"]
+PARTIALS = [*SALES_PARTS, *DISCOUNT_PARTS, "_orders", "_discounts"]
 
 
 def _row_partials() -> list:
-    sales_w, sales_f = scaled_parts("sales_amount")
-    disc_w, disc_f = scaled_parts("discount_pct")
-    return [
-        F.sum(sales_w).alias("_sales_w"), F.sum(sales_f).alias("_sales_f"),
+    sales = zip(SALES_PARTS, sum_parts("sales_amount"))
+    discounts = zip(DISCOUNT_PARTS, sum_parts("discount_pct"))
+    return [F.sum(part).alias(name) for name, part in [*sales, *discounts]] + [
         F.count(F.lit(1)).alias("_orders"),
-        F.sum(disc_w).alias("_disc_w"), F.sum(disc_f).alias("_disc_f"),
-        F.count("discount_pct").alias("_disc_n"),
+        F.count("discount_pct").alias("_discounts"),
     ]
 
 
@@ -63,10 +64,10 @@ def _cells_from_partials(partials: DataFrame) -> DataFrame:
     the cell.
     """
     return partials.groupBy(*SUMMARY_KEYS).agg(
-        combine_parts(F.sum("_sales_w"), F.sum("_sales_f")).alias("total_sales"),
+        total_of_parts(*map(F.sum, SALES_PARTS)).alias("total_sales"),
         F.count(F.lit(1)).cast("bigint").alias("active_customers"),
         F.sum("_orders").cast("bigint").alias("order_count"),
-        F.try_divide(combine_parts(F.sum("_disc_w"), F.sum("_disc_f")), F.sum("_disc_n").cast("double")).alias(
+        F.try_divide(total_of_parts(*map(F.sum, DISCOUNT_PARTS)), F.sum("_discounts").cast("double")).alias(
             "average_discount_pct"
         ),
     ).select(*SUMMARY_COLUMNS)
@@ -85,6 +86,20 @@ def sales_summary(customer_orders: DataFrame) -> DataFrame:
     return _cells_from_partials(partials)
 
 
+def month_totals(orders: DataFrame) -> DataFrame:
+    """Conformed orders summed per customer, product and month, as partial sums."""
+    return with_calendar(orders).groupBy(*MONTH_TOTAL_KEYS).agg(*_row_partials())
+
+
+def sales_summary_from_months(totals: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The monthly summary from ``month_totals``."""
+    cust = customers.select("customer_id", "geo", "sales_region", "country", "segment", "industry")
+    prod = products.select("product_id", "category")
+    joined = lookup(lookup(totals, cust, "customer_id", "inner"), prod, "product_id", "left")
+    partials = joined.groupBy(*SUMMARY_KEYS, "customer_id").agg(*_merge_partials())
+    return _cells_from_partials(partials)
+
+
 def sales_summary_from_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The same summary straight from conformed orders, aggregating before joining.
 
@@ -92,14 +107,7 @@ def sales_summary_from_orders(orders: DataFrame, customers: DataFrame, products:
     collapses a heavy customer's many orders into a bounded number of rows before
     the joins to customers and products; the joins then shuffle those partials.
     """
-    per_month = with_calendar(orders).groupBy("customer_id", "product_id", "sales_year", "sales_month").agg(
-        *_row_partials()
-    )
-    cust = customers.select("customer_id", "geo", "sales_region", "country", "segment", "industry")
-    prod = products.select("product_id", "category")
-    joined = lookup(lookup(per_month, cust, "customer_id", "inner"), prod, "product_id", "left")
-    partials = joined.groupBy(*SUMMARY_KEYS, "customer_id").agg(*_merge_partials())
-    return _cells_from_partials(partials)
+    return sales_summary_from_months(month_totals(orders), customers, products)
 
 
 def order_summary(orders: DataFrame) -> DataFrame:
@@ -161,5 +169,5 @@ def executive_kpis(profiles: DataFrame) -> DataFrame:
         exact_sum("lifetime_sales").alias("total_sales"),
         F.sum("order_count").cast("bigint").alias("total_orders"),
         F.sum("support_ticket_count").cast("bigint").alias("total_support_tickets"),
-        exact_mean_of_means("average_satisfaction_score").alias("average_satisfaction_score"),
+        exact_mean("average_satisfaction_score").alias("average_satisfaction_score"),
     )

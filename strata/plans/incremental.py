@@ -1,217 +1,182 @@
 """Incremental refreshes: fold newly landed rows into stored tables without a full rebuild.
 
-Each store keeps the surviving raw copy per business key as state (the copy a
-full rebuild would choose), partitioned the same way as its output. A refresh:
-
-1. takes the new rows (at or past the stored landing-time cursor),
-2. merges them with the stored survivors of the same keys,
-3. lists the output partitions whose content can change: those holding the old
-   survivors (a later copy can move or remove an order) and the new ones,
-4. recomputes only those partitions and replaces them, outputs first, state last.
-
-Because the state is replaced last, a refresh that fails part-way can simply be
-run again: it finds the same new rows, and partitions already replaced in the
-failed attempt are recomputed to the same content. The partition lists are
-collected to the driver; they are bounded by the number of partitions (calendar
-months, or customer buckets), not by the data.
+Stores keep the surviving raw copy of each order and ticket, and beside them signed totals.
+When a batch lands, the stored copies of its keys are looked up; what they added to the totals
+is taken back and what the new survivors add is put in, as rows of opposite sign. Both go into
+one commit together with the landing-time cursor. A refresh that stops before its commit has
+changed nothing and can be run again; one that runs twice adds rows that cancel out.
+
+Summaries and profiles are built from the totals when they are read, so a batch never rewrites
+months or customers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from strata.functions.columns import is_positive_amount, parse_iso_date
+from strata.functions.columns import is_positive_amount, sum_parts, total_of_parts
 from strata.operators.dedupe import dedupe
 from strata.plans import gold, silver
-from strata.sources.keyed import BucketedLatest
-from strata.sources.partitioned import PartitionedTable, partitions_of, stage
+from strata.sources.batches import BatchLog, KeyedTable
 from strata.sources.raw import RAW_SCHEMAS
 
-MONTH = ["sales_year", "sales_month"]
-BUCKET = "customer_bucket"
-# Customer profiles are stored in this many hash buckets of customer_id; a
-# refresh rewrites the buckets holding touched customers.
-PROFILE_BUCKETS = 64
-
-SUMMARY_SCHEMA = (
-    "geo string, sales_region string, country string, segment string, industry string, category string, "
-    "sales_year int, sales_month int, total_sales double, active_customers bigint, order_count bigint, "
-    "average_discount_pct double"
-)
-PROFILE_SCHEMA = (
-    "customer_id string, customer_name string, segment string, industry string, region_id string, geo string, "
-    "sales_region string, country string, account_owner string, created_date date, sensitivity_tier string, "
-    "order_count bigint, lifetime_sales double, last_order_date date, support_ticket_count bigint, "
-    "average_satisfaction_score double, critical_ticket_count bigint"
+PART_TYPES = "{0}_whole bigint, {0}_fractions bigint, {0}_rest double"
+MONTH_SCHEMA = (
+    "customer_id string, product_id string, sales_year int, sales_month int, "
+    f"{PART_TYPES.format('_sales')}, {PART_TYPES.format('_discount')}, _orders bigint, _discounts bigint"
 )
+DAY_SCHEMA = f"customer_id string, order_date date, {PART_TYPES.format('_sales')}, _orders bigint"
+TICKET_TOTAL_SCHEMA = "customer_id string, _tickets bigint, _score bigint, _scores bigint, _critical bigint"
 
 
-def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+def conform_survivors(survivors: DataFrame) -> DataFrame:
+    """Conformed orders from already-chosen survivors: typed, positive amounts only."""
+    return silver.type_orders(survivors.select(*silver.ORDER_COLUMNS)).filter(is_positive_amount("sales_amount"))
 
 
-def with_order_month(df: DataFrame) -> DataFrame:
-    d = parse_iso_date("order_date")
-    return df.withColumns({"sales_year": F.year(d).cast("int"), "sales_month": F.month(d).cast("int")})
+def surviving_tickets(raw_tickets: DataFrame) -> DataFrame:
+    return dedupe(raw_tickets.select(*silver.TICKET_COLUMNS), ["ticket_id"])
 
 
-def with_customer_bucket(df: DataFrame, buckets: int = PROFILE_BUCKETS) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int"))
+def raw_orders_table() -> KeyedTable:
+    """Raw order lines, the newest landing of each order."""
+    return KeyedTable(RAW_SCHEMAS["sales_orders"], ["order_id"], silver.surviving_orders)
 
 
-def conform_survivors(survivors: DataFrame) -> DataFrame:
-    """Conformed orders from already-chosen survivors: typed, positive amounts only."""
-    return silver.type_orders(survivors.select(*silver.ORDER_COLUMNS)).filter(is_positive_amount("sales_amount"))
+def raw_tickets_table() -> KeyedTable:
+    return KeyedTable(RAW_SCHEMAS["support_tickets"], ["ticket_id"], surviving_tickets)
+
+
+def totals_table(schema: str, keys: Sequence[str], count: str) -> KeyedTable:
+    """Signed totals per key, summed up; keys that count nothing any more are gone."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(c).alias(c) for c in rows.columns if c not in keys]
+        return rows.groupBy(*keys).agg(*sums).where(F.col(count) != 0)
+
+    return KeyedTable(schema, keys, merge)
+
+
+def difference(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows that turn the totals ``old`` into ``new`` when added to them."""
+    taken = old.select(*keys, *((-F.col(c)).alias(c) for c in old.columns if c not in keys))
+    return taken.unionByName(new)
 
 
-def landing_cursor(state: DataFrame, column: str = "loaded_at") -> int | None:
-    """Largest landing time in ``state`` as microseconds since the epoch (exact, zone-free)."""
-    return state.agg(F.unix_micros(F.max(column)).alias("c")).first()["c"]
+def landed_since(raw: DataFrame, micros: int | None, column: str = "loaded_at") -> DataFrame:
+    """Rows at or past the cursor, as a comparison with a timestamp that lets the scan skip files."""
+    return raw if micros is None else raw.where(F.col(column) >= F.timestamp_micros(F.lit(micros)))
 
 
-def at_or_after(column: str, micros: int):
-    """``column >= cursor`` with the cursor as a timestamp literal, so the scan can skip files."""
-    return F.col(column) >= F.timestamp_micros(F.lit(micros))
+def latest_landing(raw: DataFrame, column: str = "loaded_at") -> int | None:
+    """Largest landing time in microseconds since the epoch (exact, zone-free)."""
+    return raw.agg(F.unix_micros(F.max(column)).alias("c")).first()["c"]
+
+
+def day_totals(orders: DataFrame) -> DataFrame:
+    """Conformed orders summed per customer and day."""
+    parts = zip(gold.SALES_PARTS, sum_parts("sales_amount"))
+    return orders.groupBy("customer_id", "order_date").agg(
+        *(F.sum(part).alias(name) for name, part in parts), F.count(F.lit(1)).alias("_orders")
+    )
+
+
+def ticket_totals(tickets: DataFrame) -> DataFrame:
+    """Conformed tickets summed per customer."""
+    return tickets.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_tickets"),
+        F.coalesce(F.sum("satisfaction_score"), F.lit(0)).alias("_score"),
+        F.count("satisfaction_score").alias("_scores"),
+        F.count_if(F.col("priority") == gold.CRITICAL_PRIORITY).alias("_critical"),
+    )
+
+
+def ticket_summary_from_totals(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        "customer_id",
+        F.col("_tickets").alias("support_ticket_count"),
+        F.try_divide(F.col("_score").cast("double"), F.col("_scores").cast("double")).alias("average_satisfaction_score"),
+        F.col("_critical").alias("critical_ticket_count"),
+    )
 
 
 class SalesSummaryStore:
-    """Monthly sales summary stored by (sales_year, sales_month), refreshed month by month."""
+    """The monthly sales summary, kept current as order lines land."""
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame, products: DataFrame):
-        self.spark = spark
-        self.staging = f"{root}/_staging"
         self.customers = customers
         self.products = products
-        order_schema = _schema(RAW_SCHEMAS["sales_orders"] + ", sales_year int, sales_month int")
-        self.state = PartitionedTable(spark, f"{root}/state/order_survivors", order_schema, MONTH, self.staging)
-        self.summary = PartitionedTable(spark, f"{root}/gold/sales_summary", _schema(SUMMARY_SCHEMA), MONTH,
-                                        self.staging, cluster_writes=True)
-
-    def _summarize(self, survivors: DataFrame) -> DataFrame:
-        return gold.sales_summary_from_orders(conform_survivors(survivors), self.customers, self.products)
-
-    def load(self, raw_orders: DataFrame) -> None:
-        """First run: store survivors and the summary for every month."""
-        self.state.write_all(with_order_month(silver.surviving_orders(raw_orders)))
-        self.summary.write_all(self._summarize(self.state.read()))
-
-    def refresh(self, raw_orders: DataFrame) -> list[tuple]:
-        """Fold rows at or past the stored cursor into the store; returns the months rebuilt."""
-        cursor = landing_cursor(self.state.read())
-        new = raw_orders if cursor is None else raw_orders.filter(at_or_after("loaded_at", cursor))
-        return self.apply_rows(new)
-
-    def apply_rows(self, new_rows: DataFrame) -> list[tuple]:
-        """Fold the given raw order rows into the store; returns the months rebuilt.
-
-        Applying the same rows again leaves the store unchanged, which makes a
-        replayed micro-batch harmless.
-        """
-        state = self.state.read()
-        batch = silver.surviving_orders(new_rows.select(*silver.ORDER_COLUMNS))
-        touched = batch.select("order_id").distinct()
-        old = state.join(touched, "order_id", "left_semi")
-        merged = with_order_month(silver.surviving_orders(old.select(*silver.ORDER_COLUMNS).unionByName(batch)))
-        months = partitions_of([old, merged], MONTH)
-        if not months:
-            return []
-        kept = state.filter(self.state.partition_filter(months)).join(touched, "order_id", "left_anti")
-        rows = stage(self.spark, kept.unionByName(merged.select(*kept.columns)), self.staging)
-        self.summary.replace_partitions(self._summarize(rows), months)
-        self.state.replace_partitions(rows, months)
-        return months
+        self.log = BatchLog(spark, root, {
+            "orders": raw_orders_table(),
+            "months": totals_table(MONTH_SCHEMA, gold.MONTH_TOTAL_KEYS, "_orders"),
+        })
+
+    def refresh(self, raw_orders: DataFrame) -> None:
+        """Fold in rows at or past the stored cursor; the first refresh takes all rows."""
+        new = landed_since(raw_orders, self.log.cursor())
+        self.apply_rows(new, latest_landing(new))
+
+    def apply_rows(self, new_rows: DataFrame, cursor: int | None = None) -> None:
+        """Fold the given raw order rows in; the same rows again change nothing."""
+        batch = silver.surviving_orders(new_rows)
+        old = self.log.lookup("orders", batch)
+        new = silver.surviving_orders(old.unionByName(batch))
+        before, after = (gold.month_totals(conform_survivors(rows)) for rows in (old, new))
+        months = difference(before, after, gold.MONTH_TOTAL_KEYS)
+        self.log.append({"orders": batch, "months": months}, cursor)
+
+    def read(self) -> DataFrame:
+        return gold.sales_summary_from_months(self.log.read("months"), self.customers, self.products)
 
 
 class CustomerProfileStore:
-    """Customer profiles stored by customer hash bucket, refreshed bucket by bucket."""
-
-    def __init__(self, spark: SparkSession, root: str, customers: DataFrame, buckets: int = PROFILE_BUCKETS):
-        self.spark = spark
-        self.staging = f"{root}/_staging"
-        self.buckets = buckets
-        self.customers = with_customer_bucket(customers, buckets)
-        order_schema = _schema(RAW_SCHEMAS["sales_orders"] + f", {BUCKET} int")
-        ticket_schema = _schema(RAW_SCHEMAS["support_tickets"] + f", {BUCKET} int")
-        self.orders = PartitionedTable(spark, f"{root}/state/order_survivors", order_schema, [BUCKET], self.staging)
-        self.tickets = PartitionedTable(spark, f"{root}/state/ticket_survivors", ticket_schema, [BUCKET],
-                                        self.staging)
-        self.profiles = PartitionedTable(spark, f"{root}/gold/customer_360",
-                                         _schema(PROFILE_SCHEMA + f", {BUCKET} int"), [BUCKET], self.staging,
-                                         cluster_writes=True)
-
-    def _profiles(self, customers: DataFrame, orders: DataFrame, tickets: DataFrame) -> DataFrame:
-        profiles = gold.customer_360_from_silver(
-            customers, conform_survivors(orders), silver.silver_support_tickets(tickets.select(*silver.TICKET_COLUMNS))
-        )
-        return with_customer_bucket(profiles, self.buckets)
-
-    def load(self, raw_orders: DataFrame, raw_tickets: DataFrame) -> None:
-        """First run: store survivors and a profile for every customer."""
-        self.orders.write_all(with_customer_bucket(silver.surviving_orders(raw_orders), self.buckets))
-        self.tickets.write_all(with_customer_bucket(
-            dedupe(raw_tickets.select(*silver.TICKET_COLUMNS), ["ticket_id"]), self.buckets))
-        self.profiles.write_all(self._profiles(self.customers, self.orders.read(), self.tickets.read()))
-
-    def refresh(self, raw_orders: DataFrame, new_tickets: DataFrame) -> list[tuple]:
-        """Fold orders past the stored cursor and the given new ticket rows; returns buckets rewritten."""
-        orders = self.orders.read()
-        cursor = landing_cursor(orders)
-        new_orders = raw_orders if cursor is None else raw_orders.filter(at_or_after("loaded_at", cursor))
-        batch = silver.surviving_orders(new_orders)
-        touched_o = batch.select("order_id").distinct()
-        old_o = orders.join(touched_o, "order_id", "left_semi")
-        merged_o = with_customer_bucket(
-            silver.surviving_orders(old_o.select(*silver.ORDER_COLUMNS).unionByName(batch)), self.buckets)
-
-        tickets = self.tickets.read()
-        batch_t = dedupe(new_tickets.select(*silver.TICKET_COLUMNS), ["ticket_id"])
-        touched_t = batch_t.select("ticket_id").distinct()
-        old_t = tickets.join(touched_t, "ticket_id", "left_semi")
-        merged_t = with_customer_bucket(
-            dedupe(old_t.select(*silver.TICKET_COLUMNS).unionByName(batch_t), ["ticket_id"]), self.buckets)
-
-        buckets = partitions_of([old_o, merged_o, old_t, merged_t], [BUCKET])
-        if not buckets:
-            return []
-        in_buckets = F.col(BUCKET).isin([b[0] for b in buckets])
-        order_rows = stage(self.spark, orders.filter(in_buckets).join(touched_o, "order_id", "left_anti")
-                            .unionByName(merged_o.select(*orders.columns)), self.staging)
-        ticket_rows = stage(self.spark, tickets.filter(in_buckets).join(touched_t, "ticket_id", "left_anti")
-                             .unionByName(merged_t.select(*tickets.columns)), self.staging)
-        profiles = self._profiles(self.customers.filter(in_buckets), order_rows, ticket_rows)
-        self.profiles.replace_partitions(profiles, buckets)
-        self.orders.replace_partitions(order_rows, buckets)
-        self.tickets.replace_partitions(ticket_rows, buckets)
-        return buckets
-
-    def read(self) -> DataFrame:
-        return self.profiles.read().drop(BUCKET)
+    """Customer profiles, kept current as order lines and tickets land."""
 
+    def __init__(self, spark: SparkSession, root: str, customers: DataFrame):
+        self.customers = customers
+        self.log = BatchLog(spark, root, {
+            "orders": raw_orders_table(),
+            "tickets": raw_tickets_table(),
+            "days": totals_table(DAY_SCHEMA, ["customer_id", "order_date"], "_orders"),
+            "ticket_totals": totals_table(TICKET_TOTAL_SCHEMA, ["customer_id"], "_tickets"),
+        })
+
+    def refresh(self, raw_orders: DataFrame, new_tickets: DataFrame) -> None:
+        """Fold in orders at or past the stored cursor, and the given ticket rows."""
+        landed = landed_since(raw_orders, self.log.cursor())
+        batch = silver.surviving_orders(landed)
+        old = self.log.lookup("orders", batch)
+        new = silver.surviving_orders(old.unionByName(batch))
+        tickets = surviving_tickets(new_tickets)
+        old_tickets = self.log.lookup("tickets", tickets)
+        all_tickets = surviving_tickets(old_tickets.unionByName(tickets))
+        days = difference(*(day_totals(conform_survivors(rows)) for rows in (old, new)), ["customer_id", "order_date"])
+        totals = (ticket_totals(silver.silver_support_tickets(rows)) for rows in (old_tickets, all_tickets))
+        changes = {"orders": batch, "tickets": tickets, "days": days, "ticket_totals": difference(*totals, ["customer_id"])}
+        self.log.append(changes, latest_landing(landed))
 
-def _latest_landing_order(df: DataFrame) -> list:
-    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in ("order_id", "loaded_at")]
-    return [F.col("loaded_at").desc_nulls_last()] + rest
+    def read(self) -> DataFrame:
+        orders = self.log.read("days").groupBy("customer_id").agg(
+            F.sum("_orders").alias("order_count"),
+            total_of_parts(*map(F.sum, gold.SALES_PARTS)).alias("lifetime_sales"),
+            F.max("order_date").alias("last_order_date"),
+        )
+        return gold.customer_360(self.customers, orders, ticket_summary_from_totals(self.log.read("ticket_totals")))
 
 
-def order_copy_target(spark: SparkSession, root: str) -> BucketedLatest:
+def order_copy_target(spark: SparkSession, root: str) -> BatchLog:
     """A raw-layer copy of the order lines: one row per order_id, newest landing first."""
-    return BucketedLatest(spark, root, _schema(RAW_SCHEMAS["sales_orders"]), ["order_id"], _latest_landing_order)
+    return BatchLog(spark, root, {"orders": raw_orders_table()})
 
 
-def incremental_copy(raw_rows: DataFrame, target: BucketedLatest, cursor: str = "loaded_at") -> list[tuple]:
+def incremental_copy(raw_rows: DataFrame, target: BatchLog) -> None:
     """Upsert rows at or past the target's cursor; the newer landing wins.
 
-    An empty target loads everything. Rows at exactly the cursor are read again,
-    so a landing that shares the last cursor value is never missed; every
-    incoming row lands at or after every stored one, so keeping the newest
-    landing per key is the upsert. Only the key buckets the new rows hit are
-    rewritten. Returns those buckets.
+    An empty target takes everything. Rows at exactly the cursor are read again,
+    so a landing that shares the last cursor value is never missed.
     """
-    if not target.table.exists():
-        target.initialize(raw_rows.limit(0))
-    last = landing_cursor(target.table.read(), cursor)
-    incoming = raw_rows if last is None else raw_rows.filter(at_or_after(cursor, last))
-    return target.apply(incoming)
+    new = landed_since(raw_rows, target.cursor())
+    target.append({"orders": silver.surviving_orders(new)}, latest_landing(new))

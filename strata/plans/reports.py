@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import (
     exact_mean,
-    exact_mean_of_means,
     exact_sum,
     safe_ratio,
 )
@@ -87,7 +86,7 @@ def customer_table(c360: DataFrame, filters: Mapping[str, Sequence] | None = Non
     return rows.groupBy("customer_name", "segment", "industry", "country").agg(
         exact_sum("lifetime_sales").alias("lifetime_sales"),
         F.sum("support_ticket_count").cast("bigint").alias("support_tickets"),
-        exact_mean_of_means("average_satisfaction_score").alias("average_satisfaction"),
+        exact_mean("average_satisfaction_score").alias("average_satisfaction"),
     )
 
 
@@ -246,5 +245,5 @@ def weighted_averages(
         exact_mean("_cell_disc").alias("cell_mean_discount_pct"),
         F.try_divide(F.sum("_score_sum").cast("double"), F.sum("_score_n").cast("double")).alias(
             "ticket_weighted_satisfaction"),
-        exact_mean_of_means("_cust_sat").alias("customer_mean_satisfaction"),
+        exact_mean("_cust_sat").alias("customer_mean_satisfaction"),
     )

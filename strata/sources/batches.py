@@ -1,0 +1,112 @@
+"""Keyed tables that grow by committed batches.
+
+A log holds one or more tables. Each batch writes its rows to a new folder and becomes
+visible by one appended commit record, which covers all tables of the log and the cursor up to
+which their source has been read. A run that stops at any point before the commit leaves the
+log as it was. Readers merge the copies of a key, so applying a batch twice changes nothing.
+
+Rows lie in hash buckets of their key. A batch writes only its own rows and looks up earlier
+copies only in the buckets its keys fall in. After some batches the log is written anew as a
+base, with as many buckets as its size then asks for.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata.session import run_id
+from strata.sources.raw import is_missing_path_error
+
+BUCKET = "_bucket"
+ROWS_PER_BUCKET = 2_000_000
+# Batches after which a base is written; a reader opens at most this many folders for each table.
+BATCHES_PER_BASE = 20
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Columns, key, and how rows of equal keys become one."""
+
+    schema: str
+    keys: Sequence[str]
+    merge: Callable[[DataFrame], DataFrame]
+
+
+class BatchLog:
+    def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, KeyedTable]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.tables = tables
+
+    def commits(self) -> list[dict]:
+        """The newest base and all batches after it, oldest first."""
+        try:
+            records = [json.loads(row.value) for row in self.spark.read.text(f"{self.root}/_commits").collect()]
+        except AnalysisException as err:
+            if is_missing_path_error(err):
+                return []
+            raise
+        records.sort(key=lambda record: record["batch"])
+        bases = [k for k, record in enumerate(records) if record["base"]]
+        return records[bases[-1] :] if bases else []
+
+    def cursor(self) -> int | None:
+        """The highest cursor committed so far."""
+        return max((c["cursor"] for c in self.commits() if c["cursor"] is not None), default=None)
+
+    def _bucket(self, name: str, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.tables[name].keys), F.lit(buckets)).cast("int")
+
+    def _stored(self, name: str, commits: Sequence[dict], only: Sequence[int] | None = None) -> DataFrame:
+        table = self.tables[name]
+        schema = f"{table.schema}, {BUCKET} int"
+        parts = [
+            self.spark.read.schema(schema).parquet(f"{self.root}/batch={commit['batch']}/{name}")
+            for commit in commits
+            if name in commit["tables"]
+        ] or [self.spark.createDataFrame([], schema)]
+        if only is not None:
+            parts = [part.where(F.col(BUCKET).isin(list(only))) for part in parts]
+        return reduce(DataFrame.unionByName, parts).drop(BUCKET)
+
+    def read(self, name: str) -> DataFrame:
+        """The table's current rows."""
+        return self.tables[name].merge(self._stored(name, self.commits()))
+
+    def lookup(self, name: str, rows: DataFrame) -> DataFrame:
+        """Current rows of the keys in ``rows``, read from the buckets of these keys only."""
+        commits = self.commits()
+        keys = rows.select(*self.tables[name].keys).distinct()
+        only = []
+        if commits:
+            found = keys.select(self._bucket(name, commits[0]["tables"][name]).alias(BUCKET)).distinct()
+            only = [row[BUCKET] for row in found.collect()]
+        stored = self._stored(name, commits, only).join(keys, list(self.tables[name].keys), "left_semi")
+        return self.tables[name].merge(stored)
+
+    def append(self, tables: Mapping[str, DataFrame], cursor: int | None = None) -> None:
+        """Write and commit one batch; the first batch is the base and must name every table."""
+        commits = self.commits()
+        if len(commits) > BATCHES_PER_BASE:
+            self._commit({name: self.read(name) for name in self.tables}, self.cursor(), None)
+            commits = self.commits()
+        self._commit(tables, cursor, commits[0]["tables"] if commits else None)
+
+    def _commit(self, tables: Mapping[str, DataFrame], cursor: int | None, buckets: Mapping[str, int] | None) -> None:
+        batch, written = run_id(), {}
+        for name, rows in tables.items():
+            count = buckets[name] if buckets else rows.count() // ROWS_PER_BUCKET + 1
+            dealt = rows.withColumn(BUCKET, self._bucket(name, count)).repartition(BUCKET)
+            dealt.write.partitionBy(BUCKET).parquet(f"{self.root}/batch={batch}/{name}")
+            written[name] = count
+        record = json.dumps({"batch": batch, "base": buckets is None, "cursor": cursor, "tables": written})
+        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("append").text(
+            f"{self.root}/_commits"
+        )

@@ -1,148 +1,87 @@
 """Conformed orders, the monthly summary and support totals kept current from raw streams.
 
-Each stream keeps the surviving raw copy per business key as state and, after
-every micro-batch, replaces the partitions of its derived table that the batch
-can change. Derived partitions are replaced before the state, and from the same
-staged merge, so a batch that fails part-way is simply applied again.
+Each micro-batch is one committed batch of a log that keeps the surviving raw copy per
+business key. A batch replayed after a failure or a restart changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
-
-from strata.plans import gold, silver
-from strata.plans.incremental import SalesSummaryStore, conform_survivors
-from strata.sources.keyed import STATE_BUCKET, BucketedLatest, bucket_of
-from strata.sources.partitioned import PartitionedTable, partitions_of
-from strata.sources.raw import RAW_SCHEMAS
-from strata.streaming.state import run_available
-
-CONFORMED_ORDERS_SCHEMA = (
-    "order_id string, customer_id string, product_id string, order_date date, quantity int, "
-    "discount_pct double, sales_amount double, channel string, source_system string, loaded_at timestamp"
-)
-TICKET_SUMMARY_SCHEMA = (
-    "customer_id string, support_ticket_count bigint, average_satisfaction_score double, "
-    "critical_ticket_count bigint"
+from pyspark.sql import DataFrame, SparkSession
+
+from strata.plans import silver
+from strata.plans.incremental import (
+    TICKET_TOTAL_SCHEMA,
+    SalesSummaryStore,
+    conform_survivors,
+    difference,
+    raw_orders_table,
+    raw_tickets_table,
+    surviving_tickets,
+    ticket_summary_from_totals,
+    ticket_totals,
+    totals_table,
 )
-CUSTOMER_BUCKET = "_customer_bucket"
-
-
-def _order_survivor_order(df: DataFrame) -> list[Column]:
-    """Latest landing first, then the other columns ascending (NULLs last)."""
-    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in ("order_id", "loaded_at")]
-    return [F.col("loaded_at").desc_nulls_last()] + rest
-
-
-def _ticket_survivor_order(df: DataFrame) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in df.columns if c != "ticket_id"]
-
-
-def _with_bucket_column(ddl: str, name: str) -> StructType:
-    return StructType(list(StructType.fromDDL(ddl).fields) + [StructField(name, IntegerType())])
+from strata.sources.batches import BatchLog
+from strata.streaming.state import run_available
 
 
 class ConformedOrderStream:
-    """Order survivors and the conformed orders table, both bucketed by order_id."""
+    """Order survivors; the conformed orders are typed and filtered as they are read."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.state = BucketedLatest(spark, f"{root}/order_survivors", StructType.fromDDL(RAW_SCHEMAS["sales_orders"]),
-                                    ["order_id"], _order_survivor_order)
-        self.conformed = PartitionedTable(spark, f"{root}/orders", _with_bucket_column(
-            CONFORMED_ORDERS_SCHEMA, STATE_BUCKET), [STATE_BUCKET], f"{root}/_staging", cluster_writes=True)
-        self.spark = spark
-
-    def start(self) -> None:
-        empty = self.spark.createDataFrame([], RAW_SCHEMAS["sales_orders"])
-        self.state.initialize(empty)
-        if not self.conformed.exists():
-            self.conformed.write_all(self.spark.createDataFrame([], self.conformed.schema))
+        self.log = BatchLog(spark, root, {"orders": raw_orders_table()})
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        merged, buckets = self.state.merge(batch.select(*silver.ORDER_COLUMNS))
-        if not buckets:
-            return
-        conformed = conform_survivors(merged).withColumn(STATE_BUCKET, bucket_of(["order_id"]))
-        self.conformed.replace_partitions(conformed, buckets)
-        self.state.commit(merged, buckets)
+        self.log.append({"orders": silver.surviving_orders(batch)})
 
     def table(self) -> DataFrame:
-        return self.conformed.read().drop(STATE_BUCKET)
+        return conform_survivors(self.log.read("orders"))
 
 
 class TicketSummaryStream:
-    """Ticket survivors bucketed by ticket_id; support totals bucketed by customer."""
+    """Ticket survivors by ticket, and support totals by customer."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.state = BucketedLatest(spark, f"{root}/ticket_survivors",
-                                    StructType.fromDDL(RAW_SCHEMAS["support_tickets"]), ["ticket_id"],
-                                    _ticket_survivor_order)
-        self.summary = PartitionedTable(spark, f"{root}/ticket_summary", _with_bucket_column(
-            TICKET_SUMMARY_SCHEMA, CUSTOMER_BUCKET), [CUSTOMER_BUCKET], f"{root}/_staging", cluster_writes=True)
-
-    def start(self) -> None:
-        self.state.initialize(self.spark.createDataFrame([], RAW_SCHEMAS["support_tickets"]))
-        if not self.summary.exists():
-            self.summary.write_all(self.spark.createDataFrame([], self.summary.schema))
+        self.log = BatchLog(spark, root, {
+            "tickets": raw_tickets_table(),
+            "totals": totals_table(TICKET_TOTAL_SCHEMA, ["customer_id"], "_tickets"),
+        })
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Recompute the totals of customers whose tickets the batch can change.
+        """Take back what earlier copies of the batch's tickets added and add the new survivors.
 
-        Those are the customers of the batch's tickets before and after the merge
-        (a later copy may move a ticket to another customer).
+        A later copy may so move a ticket to another customer.
         """
-        merged, buckets = self.state.merge(batch.select(*silver.TICKET_COLUMNS))
-        if not buckets:
-            return
-        in_touched = self.state.table.partition_filter(buckets)
-        touched = batch.select("ticket_id").distinct()
-        before = self.state.table.read().filter(in_touched).join(touched, "ticket_id", "left_semi")
-        cust_bucket = bucket_of(["customer_id"])
-        affected = partitions_of([before.select(cust_bucket.alias(CUSTOMER_BUCKET)),
-                                  merged.select(cust_bucket.alias(CUSTOMER_BUCKET))], [CUSTOMER_BUCKET])
-        untouched = self.state.table.read().filter(~in_touched).drop(STATE_BUCKET)
-        survivors = untouched.unionByName(merged.drop(STATE_BUCKET)).filter(
-            cust_bucket.isin([a[0] for a in affected]))
-        totals = gold.ticket_summary(silver.silver_support_tickets(survivors)).withColumn(CUSTOMER_BUCKET, cust_bucket)
-        self.summary.replace_partitions(totals, affected)
-        self.state.commit(merged, buckets)
+        tickets = surviving_tickets(batch)
+        old = self.log.lookup("tickets", tickets)
+        new = surviving_tickets(old.unionByName(tickets))
+        before, after = (ticket_totals(silver.silver_support_tickets(rows)) for rows in (old, new))
+        self.log.append({"tickets": tickets, "totals": difference(before, after, ["customer_id"])})
 
     def table(self) -> DataFrame:
-        return self.summary.read().drop(CUSTOMER_BUCKET)
+        return ticket_summary_from_totals(self.log.read("totals"))
 
 
 def stream_conformed_orders(spark: SparkSession, raw_orders: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Keep conformed orders current from a raw order stream; returns the stored table."""
     target = ConformedOrderStream(spark, root)
-    target.start()
     run_available(raw_orders, target.apply, checkpoint)
     return target.table()
 
 
 def stream_sales_summary(spark: SparkSession, raw_orders: DataFrame, root: str, checkpoint: str,
                          customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Keep the monthly sales summary current from a raw order stream; returns the stored summary.
+    """Keep the monthly sales summary current from a raw order stream; returns the summary.
 
-    Each micro-batch rebuilds only the months its orders (old and new copies)
-    fall in; late rows update old months.
+    Late rows change the totals of old months.
     """
     store = SalesSummaryStore(spark, root, customers, products)
-    if not store.state.exists():
-        store.load(spark.createDataFrame([], RAW_SCHEMAS["sales_orders"]))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        store.apply_rows(batch)
-
-    run_available(raw_orders, process, checkpoint)
-    return store.summary.read()
+    run_available(raw_orders, lambda batch, batch_id: store.apply_rows(batch), checkpoint)
+    return store.read()
 
 
 def stream_ticket_summary(spark: SparkSession, raw_tickets: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Keep per-customer support totals current from a raw ticket stream; returns the stored totals."""
+    """Keep per-customer support totals current from a raw ticket stream; returns the totals."""
     target = TicketSummaryStream(spark, root)
-    target.start()
     run_available(raw_tickets, target.apply, checkpoint)
     return target.table()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from strata.operators.changes import (
     CUSTOMER_IMAGE,
@@ -13,13 +12,14 @@ from strata.operators.changes import (
     snapshot_state,
     visible_rows,
 )
+from strata.operators.dedupe import keep_first
 from strata.plans.silver import dedupe_customers
-from strata.sources.keyed import BucketedLatest
+from strata.sources.batches import BatchLog, KeyedTable
 from strata.streaming.state import run_available
 
-def _mirror_schema() -> StructType:
-    """Stored state: the image columns, the operation and its sequence number."""
-    return StructType.fromDDL(", ".join(f"{c} string" for c in CUSTOMER_IMAGE) + ", op string, seq bigint")
+
+# The image columns, the operation and its sequence number.
+MIRROR_SCHEMA = ", ".join(f"{c} string" for c in CUSTOMER_IMAGE) + ", op string, seq bigint"
 
 
 def _mirror_order(df: DataFrame) -> list[Column]:
@@ -29,28 +29,30 @@ def _mirror_order(df: DataFrame) -> list[Column]:
             F.when(F.col("op") == F.lit(SNAPSHOT), F.lit(1)).otherwise(F.lit(0)).asc()] + rest
 
 
-def mirror_state(spark: SparkSession, root: str) -> BucketedLatest:
-    return BucketedLatest(spark, root, _mirror_schema(), ["customer_id"], _mirror_order)
+def mirror_log(spark: SparkSession, root: str) -> BatchLog:
+    newest = KeyedTable(MIRROR_SCHEMA, ["customer_id"], lambda rows: keep_first(rows, ["customer_id"], _mirror_order(rows)))
+    return BatchLog(spark, root, {"customers": newest})
 
 
 def mirror_customers(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, root: str,
-                     checkpoint: str) -> BucketedLatest:
+                     checkpoint: str) -> BatchLog:
     """Load the snapshot once, then apply every available change micro-batch.
 
-    The stored state keeps sequence numbers and delete markers, so a replayed
-    batch or a late, older change cannot revive a deleted customer. Restarting
-    with the same ``root`` and ``checkpoint`` resumes where the last run stopped.
+    The log keeps sequence numbers and delete markers, so a replayed batch or a late,
+    older change cannot revive a deleted customer. Restarting with the same ``root`` and
+    ``checkpoint`` resumes where the last run stopped, also where it stopped within the snapshot.
     """
-    state = mirror_state(spark, root)
-    state.initialize(snapshot_state(dedupe_customers(snapshot), CUSTOMER_IMAGE))
+    log = mirror_log(spark, root)
+    if not log.commits():
+        log.append({"customers": snapshot_state(dedupe_customers(snapshot), CUSTOMER_IMAGE)})
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        state.apply(change_entries(batch, CUSTOMER_IMAGE), batch_id)
+        log.append({"customers": change_entries(batch, CUSTOMER_IMAGE)})
 
     run_available(changes, process, checkpoint)
-    return state
+    return log
 
 
 def mirror_table(spark: SparkSession, root: str) -> DataFrame:
     """The mirrored customers: deleted customers hidden, nine image columns."""
-    return visible_rows(mirror_state(spark, root).current(), CUSTOMER_IMAGE)
+    return visible_rows(mirror_log(spark, root).read("customers"), CUSTOMER_IMAGE)

@@ -1,9 +1,7 @@
 """Stream sources and micro-batch driving.
 
-Stream state lives in ``strata.sources.keyed.BucketedLatest``: each
-micro-batch merges into the hash buckets its keys touch, idempotently, so a
-batch replayed after a failure or a restart from the query checkpoint cannot
-apply a change twice.
+Stream state lives in ``strata.sources.batches.BatchLog``: each micro-batch is one
+committed batch, and a batch replayed after a failure or a restart changes nothing.
 """
 
 from __future__ import annotations

@@ -42,13 +42,13 @@ def _key(row):
     return tuple((0, "") if v is None else (1, repr(v) if isinstance(v, float) else str(v)) for v in row)
 
 
-def _close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
+def _close(a, b, rel=1e-9) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         if isinstance(a, tuple) or isinstance(b, tuple):
             return a == b
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+        return math.isclose(float(a), float(b), rel_tol=rel)
     return a == b
 
 

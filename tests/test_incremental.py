@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import math
+import os
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from strata.jobs import increments as inc
 from strata.jobs.layers import Layers
-from strata.plans.incremental import SalesSummaryStore
+from strata.plans.incremental import SalesSummaryStore, incremental_copy, order_copy_target
+from strata.sources import batches
+from strata.sources.raw import RawTables
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -35,42 +43,73 @@ def multiset(df):
     return sorted((tuple(_plain(v) for v in r) for r in df.collect()), key=repr)
 
 
-def test_summary_refresh_rebuilds_only_touched_months_and_is_rerunnable(spark, scratch_dir):
+def landed_before(orders, day):
+    return orders.where(F.col("loaded_at") < F.lit(dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)))
+
+
+def test_summary_refresh_can_run_again(spark, scratch_dir):
     lay = Layers(spark, data_dir("odd"))
     orders = lay.raw.sales_orders
     store = SalesSummaryStore(spark, scratch_dir, lay.customers, lay.products)
-    import datetime as dt
-    from pyspark.sql import functions as F
-
-    cutoff = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
-    store.load(orders.filter(F.col("loaded_at") < F.lit(cutoff)))
-    months = store.refresh(orders)
-    all_months = lay.sales_summary.select("sales_year", "sales_month").distinct().count()
-    assert 0 < len(months) < all_months
+    store.refresh(landed_before(orders, "2025-10-01"))
+    store.refresh(orders)
     expected = multiset(lay.sales_summary)
-    assert multiset(store.summary.read()) == expected
-    # A second refresh with nothing new past the cursor keeps the same summary.
+    assert multiset(store.read()) == expected
     store.refresh(orders)
-    assert multiset(store.summary.read()) == expected
+    assert multiset(store.read()) == expected
 
 
-def test_order_copy_rewrites_only_touched_buckets(spark, scratch_dir):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
+@pytest.mark.parametrize("stop_at", ["first table", "second table", "commit"])
+def test_refresh_that_stops_half_way_loses_nothing(spark, scratch_dir, monkeypatch, stop_at):
+    lay = Layers(spark, data_dir("odd"))
+    orders = lay.raw.sales_orders
+    store = SalesSummaryStore(spark, scratch_dir, lay.customers, lay.products)
+    store.refresh(landed_before(orders, "2025-10-01"))
+    before = multiset(store.read())
+    write, commit, written = DataFrameWriter.parquet, DataFrameWriter.text, []
+
+    def stopping_write(self, path, *args, **kwargs):
+        written.append(path)
+        if len(written) == {"first table": 1, "second table": 2}.get(stop_at):
+            raise KeyboardInterrupt
+        return write(self, path, *args, **kwargs)
+
+    def stopping_commit(self, *args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", stopping_write)
+        patch.setattr(DataFrameWriter, "text", stopping_commit)
+        with pytest.raises(KeyboardInterrupt):
+            store.refresh(orders)
+    assert DataFrameWriter.text is commit
+    assert multiset(store.read()) == before
+    store.refresh(orders)
+    assert multiset(store.read()) == multiset(lay.sales_summary)
 
-    from strata.plans.incremental import incremental_copy, order_copy_target
-    from strata.sources.raw import RawTables
 
+def test_small_batch_leaves_stored_files_and_reads_few(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(batches, "ROWS_PER_BUCKET", 500)
     orders = RawTables(spark, data_dir("odd")).sales_orders
     target = order_copy_target(spark, scratch_dir)
-    cutoff = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
-    incremental_copy(orders.filter(F.col("loaded_at") < F.lit(cutoff)), target)
-    touched = incremental_copy(orders, target)
-    assert 0 < len(touched) <= 64
-    one_run = order_copy_target(spark, scratch_dir + "-whole")
-    incremental_copy(orders, one_run)
-    assert multiset(target.current()) == multiset(one_run.current())
-    # Running again with nothing new past the cursor changes nothing.
     incremental_copy(orders, target)
-    assert multiset(target.current()) == multiset(one_run.current())
+    stored = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{scratch_dir}/batch=*/**/*.parquet", recursive=True)}
+    ten = orders.limit(10)
+    plan = target.lookup("orders", ten)._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[.*_bucket#\d+ IN \(", plan)
+    target.append({"orders": ten})
+    assert all(os.stat(f).st_mtime_ns == at for f, at in stored.items())
+    added = set(glob.glob(f"{scratch_dir}/batch=*/**/*.parquet", recursive=True)) - set(stored)
+    assert 0 < len(added) <= 10 < len(stored)
+
+
+def test_log_is_written_anew_after_many_batches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_BASE", 2)
+    orders = RawTables(spark, data_dir("odd")).sales_orders
+    target = order_copy_target(spark, scratch_dir)
+    for day in ("2024-01-01", "2024-09-01", "2025-03-01", "2025-10-01", "2030-01-01"):
+        incremental_copy(landed_before(orders, day), target)
+    assert len(target.commits()) <= 3
+    whole = order_copy_target(spark, scratch_dir + "-whole")
+    incremental_copy(orders, whole)
+    assert multiset(target.read("orders")) == multiset(whole.read("orders"))

@@ -67,10 +67,21 @@ def test_mirror_survives_batching_restart_and_replay(spark, scratch_dir):
     assert multiset(mirror.mirror_table(spark, root)) == expected
     # Replaying a batch (the second one) leaves the mirror unchanged.
     replay = spark.read.schema(RAW_SCHEMAS["customer_changes"]).parquet(files[1])
-    state.apply(change_entries(replay, CUSTOMER_IMAGE), 1)
+    state.append({"customers": change_entries(replay, CUSTOMER_IMAGE)})
     assert multiset(mirror.mirror_table(spark, root)) == expected
 
 
+def test_mirror_loads_a_snapshot_that_was_never_committed(spark, scratch_dir):
+    raw = RawTables(spark, data_dir(DATASET))
+    files, feed = staged_feed(scratch_dir, "customer_changes", 1)
+    land(files, feed)
+    root = os.path.join(scratch_dir, "mirror")
+    os.makedirs(os.path.join(root, "batch=0", "customers", "_temporary", "0"))
+    stream = read_stream(spark, feed, RAW_SCHEMAS["customer_changes"])
+    mirror.mirror_customers(spark, raw.customers, stream, root, os.path.join(scratch_dir, "ckpt"))
+    assert multiset(mirror.mirror_table(spark, root)) == multiset(ch.customers_after_changes(spark, data_dir(DATASET)))
+
+
 def test_mirror_ignores_arrival_order(spark, scratch_dir):
     raw = RawTables(spark, data_dir(DATASET))
     files, feed = staged_feed(scratch_dir, "customer_changes", 3, reverse=True)
