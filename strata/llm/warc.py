@@ -162,7 +162,7 @@ class _Unzipped:
         return found
 
 
-def _chunks(stream: _Unzipped) -> Iterator[dict]:
+def _chunks(stream: _Unzipped, chunk_bytes: int) -> Iterator[dict]:
     """Rows of every record of one archive; the last row of a record carries its digest and size."""
     while start := stream.line():
         if start != b"WARC/1.1":
@@ -180,7 +180,7 @@ def _chunks(stream: _Unzipped) -> Iterator[dict]:
         else:
             digest, number, size = hashlib.sha256(), 0, left
             while True:
-                data = stream.read(min(left, CHUNK_BYTES)) if left else b""
+                data = stream.read(min(left, chunk_bytes)) if left else b""
                 if left and not data:
                     raise ValueError("an archive ends within a payload")
                 digest.update(data)
@@ -196,7 +196,7 @@ def _chunks(stream: _Unzipped) -> Iterator[dict]:
         stream.line()
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunked record table of all archives in the manifest of ``folder``.
 
     One row for each payload chunk: ``record_id``, ``chunk_no`` (from 0), ``record_type``,
@@ -211,7 +211,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             for name in batch.column("path").to_pylist():
                 with system.open_input_stream(f"{path}/{name}", compression=None) as source:
                     rows, size = [], 0
-                    for row in _chunks(_Unzipped(source)):
+                    for row in _chunks(_Unzipped(source), chunk_bytes):
                         rows.append(row)
                         size += len(row["data"])
                         if size >= CHUNK_BYTES or len(rows) >= 1000:
