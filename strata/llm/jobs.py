@@ -34,7 +34,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labelled ones that are not held out."""
     documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = _table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train_toxicity_model(documents.join(labels, "doc_id").where(~held_out(F.col("doc_id"))))
+    model = toxicity.train_toxicity_model(documents, labels.where(~held_out(F.col("doc_id"))))
     scored = toxicity.score_toxicity(documents, model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 

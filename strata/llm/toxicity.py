@@ -50,23 +50,31 @@ def _distinct(texts: list[str | None], wanted: np.ndarray | None = None) -> tupl
 
 
 def _ngram_sets(texts: pd.Series) -> pd.Series:
-    numbers, grams = _distinct(list(texts))
-    return pd.Series(np.split(grams.astype(np.int32), np.searchsorted(numbers, np.arange(1, len(texts)))))
+    sets: list[np.ndarray] = []
+    for first in range(0, len(texts), 100):
+        group = texts.iloc[first : first + 100].tolist()
+        numbers, grams = _distinct(group)
+        sets += np.split(grams.astype(np.int32), np.searchsorted(numbers, np.arange(1, len(group))))
+    return pd.Series(sets, dtype=object)
 
 
-def train_toxicity_model(labelled: DataFrame, rows_per_class: int = TRAINING_ROWS_PER_CLASS) -> ToxicityModel:
-    """Learn from the columns ``doc_id``, ``text`` and ``toxic`` (0 or 1); other rows are passed over.
+def train_toxicity_model(
+    documents: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROWS_PER_CLASS
+) -> ToxicityModel:
+    """Learn from the ``text`` of documents whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
     At most about ``rows_per_class`` whole texts of each class are used, and the intercept is
     set back to the share of toxic rows among all labelled ones. With rows of one class
     or none, every text scores that class's share (0 without rows).
     """
-    labelled = labelled.select("doc_id", "text", "toxic").where("text is not null and toxic in (0, 1)")
+    labelled = labels.select("doc_id", "toxic").where("doc_id is not null and toxic in (0, 1)")
     sizes = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         share = float(next(iter(sizes), 0))
         return ToxicityModel(np.zeros(1 << HASH_BITS, np.float32), 30.0 * (2 * share - 1))
-    sample = bounded_sample(labelled, "doc_id", "toxic", rows_per_class)
+    # The bounded draw of labels goes to the texts, which stay where they are.
+    drawn = F.broadcast(bounded_sample(labelled, "doc_id", "toxic", rows_per_class))
+    sample = documents.select("doc_id", "text").join(drawn, "doc_id").where("text is not null")
     sample = sample.select("toxic", F.pandas_udf(_ngram_sets, "array<int>")("text").alias("grams")).persist()
     counts = (
         sample.select("toxic", F.explode("grams").alias("gram"))
