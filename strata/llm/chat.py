@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.memory import bound_batches
+
 PART_CHARS = 1 << 18
 LEARNT_ROLE = "assistant"
 
@@ -86,6 +88,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     are in order of ``turn``, null first; rows that tie are ordered by role and text, and
     repeated rows are kept.
     """
+    bound_batches(turns.sparkSession)
 
     @F.pandas_udf("string")
     def rendered(roles: pd.Series, texts: pd.Series) -> pd.Series:
@@ -125,6 +128,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     ``loss_sha256`` cover the unescaped text under the loss bounds. Digests are carried from part
     to part, so long conversations are never held whole.
     """
+    bound_batches(formatted.sparkSession)
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, turns, loss, counts = None, None, None, [0, 0, 0]

@@ -21,6 +21,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.memory import bound_batches
+
 CHUNK_BYTES = 1 << 20
 REVISIT_FROM_BYTES = 100
 GZIP_LEVEL = 4
@@ -96,6 +98,7 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
 
     ``folder`` is a URI or path that all executors reach; it must not exist yet.
     """
+    bound_batches(records.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = fs.FileSystem.from_uri(folder)
@@ -204,6 +207,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
     ``payload_bytes`` of the full payload; a revisit has one chunk, without data. A payload
     that does not match its stated digest is an error.
     """
+    bound_batches(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = fs.FileSystem.from_uri(folder)
