@@ -73,18 +73,19 @@ def sliced_sales_measures(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def distinct_vs_cell_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """True distinct buyers per segment and year beside the summed cell counts."""
-    return reports.true_active_customers(Layers(spark, raw_dir).customer_orders)
+    lay = Layers(spark, raw_dir)
+    return reports.true_active_customers(gold.customer_cells(gold.month_totals(lay.orders), lay.customers, lay.products))
 
 
 def estimated_active_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sketch-based distinct buyers per segment and year."""
-    return reports.approx_active_customers(Layers(spark, raw_dir).customer_orders)
+    return reports.approx_active_customers(Layers(spark, raw_dir).known_orders)
 
 
 def weighted_vs_model_averages(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weighted discount and satisfaction beside the model's means of means."""
     lay = Layers(spark, raw_dir)
-    return reports.weighted_averages(lay.customer_orders, lay.sales_summary, lay.tickets, lay.customers,
+    return reports.weighted_averages(lay.known_orders, lay.sales_summary, lay.tickets, lay.customers,
                                      lay.customer_360)
 
 

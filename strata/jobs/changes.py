@@ -22,11 +22,11 @@ def customers_after_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def conformed_customers_from_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Conformed customers built from the up-to-date (mirrored) customer rows."""
-    raw = RawTables(spark, raw_dir)
-    current = apply_changes(silver.dedupe_customers(raw.customers), raw.customer_changes, ["customer_id"],
-                            CUSTOMER_IMAGE)
-    return silver.silver_customers(current, silver.silver_regions(raw.regions))
+    """Write the conformed customers table from the stored mirror and read it back."""
+    regions = silver.silver_regions(RawTables(spark, raw_dir).regions)
+    lake = Lake(spark, new_run_dir(spark, "customers_from_mirror"))
+    lake.write(silver.silver_customers(mirrored_customers(spark, raw_dir), regions), "silver", "customers")
+    return lake.read("silver", "customers")
 
 
 def mirrored_customers(spark: SparkSession, raw_dir: str) -> DataFrame:

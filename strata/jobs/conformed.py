@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.jobs.duckdb_sql import positive_sql, with_silver
 from strata.jobs.layers import Layers
 from strata.plans import silver
+from strata.session import new_run_dir
+from strata.sources.lake import Lake
 from strata.sources.raw import RawTables
 
 
@@ -42,9 +44,11 @@ def conformed_customer_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def rejected_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Quarantine report: raw orders missing from the order fact, with the reason."""
+    """Write the raw orders missing from the order fact to a quarantine table, with the reason, and read it back."""
     lay = Layers(spark, raw_dir)
-    return silver.order_rejects(lay.raw.sales_orders, lay.customers, lay.hot_customers)
+    lake = Lake(spark, new_run_dir(spark, "rejected_orders"))
+    lake.write(silver.order_rejects(lay.raw.sales_orders, lay.customers, lay.hot_customers), "quarantine", "orders")
+    return lake.read("quarantine", "orders")
 
 
 CONFORMED_REGIONS_SQL = with_silver("SELECT * FROM s_regions")

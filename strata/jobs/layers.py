@@ -1,5 +1,8 @@
 """Lazy conformed and aggregate tables derived from one raw folder.
 
+``Layers`` derives them from raw tables and ``StoredLayers`` reads those that a lake
+already holds; both have the same attributes, so a report runs on either.
+
 Each attribute is a DataFrame plan built on first use; nothing runs until an
 action. Jobs that answer a report or question compose these plans, so Catalyst
 sees the whole query from raw scan to result and prunes unused columns.
@@ -13,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.joins import hot_keys
 from strata.plans import gold, silver
+from strata.plans.refresh import GOLD, SILVER
+from strata.sources.lake import Lake
 from strata.sources.raw import RawTables
 
 
@@ -46,6 +51,11 @@ class Layers:
         """Customers holding a large share of raw order lines, found from the key column alone."""
         return hot_keys(self.raw.sales_orders.select("customer_id"), "customer_id")
 
+    @cached_property
+    def known_orders(self) -> DataFrame:
+        """Orders of known customers, without product columns."""
+        return silver.known_orders(self.orders, self.customers, self.hot_customers)
+
     @cached_property
     def customer_orders(self) -> DataFrame:
         return silver.customer_orders(self.orders, self.customers, self.products, self.hot_customers)
@@ -69,3 +79,50 @@ class Layers:
     @cached_property
     def executive_kpis(self) -> DataFrame:
         return gold.executive_kpis(self.customer_360)
+
+
+class StoredLayers:
+    """The tables that a lake's builds wrote; each attribute stays at one version."""
+
+    def __init__(self, lake: Lake):
+        self.lake = lake
+
+    @cached_property
+    def regions(self) -> DataFrame:
+        return self.lake.read(SILVER, "regions")
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return self.lake.read(SILVER, "products")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self.lake.read(SILVER, "customers")
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self.lake.read(SILVER, "orders")
+
+    @cached_property
+    def tickets(self) -> DataFrame:
+        return self.lake.read(SILVER, "support_tickets")
+
+    @cached_property
+    def customer_orders(self) -> DataFrame:
+        return self.lake.read(SILVER, "customer_orders")
+
+    @cached_property
+    def known_orders(self) -> DataFrame:
+        return self.customer_orders
+
+    @cached_property
+    def sales_summary(self) -> DataFrame:
+        return self.lake.read(GOLD, "sales_summary")
+
+    @cached_property
+    def customer_360(self) -> DataFrame:
+        return self.lake.read(GOLD, "customer_360")
+
+    @cached_property
+    def executive_kpis(self) -> DataFrame:
+        return self.lake.read(GOLD, "executive_kpis")

@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs.duckdb_sql import with_gold, with_silver
-from strata.plans import refresh
+from strata.jobs.governance import ANALYST
+from strata.plans import publish, refresh
 from strata.session import new_run_dir
 from strata.sources import files
 from strata.sources.lake import Lake
 from strata.sources.raw import RAW_SCHEMAS, RawTables, raw_path
+from strata.streaming import mirror
+from strata.streaming.state import read_stream
 
 # Name under which the products files are exposed without copying.
 LINKED_PRODUCTS = "raw_products_link"
@@ -72,6 +75,57 @@ def linked_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     return files.link_external(spark, LINKED_PRODUCTS, raw_path(raw_dir, "products"))
 
 
+def published_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build a lake, then write the data of every report visual from its aggregate tables."""
+    lake = Lake(spark, new_run_dir(spark, "reports"))
+    refresh.full_refresh(spark, RawTables(spark, raw_dir), lake)
+    return publish.publish_reports(lake)
+
+
+def analyst_industry_shares(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build a lake and let an analyst ask in SQL how much each industry contributes."""
+    lake = Lake(spark, new_run_dir(spark, "analyst_sql"))
+    refresh.full_refresh(spark, RawTables(spark, raw_dir), lake)
+    publish.open_to_reader(lake, ANALYST)
+    return spark.sql(INDUSTRY_SHARES_QUESTION)
+
+
+def production_run(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Land all sources, mirror customers, build both layers and audit them; the profiles written."""
+    run = new_run_dir(spark, "production")
+    lake, sources = Lake(spark, run), RawTables(spark, raw_dir)
+    landed = {"regions": files.link_external(spark, "raw_regions_link", raw_path(raw_dir, "regions"))}
+
+    def land() -> list[tuple[str, int]]:
+        counts = refresh.copy_sources(spark, raw_dir, lake, ["products", "sales_orders", "support_tickets"])
+        landed.update({name: lake.read(refresh.RAW, name) for name, _ in counts})
+        return counts
+
+    def mirror_changes() -> list[tuple[str, int]]:
+        feed = read_stream(spark, sources.path("customer_changes"), RAW_SCHEMAS["customer_changes"])
+        mirror.mirror_customers(spark, sources.customers, feed, f"{run}/mirror", f"{run}/checkpoint")
+        landed["customers"] = mirror.mirror_table(spark, f"{run}/mirror")
+        return [("customers", landed["customers"].count())]
+
+    counts = refresh.run_stages([
+        ("landing", land),
+        ("mirror", mirror_changes),
+        (refresh.SILVER, lambda: refresh.build_silver(spark, landed, lake)),
+        (refresh.GOLD, lambda: refresh.build_gold(lake)),
+    ])
+    lake.write(refresh.counts_frame(spark, counts), "audit", "row_counts")
+    return lake.read(refresh.GOLD, "customer_360")
+
+
+INDUSTRY_SHARES_QUESTION = """
+WITH visible AS (
+  SELECT industry, count(*) AS customers, sum(lifetime_sales) AS lifetime_sales FROM customer_360 GROUP BY industry),
+sales AS (
+  SELECT industry, sum(total_sales) AS total_sales FROM sales_summary WHERE country = 'United States' GROUP BY industry)
+SELECT v.industry, v.customers, v.lifetime_sales, coalesce(s.total_sales, 0D) AS total_sales,
+  try_divide(v.lifetime_sales, k.total_sales) AS share
+FROM visible v LEFT JOIN sales s ON v.industry <=> s.industry JOIN executive_kpis k ON true"""
+
 _COPY = ["regions", "products", "customers", "sales_orders", "support_tickets"]
 COPY_RAW_LAYER_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in _COPY)
@@ -151,3 +205,11 @@ def seeded_tables_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+ANALYST_INDUSTRY_SHARES_SQL = with_gold("""
+SELECT c.industry, count(*) AS customers, sum(c.lifetime_sales) AS lifetime_sales,
+  coalesce((SELECT sum(total_sales) FROM g_sales_summary g WHERE g.industry IS NOT DISTINCT FROM c.industry
+    AND g.country = 'United States'), 0.0) AS total_sales,
+  sum(c.lifetime_sales) / nullif((SELECT sum(lifetime_sales) FROM g_customer_360), 0) AS share
+FROM g_customer_360 c WHERE c.country = 'United States' GROUP BY c.industry""")

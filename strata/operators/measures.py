@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import exact_mean, exact_sum, safe_ratio
 from strata.functions.formats import COUNT, CURRENCY, DECIMAL, PERCENT
+from strata.operators.policies import Principal, require_columns, view_as, visibility_by_principal
 
 SALES_SUMMARY = "sales_summary"
 CUSTOMER_360 = "customer_360"
@@ -98,13 +99,21 @@ def evaluate(
     measures: Sequence[str],
     by: Sequence[str] = (),
     filters: Mapping[str, Sequence] | None = None,
+    reader: Principal | None = None,
 ) -> DataFrame:
     """Evaluate measures by dimensions under slicer filters.
 
+    With a ``reader``, the profiles are first reduced to what this reader may see; a column
+    that the reader is denied can then be neither grouped nor filtered by.
+
     With grouping columns, every measure must live on one table that has them.
     Without, measures from both tables come back in one row: the tables are
     stacked with prefixed columns and aggregated once, never joined.
     """
+    if reader is not None and CUSTOMER_360 in tables:
+        visible = view_as(tables[CUSTOMER_360], reader)
+        require_columns(visible, [c for c in [*by, *(filters or {})] if c in tables[CUSTOMER_360].columns], reader)
+        tables = {**tables, CUSTOMER_360: visible}
     chosen = [MEASURES[m] for m in measures]
     homes = sorted({m.table for m in chosen})
     if by or filters:
@@ -127,3 +136,22 @@ def evaluate(
         part = df.select(*[F.col(c).alias(f"{home}__{c}") for c in df.columns])
         stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
     return stacked.agg(*[m.build(lambda c, h=m.table: F.col(f"{h}__{c}")).alias(m.name) for m in chosen])
+
+
+def evaluate_for_readers(
+    tables: Mapping[str, DataFrame], readers: Sequence[Principal], by: Sequence[str], measures: Sequence[str] = tuple(MEASURES)
+) -> DataFrame:
+    """Measures of both tables by dimension, as each reader gets them, in one pass over each table.
+
+    The row policy covers the profiles; the sales summary is the same for everyone. A measure
+    is NULL where its table has no visible row. Dimensions that a reader is denied are an error.
+    """
+    for reader in readers:
+        require_columns(view_as(tables[CUSTOMER_360], reader), by, reader)
+    home = {name: [MEASURES[m].column() for m in measures if MEASURES[m].table == name] for name in tables}
+    visible = visibility_by_principal(tables[CUSTOMER_360], readers).withColumnRenamed("principal", "reader")
+    profiles = visible.groupBy("reader", *by).agg(*home[CUSTOMER_360])
+    names = F.array(*(F.lit(reader.name) for reader in readers))
+    sales = tables[SALES_SUMMARY].groupBy(*by).agg(*home[SALES_SUMMARY]).withColumn("reader", F.explode(names))
+    both = profiles.unionByName(sales, allowMissingColumns=True)
+    return both.groupBy("reader", *by).agg(*(F.max(m).alias(m) for m in measures))

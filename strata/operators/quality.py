@@ -31,19 +31,16 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
 def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     """Keys held by more than one row, with row and distinct-row counts.
 
-    Whole rows are grouped first (NULL equals NULL and NaN equals NaN in Spark's
-    grouping), so identical copies collapse map-side; counting the groups per key
-    then gives the distinct rows.
+    Keys are counted first; only rows of repeated keys are then compared as a whole
+    (NULL equals NULL and NaN equals NaN in grouping).
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_row.groupBy(key).agg(
-        F.sum("_n").cast("bigint").alias("row_count"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-    )
-    return per_key.filter(F.col("row_count") > 1).select(
+    counts = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    distinct = df.join(counts, F.col(key).eqNullSafe(F.col("_key"))).groupBy("_key", "_rows", *df.columns).count()
+    per_key = distinct.groupBy("_key", "_rows").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+    return per_key.select(
         F.lit(table).alias("table_name"),
-        F.col(key).cast("string").alias("key_value"),
-        "row_count",
+        F.col("_key").cast("string").alias("key_value"),
+        F.col("_rows").cast("bigint").alias("row_count"),
         "distinct_rows",
         (F.col("distinct_rows") > 1).alias("conflicting"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import exact_mean, exact_sum, integer_mean, sum_parts, total_of_parts
 from strata.operators.joins import lookup
-from strata.plans.silver import CUSTOMER_COLUMNS
+from strata.plans.silver import CUSTOMER_COLUMNS, with_product
 
 SUMMARY_KEYS = [
     "geo", "sales_region", "country", "segment", "industry", "category", "sales_year", "sales_month",
@@ -91,13 +91,16 @@ def month_totals(orders: DataFrame) -> DataFrame:
     return with_calendar(orders).groupBy(*MONTH_TOTAL_KEYS).agg(*_row_partials())
 
 
+def customer_cells(totals: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Partial sums per summary cell and customer, from ``month_totals``."""
+    cust = customers.select("customer_id", "geo", "sales_region", "country", "segment", "industry")
+    joined = with_product(lookup(totals, cust, "customer_id", "inner"), products, ["category"])
+    return joined.groupBy(*SUMMARY_KEYS, "customer_id").agg(*_merge_partials())
+
+
 def sales_summary_from_months(totals: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The monthly summary from ``month_totals``."""
-    cust = customers.select("customer_id", "geo", "sales_region", "country", "segment", "industry")
-    prod = products.select("product_id", "category")
-    joined = lookup(lookup(totals, cust, "customer_id", "inner"), prod, "product_id", "left")
-    partials = joined.groupBy(*SUMMARY_KEYS, "customer_id").agg(*_merge_partials())
-    return _cells_from_partials(partials)
+    return _cells_from_partials(customer_cells(totals, customers, products))
 
 
 def sales_summary_from_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

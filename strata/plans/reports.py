@@ -28,6 +28,7 @@ from strata.operators.measures import (
     apply_filters,
     evaluate,
 )
+from strata.plans.gold import with_calendar
 
 
 def _ss(ss: DataFrame) -> dict[str, DataFrame]:
@@ -188,38 +189,33 @@ def formatted_kpis(summary: DataFrame) -> DataFrame:
     return long.withColumn("display", display)
 
 
-def true_active_customers(customer_orders: DataFrame) -> DataFrame:
+def true_active_customers(cells: DataFrame) -> DataFrame:
     """Distinct buyers per segment and year beside the model's summed cell count.
 
-    Both numbers come from one pass: rows are reduced to one per (cell, customer);
-    counting those per (segment, year) gives the summed per-cell distinct counts,
-    and counting their distinct customers gives the true distinct count.
+    ``cells`` has one row per summary cell and customer (``gold.customer_cells``). Counting
+    them per (segment, year) gives the summed per-cell distinct counts, and counting their
+    distinct customers gives the true distinct count.
     """
-    from strata.plans.gold import SUMMARY_KEYS, with_calendar
-
-    pairs = with_calendar(customer_orders).groupBy(*SUMMARY_KEYS, "customer_id").agg(F.count(F.lit(1)).alias("_n"))
-    per_customer = pairs.groupBy("segment", "sales_year", "customer_id").agg(F.count(F.lit(1)).alias("_cells"))
+    per_customer = cells.groupBy("segment", "sales_year", "customer_id").agg(F.count(F.lit(1)).alias("_cells"))
     return per_customer.groupBy("segment", "sales_year").agg(
         F.count(F.lit(1)).cast("bigint").alias("distinct_customers"),
         F.sum("_cells").cast("bigint").alias("cell_customer_sum"),
     )
 
 
-def approx_active_customers(customer_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_customers(known_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buyers per segment and year from mergeable sketches.
 
     Each task builds a HyperLogLog++ sketch per group and only sketches are
     shuffled, so a heavy customer or group costs no more than a light one.
     """
-    from strata.plans.gold import with_calendar
-
-    return with_calendar(customer_orders).groupBy("segment", "sales_year").agg(
+    return with_calendar(known_orders).groupBy("segment", "sales_year").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers")
     )
 
 
 def weighted_averages(
-    customer_orders: DataFrame, ss: DataFrame, tickets: DataFrame, customers: DataFrame, c360: DataFrame
+    known_orders: DataFrame, ss: DataFrame, tickets: DataFrame, customers: DataFrame, c360: DataFrame
 ) -> DataFrame:
     """Order- and ticket-weighted means beside the model's means of means, in one row.
 
@@ -232,7 +228,7 @@ def weighted_averages(
     )
     known_scores = per_customer.join(customers.select("customer_id"), "customer_id", "left_semi")
     parts = [
-        customer_orders.select(F.col("discount_pct").alias("_disc")),
+        known_orders.select(F.col("discount_pct").alias("_disc")),
         ss.select(F.col("average_discount_pct").alias("_cell_disc")),
         known_scores.select("_score_sum", "_score_n"),
         c360.select(F.col("average_satisfaction_score").alias("_cust_sat")),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import is_positive_amount, parse_iso_date, title_case, to_int
 from strata.operators.dedupe import dedupe, latest_first
-from strata.operators.joins import broadcast_if_small, lookup, split_skewed_lookup
+from strata.operators.joins import broadcast_if_small, hot_keys, lookup, split_skewed_lookup
 
 REGION_COLUMNS = ["region_id", "geo", "sales_region", "country"]
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "list_price"]
@@ -140,13 +140,10 @@ def silver_support_tickets(raw_tickets: DataFrame) -> DataFrame:
     )
 
 
-def customer_orders(orders: DataFrame, customers: DataFrame, products: DataFrame,
-                    hot_customers: list | None = None) -> DataFrame:
-    """Denormalised order fact: orders of known customers with product name and category.
+def known_orders(orders: DataFrame, customers: DataFrame, hot_customers: list | None = None) -> DataFrame:
+    """Orders of known customers with the customer's attributes.
 
-    Inner join to customers (unknown customers drop out), left join to products
-    (an unknown product keeps the order with NULL name and category). Both
-    dimensions are unique on their key, so no order is multiplied. Orders of
+    ``customers`` is unique on its key, so no order is multiplied. Orders of
     ``hot_customers`` (customers holding a large share of all orders, see
     ``joins.hot_keys``) are joined against a broadcast of their own customer rows
     instead of being shuffled into one task.
@@ -155,9 +152,26 @@ def customer_orders(orders: DataFrame, customers: DataFrame, products: DataFrame
         "customer_id", "customer_name", "segment", "industry", "geo", "sales_region",
         "country", "account_owner", "sensitivity_tier",
     )
-    prod = products.select("product_id", "product_name", "category")
-    with_customer = split_skewed_lookup(orders, cust, "customer_id", "inner", hot_customers or [])
-    joined = lookup(with_customer, prod, "product_id", "left")
+    return split_skewed_lookup(orders, cust, "customer_id", "inner", hot_customers or [])
+
+
+def with_product(rows: DataFrame, products: DataFrame, columns: list[str]) -> DataFrame:
+    """Attach product columns; an unknown product keeps the row with NULLs.
+
+    The catalogue goes to every task once proven small. A larger one is joined by a shuffle
+    with the rows of products that hold a large share of them split off.
+    """
+    prod = products.select("product_id", *columns)
+    small = broadcast_if_small(prod)
+    if small is not prod:
+        return lookup(rows, small, "product_id", "left")
+    return split_skewed_lookup(rows, prod, "product_id", "left", hot_keys(rows.select("product_id"), "product_id"))
+
+
+def customer_orders(orders: DataFrame, customers: DataFrame, products: DataFrame,
+                    hot_customers: list | None = None) -> DataFrame:
+    """Denormalised order fact: orders of known customers with product name and category."""
+    joined = with_product(known_orders(orders, customers, hot_customers), products, ["product_name", "category"])
     return joined.select(*CUSTOMER_ORDER_COLUMNS)
 
 

@@ -27,16 +27,16 @@ PRIORITIES = ["Low", "Medium", "High", "Critical"]
 TICKET_CATEGORIES = ["Access", "Performance", "Billing", "Data Quality", "Security"]
 NAME_STEMS = ["North", "Blue", "Iron", "Silver", "Bright", "Cedar", "Harbor", "Summit", "Maple", "Atlas"]
 NAME_SUFFIXES = ["Holdings", "Systems", "Supply", "Labs", "Group", "Partners", "Works", "Retail"]
-# Dates span these years; closed tickets close this many days after opening.
+# Dates span these years; closed tickets close within this many days.
 FIRST_DAY = "2023-01-01"
 DAY_SPAN = 3 * 365
-CLOSE_DAYS = [1, 2, 3, 5, 8, 13]
+MOST_DAYS_TO_CLOSE = 21
 # Default sizes relative to the number of customers.
 ORDERS_PER_CUSTOMER = 23
 TICKETS_PER_CUSTOMER = 4
 CUSTOMERS_PER_OWNER = 600
 CUSTOMERS_PER_PRODUCT = 50
-DEFAULT_SEED = 20260714
+DEFAULT_SEED = 1
 
 
 def pick(seed: int, tag: str, n: int | Column, *ids: Column) -> Column:
@@ -141,7 +141,7 @@ def seed_raw_tables(spark: SparkSession, regions: DataFrame, products: DataFrame
     tid = F.col("id")
     opened = F.date_add(F.lit(FIRST_DAY).cast("date"), pick(seed, "opened", DAY_SPAN, tid).cast("int"))
     is_open = pick(seed, "open", 100, tid) < 15
-    close_after = choose(CLOSE_DAYS, pick(seed, "close", len(CLOSE_DAYS), tid)).cast("int")
+    close_after = (pick(seed, "close", MOST_DAYS_TO_CLOSE, tid) + 1).cast("int")
     tickets_df = spark.range(customers * tickets_per_customer).select(
         F.format_string("T-%012d", tid).alias("ticket_id"),
         F.format_string("C-%012d", pick(seed, "ticket_customer", customers, tid)).alias("customer_id"),

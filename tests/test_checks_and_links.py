@@ -9,11 +9,11 @@ import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from strata.jobs import ontology, quality
-from strata.plans import entities
+from strata.jobs import aggregates, quality
+from strata.jobs.layers import Layers
+from strata.plans import entities, silver
 from strata.sources.raw import RAW_TABLES, raw_columns, raw_path
 from tests.conftest import data_dir
 
@@ -60,24 +60,60 @@ def test_schema_report_matches_brute_force_with_missing_and_extra(spark, scratch
     assert got[("sales_orders", "loaded_at")].found_type == "timestamp"
 
 
-def test_links_fail_by_name_on_the_given_tables(spark):
-    with pytest.raises(PySparkException, match="customer_located_in"):
-        ontology.customer_region_relation(spark, data_dir("sf0.001")).count()
-    with pytest.raises(PySparkException, match="sales_in_region"):
-        ontology.sales_region_relation(spark, data_dir("sf0.001")).collect()
-
-
-def test_links_on_clean_rows_equal_a_plain_join(spark):
-    c360 = spark.createDataFrame([
-        ("C-1", "R-1", "NA", "West", "United States"),
-        ("C-2", "R-1", "NA", "West", "United States"),
-        ("C-3", None, None, None, None),
-        ("C-4", "R-2", "EMEA", "North", "Germany"),
-    ], "customer_id string, region_id string, geo string, sales_region string, country string")
-    for c in entities.CUSTOMER_PROPERTIES:
-        if c not in c360.columns:
-            c360 = c360.withColumn(c, F.lit(None).cast("string"))
-    linked = {r.customer_id: tuple(r) for r in entities.customer_located_in(c360).collect()}
-    assert linked["C-2"] == ("C-2", "R-1", "NA", "West", "United States")
-    assert linked["C-3"] == ("C-3", None, None, None, None)
-    assert len(linked) == 4
+PROFILE = "customer_id string, region_id string, country string"
+REGION = "region_id string, geo string, sales_region string, country string"
+
+
+def test_customer_region_link(spark):
+    customers = spark.createDataFrame([("C-1", "R-1", "x"), ("C-2", "R-1", None), ("C-3", None, "x"), ("C-4", "R-9", "x")], PROFILE)
+    regions = spark.createDataFrame([("R-1", "NA", "West", "United States"), ("R-2", None, "East", "Peru"), (None, "a", "b", "c")], REGION)
+    linked = {row.customer_id: tuple(row)[1:] for row in entities.customer_located_in(customers, regions).collect()}
+    known = ("R-1", "NA", "West", "United States")
+    assert linked == {"C-1": known, "C-2": known, "C-3": (None,) * 4, "C-4": ("R-9", None, None, None)}
+    with pytest.raises(entities.BrokenRelationError, match="customer_located_in: 2 key"):
+        entities.customer_located_in(customers, regions.unionByName(regions)).take(1)
+
+
+def test_support_link(spark):
+    profiles = Layers(spark, data_dir("odd")).customer_360
+    assert entities.customer_has_tickets(profiles).count() == profiles.count()
+    with pytest.raises(entities.BrokenRelationError, match="customer_has_tickets"):
+        entities.customer_has_tickets(profiles.unionByName(profiles.limit(1))).take(1)
+
+
+def sales_cells(spark, *pairs):
+    cells = spark.createDataFrame(pairs, "sales_region string, country string, total_sales double")
+    for c in entities.SALES_FACT_PROPERTIES:
+        if c not in cells.columns:
+            cells = cells.withColumn(c, F.lit(None).cast("string"))
+    return cells
+
+
+def test_sales_region_link(spark):
+    cells = sales_cells(spark, ("West", "United States", 5.0), ("West", None, 2.0), ("west", "United States", 1.0))
+    regions = spark.createDataFrame([("R-2", "NA", "West", "United States"), ("R-1", "NA", "West", "United States")], REGION)
+    linked = {row.total_sales: row.region_ids for row in entities.sales_in_region(cells, regions).collect()}
+    assert linked == {5.0: ["R-1", "R-2"], 2.0: [], 1.0: []}
+    with pytest.raises(entities.BrokenRelationError, match="sales_in_region"):
+        entities.sales_in_region(cells.unionByName(cells), regions).take(2)
+
+
+def test_product_link(spark):
+    cells = sales_cells(spark, ("West", "Peru", 1.0)).withColumn("category", F.lit("Audio"))
+    assert entities.sales_of_product(cells).first().product_category == "Audio"
+
+
+def test_hot_products_are_split_from_a_large_catalogue(spark, monkeypatch):
+    monkeypatch.setattr(silver, "broadcast_if_small", lambda rows: rows)
+    orders = spark.range(4000).selectExpr("id", "if(id % 3 = 0, 'P-hot', concat('P-', id)) product_id").unionByName(
+        spark.createDataFrame([(-1, None)], "id long, product_id string")
+    )
+    products = spark.createDataFrame([("P-hot", "a"), ("P-1", "b")], "product_id string, category string")
+    found = silver.with_product(orders, products, ["category"])
+    counts = {row.category: row["count"] for row in found.groupBy("category").count().collect()}
+    assert counts == {"a": 1334, "b": 1, None: 2666}
+
+
+def test_estimated_customers_read_no_products(spark):
+    plan = aggregates.estimated_active_customers(spark, data_dir("sf0.001"))._jdf.queryExecution().toString()
+    assert "product_name" not in plan.split("== Optimized Logical Plan ==")[1]
