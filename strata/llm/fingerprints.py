@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.arrays import mix, word_hashes
+from strata.llm.memory import bound_batches
 
 # Band of log(documents / documents with the term). Its upper end bounds the lexicon: all documents
 # together hold at most (mean distinct terms) * e**HIGHEST_IDF terms of that frequency.
@@ -28,6 +29,8 @@ HIGHEST_IDF = 8.0
 SUBSET_SHARES = (1 / 8, 1 / 32, 1 / 128, 1 / 512)
 SUBSETS_PER_SHARE = 16
 SUBSETS = len(SUBSET_SHARES) * SUBSETS_PER_SHARE
+# Texts worked on at a time, which bounds the memory of a task.
+SLICE_ROWS = 256
 HASH_DIGITS = 4
 EMPTY = "0" * HASH_DIGITS
 
@@ -58,17 +61,16 @@ def _with_subsets(terms: np.ndarray) -> Lexicon:
 
 def build_lexicon(documents: DataFrame, lowest_idf: float = LOWEST_IDF, highest_idf: float = HIGHEST_IDF) -> Lexicon:
     """Count in how many whole texts each term occurs and keep the terms in the band."""
+    bound_batches(documents.sparkSession)
 
     def distinct_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Counts of one batch at a time: fewer rows to shuffle than one for each text and term.
+        # Counts of many texts at a time: fewer rows to shuffle than one for each text and term.
         for batch in batches:
-            hashes, bounds = word_hashes(batch["text"].tolist())
-            numbers = np.repeat(np.arange(len(batch)), np.diff(bounds))
-            order = np.lexsort((numbers, hashes))
-            hashes, numbers = hashes[order], numbers[order]
-            new = np.ones(len(hashes), bool)
-            new[1:] = (hashes[1:] != hashes[:-1]) | (numbers[1:] != numbers[:-1])
-            terms, counts = np.unique(hashes[new], return_counts=True)
+            distinct = []
+            for first in range(0, len(batch), SLICE_ROWS):
+                hashes, bounds = word_hashes(batch["text"].iloc[first : first + SLICE_ROWS].tolist())
+                distinct += [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            terms, counts = np.unique(np.concatenate(distinct or [np.zeros(0, np.uint64)]), return_counts=True)
             yield pd.DataFrame({"term": terms.view(np.int64), "texts": counts})
 
     total = documents.count()
@@ -116,7 +118,8 @@ def fingerprint(documents: DataFrame, lexicon: Lexicon, text: str = "text") -> C
     @F.pandas_udf("string")
     def fingerprints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(_fingerprints(shipped.value, texts.tolist()), dtype=object)
+            for first in range(0, len(texts), SLICE_ROWS):
+                yield pd.Series(_fingerprints(shipped.value, texts.iloc[first : first + SLICE_ROWS].tolist()), dtype=object)
 
     return fingerprints(F.col(text))
 
