@@ -89,8 +89,8 @@ def write_token_store(documents: DataFrame, folder: str, tokenizer_path: str, en
             return pa.RecordBatch.from_pylist([row], schema=BLOCK_SCHEMA)
 
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for name, ids in zip(batch.column("doc_id").to_pylist(), own.encode(texts), strict=True):
+            texts = (text for first in range(0, len(batch), 256) for text in own.encode(batch["text"][first : first + 256].to_pylist()))
+            for name, ids in zip(batch["doc_id"].to_pylist(), texts, strict=True):
                 array = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id)).astype(id_type)
                 names.append(name)
                 lengths.append(len(array))

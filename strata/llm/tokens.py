@@ -7,20 +7,25 @@ has met and asks the tokenizer only for new ones.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from strata.llm.memory import bound_batches
+
 ID_BYTES = 4
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 250_000
+# Results go back in slices of so many texts, so that a task never holds those of a whole batch.
+SLICE_ROWS = 256
 PART_CHARS = 1 << 20
 
 WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -34,8 +39,15 @@ class WordwiseEncoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        # A special token between words keeps their ids apart, so that many are encoded in one go.
+        self._splitting = Tokenizer.from_str(definition)
+        added = {token.content: number for number, token in self._splitting.get_added_tokens_decoder().items()}
+        self._mark, self._mark_id = next(iter(added.items()), ("", None))
+        self._added = re.compile("|".join(map(re.escape, added)))
         self.largest_id = max(self._tokenizer.get_vocab().values(), default=0)
+        # Words in use move on from the older half; the rest of it is dropped when the newer half is full.
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _parts(self, text: str) -> Iterator[str]:
         """Cut a very long text where a word ends."""
@@ -45,26 +57,48 @@ class WordwiseEncoder:
             start = end.end()
         yield text[start:]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        alone = [word for word in words if self._added.search(word)]
+        for word, found in zip(alone, self._tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+            self._known[word] = array("I", found.ids).tobytes()
+        words = [word for word in words if word not in self._known]
+        for first in range(0, len(words), 256):
+            group = words[first : first + 256]
+            found = self._splitting.encode_batch_fast([self._mark.join(group)], add_special_tokens=False)[0].ids
+            ids = np.array([*found, self._mark_id], "<u4")
+            data, start = ids.tobytes(), 0
+            for word, end in zip(group, (np.flatnonzero(ids == self._mark_id) * ID_BYTES).tolist(), strict=True):
+                self._known[word] = data[start:end]
+                start = end + ID_BYTES
+
+    def _find(self, words: set[str]) -> None:
+        """Remember the ids of words that the newer half does not have."""
+        self._known.update((word, self._older[word]) for word in words if word in self._older)
+        self._learn(list(words.difference(self._known)))
+
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """The ids of each text in order; a null text has none."""
         for first in range(0, len(texts), 32):
-            group = [
-                [[part] if OTHER_SPACE.search(part) else WORD.findall(part) for part in self._parts(text or "")]
+            if len(self._known) > REMEMBERED_WORDS:
+                self._older, self._known = self._known, {}
+            words = [
+                [w for part in self._parts(text or "") for w in ([part] if OTHER_SPACE.search(part) else WORD.findall(part))]
                 for text in texts[first : first + 32]
             ]
-            words = set(chain.from_iterable(chain.from_iterable(group)))
-            if len(self._known) > REMEMBERED_WORDS:
-                self._known.clear()
-            new = list(words.difference(self._known))
-            for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self._known[word] = array("I", found.ids).tobytes()
-            for parts in group:
-                yield b"".join(map(self._known.__getitem__, chain.from_iterable(parts)))
+            ids = [list(map(self._known.get, own)) for own in words]
+            gaps = [[k for k, found in enumerate(own) if found is None] for own in ids]
+            self._find({own[k] for own, missing in zip(words, gaps, strict=True) for k in missing})
+            for own, found, missing in zip(words, ids, gaps, strict=True):
+                for k in missing:
+                    found[k] = self._known[own[k]]
+                yield b"".join(found)
 
 
 @lru_cache(2)
 def encoder(definition: str) -> WordwiseEncoder:
     """The encoder of this process for a tokenizer definition."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordwiseEncoder(definition)
 
 
@@ -75,12 +109,14 @@ def read_definition(tokenizer_path: str) -> str:
 
 def token_ids(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
     """Binary column of little-endian 32-bit ids of each whole text; null texts give an empty value."""
+    bound_batches(spark)
     definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = encoder(definition.value)
         for texts in batches:
-            yield pd.Series(list(own.encode(texts.tolist())), dtype=object)
+            for first in range(0, len(texts), SLICE_ROWS):
+                yield pd.Series(list(own.encode(texts.iloc[first : first + SLICE_ROWS].tolist())), dtype=object)
 
     return ids(text)
