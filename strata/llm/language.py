@@ -7,7 +7,7 @@ often each hashed run of one to three characters occurs, as a share of the text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import character_ngrams
 from strata.llm.linear import bounded_sample, sparse_vector
+from strata.llm.memory import bound_batches
 
 UNDETERMINED = "und"
 NGRAM_SIZES = (1, 2, 3)
@@ -26,6 +27,7 @@ HASH_BITS = 13
 TRAINING_ROWS_PER_LANGUAGE = 1_000
 # The hinge loss has no gradient at its edge, where further steps cost many trials and gain little.
 SVM_STEPS = 12
+SLICE_ROWS = 500
 
 # Families of common languages by two-letter code. A language that is not listed is a family of its own.
 FAMILIES = {
@@ -50,10 +52,10 @@ class LanguageModel:
     intercepts: np.ndarray
 
 
-def _shares(texts: pd.Series) -> pd.DataFrame:
+def _shares(texts: list[str]) -> pd.DataFrame:
     """Sorted feature numbers of each text and their shares."""
     seen: list[dict[int, float]] = [{} for _ in texts]
-    for numbers, grams in character_ngrams(list(texts), NGRAM_SIZES, HASH_BITS):
+    for numbers, grams in character_ngrams(texts, NGRAM_SIZES, HASH_BITS):
         keys, counts = np.unique((numbers << HASH_BITS) | grams, return_counts=True)
         for key, count in zip(keys.tolist(), counts.tolist(), strict=True):
             features = seen[key >> HASH_BITS]
@@ -67,6 +69,17 @@ def _shares(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["indices", "values"])
 
 
+def _in_slices(work: Callable[[list[str | None]], pd.DataFrame]):
+    """Apply ``work`` to a bounded number of texts at a time."""
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for first in range(0, len(texts), SLICE_ROWS):
+                yield work(texts.iloc[first : first + SLICE_ROWS].tolist())
+
+    return run
+
+
 def train_language_model(
     documents: DataFrame, families: Mapping[str, str] = FAMILIES, rows_per_language: int = TRAINING_ROWS_PER_LANGUAGE
 ) -> LanguageModel:
@@ -75,7 +88,8 @@ def train_language_model(
     At most about ``rows_per_language`` whole texts of each language are used. Without any
     usable row the model knows no language.
     """
-    features = F.pandas_udf(_shares, "indices array<int>, values array<double>")
+    bound_batches(documents.sparkSession)
+    features = F.pandas_udf(_in_slices(_shares), "indices array<int>, values array<double>")
     labelled = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     known = labelled.where(F.col("text").rlike(r"\p{L}"))
     sample = bounded_sample(known, "doc_id", "lang", rows_per_language).withColumn("f", features("text"))
@@ -150,12 +164,9 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     The whole ``text`` is read. A text that is null or has no letter gets ``und`` and score 0.
     Rows are neither merged nor dropped; repeated rows get equal results.
     """
+    bound_batches(documents.sparkSession)
     shipped = documents.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield _judge(shipped.value, list(texts))
-
+    judge = F.pandas_udf(_in_slices(lambda texts: _judge(shipped.value, texts)), "lang_pred string, score double")
     judged = documents.withColumn("_judged", judge("text"))
     return judged.withColumns({c: F.col(f"_judged.{c}") for c in ("lang_pred", "score")}).drop("_judged")

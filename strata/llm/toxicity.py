@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import character_ngrams
 from strata.llm.linear import bounded_sample, sparse_vector
+from strata.llm.memory import bound_batches
 
 NGRAM_SIZES = (4, 5)
 HASH_BITS = 20
@@ -27,6 +28,8 @@ TRAINING_ROWS_PER_CLASS = 8_000
 LEAST_TEXTS = 5
 LEAST_RATIO = 1.0
 THRESHOLD = 0.3
+# Texts worked on at a time, which bounds the memory of a task.
+SLICE_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -49,13 +52,13 @@ def _distinct(texts: list[str | None], wanted: np.ndarray | None = None) -> tupl
     return keys >> HASH_BITS, keys & ((1 << HASH_BITS) - 1)
 
 
-def _ngram_sets(texts: pd.Series) -> pd.Series:
-    sets: list[np.ndarray] = []
-    for first in range(0, len(texts), 100):
-        group = texts.iloc[first : first + 100].tolist()
-        numbers, grams = _distinct(group)
-        sets += np.split(grams.astype(np.int32), np.searchsorted(numbers, np.arange(1, len(group))))
-    return pd.Series(sets, dtype=object)
+def _ngram_sets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for texts in batches:
+        for first in range(0, len(texts), SLICE_ROWS):
+            group = texts.iloc[first : first + SLICE_ROWS].tolist()
+            numbers, grams = _distinct(group)
+            sets = np.split(grams.astype(np.int32), np.searchsorted(numbers, np.arange(1, len(group))))
+            yield pd.Series(sets, dtype=object)
 
 
 def train_toxicity_model(
@@ -67,6 +70,7 @@ def train_toxicity_model(
     set back to the share of toxic rows among all labelled ones. With rows of one class
     or none, every text scores that class's share (0 without rows).
     """
+    bound_batches(documents.sparkSession)
     labelled = labels.select("doc_id", "toxic").where("doc_id is not null and toxic in (0, 1)")
     sizes = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
@@ -93,13 +97,12 @@ def train_toxicity_model(
     features = sample.sparkSession.sparkContext.broadcast((grams, ratio))
 
     @F.pandas_udf("indices array<int>, values array<double>")
-    def scaled(sets: pd.Series) -> pd.DataFrame:
+    def scaled(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names, ratios = features.value
-        rows = []
-        for found in sets:
-            at = np.flatnonzero(np.isin(names, found, assume_unique=True))
-            rows.append((at.astype(np.int32), ratios[at]))
-        return pd.DataFrame(rows, columns=["indices", "values"])
+        for sets in batches:
+            for first in range(0, len(sets), SLICE_ROWS):
+                at = [np.flatnonzero(np.isin(names, found, assume_unique=True)) for found in sets.iloc[first : first + SLICE_ROWS]]
+                yield pd.DataFrame({"indices": [x.astype(np.int32) for x in at], "values": [ratios[x] for x in at]})
 
     weights = np.zeros(1 << HASH_BITS, np.float32)
     intercept = 0.0
@@ -122,6 +125,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     The whole ``text`` is read. A null or empty text has no n-grams and gets the score of
     the intercept. Rows are neither merged nor dropped; repeated rows get equal scores.
     """
+    bound_batches(documents.sparkSession)
     shipped = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -129,8 +133,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
         weights, intercept = shipped.value.weights, shipped.value.intercept
         wanted = weights != 0
         for texts in batches:
-            numbers, grams = _distinct(list(texts), wanted)
-            margins = intercept + np.bincount(numbers, weights[grams], len(texts))
-            yield pd.Series(1 / (1 + np.exp(-np.clip(margins, -500, 500))))
+            for first in range(0, len(texts), SLICE_ROWS):
+                group = texts.iloc[first : first + SLICE_ROWS].tolist()
+                numbers, grams = _distinct(group, wanted)
+                margins = intercept + np.bincount(numbers, weights[grams], len(group))
+                yield pd.Series(1 / (1 + np.exp(-np.clip(margins, -500, 500))))
 
     return documents.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
