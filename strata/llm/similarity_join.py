@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.arrays import mix, shingle_hashes, word_hashes
+from strata.llm.memory import bound_batches
 from strata.llm.ranks import saved
+from strata.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -34,10 +36,15 @@ RECALL = 0.999
 ORDERS = 32
 SECOND_DRAW = 0.25
 SMALL_BUCKET = 256
+# Texts that share just one passage part in the first splits, before any sets are moved.
+LEAST_DEPTH = 3
 # A bucket that keeps this share of the one it came from is dense.
 DENSE_SHARE = 0.7
-FIRST_RUNS = 7
+FIRST_RUNS = 9
+# Up to so many texts in buckets (some 40 MB of ids) are looked up where the documents lie.
+SHIPPED_MEMBERS = 200_000
 VOCABULARY_STEP = 4096
+SLICE_ROWS = 500
 
 
 def _sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -63,9 +70,12 @@ def _sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["set_key", "firsts"])
 
 
-def _packed_set(texts: pd.Series) -> pd.Series:
+def _packed_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The set as sorted 32-bit hashes."""
-    return pd.Series([np.unique(s.astype(np.uint32)).tobytes() for s in _sets(texts.tolist())], dtype=object)
+    for texts in batches:
+        for first in range(0, len(texts), SLICE_ROWS):
+            found = _sets(texts.iloc[first : first + SLICE_ROWS].tolist())
+            yield pd.Series([np.unique(s.astype(np.uint32)).tobytes() for s in found], dtype=object)
 
 
 def runs_needed(depth: int, similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -95,10 +105,10 @@ def _find_buckets(sketches: DataFrame, runs: range) -> tuple[DataFrame, int]:
     while True:
         depth += 1
         children = saved(_split(nodes).select("id", "bucket", "parent_size"), "buckets")
-        sizes = children.groupBy("bucket").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id") / 2**20).alias("members"))
+        sizes = children.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
         placed = saved(children.join(sizes.where("size > 1"), "bucket"), "buckets")
         ends = (F.col("size") <= SMALL_BUCKET) | (F.col("size") >= DENSE_SHARE * F.col("parent_size"))
-        ends = F.coalesce(ends, F.lit(False))
+        ends = F.coalesce(ends, F.lit(False)) & F.lit(depth >= LEAST_DEPTH)
         ready = placed.where(ends).select("bucket", "size", "members", "id")
         done = ready if done is None else done.unionByName(ready)
         large = placed.where(~ends)
@@ -168,6 +178,7 @@ def _compare_buckets(documents: DataFrame, buckets: DataFrame, similarity: float
     kept = buckets.select("bucket", "size", "members").distinct().groupBy("size", "members").agg(F.min("bucket").alias("bucket"))
     own = buckets.join(kept.select("bucket"), "bucket", "left_semi").select("id", "bucket", "size").distinct()
     own = own.groupBy("id").agg(F.collect_list(F.struct("bucket", "size")).alias("own"))
+    own = broadcast_if_small(saved(own, "members"), SHIPPED_MEMBERS)
     texts = documents.select(F.col("doc_id").alias("id"), "text").join(own, "id")
     members = texts.select("id", "own.bucket", "own", F.pandas_udf(_packed_set, "binary")("text").alias("set"))
     members = members.select("id", F.col("bucket").alias("buckets"), "set", F.inline("own"))
@@ -236,6 +247,7 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
     set, itself included). Texts below five words are one shingle. Texts without words, null
     ones as empty ones, are equal only to the same text. A document without an id has no class.
     """
+    bound_batches(documents.sparkSession)
     documents = documents.select("doc_id", "text")
     sketch = F.pandas_udf(_sketch, "set_key string, firsts array<int>")
     sketched = saved(documents.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"), "sketches")
