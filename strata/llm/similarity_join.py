@@ -15,6 +15,7 @@ earlier bucket of the same two texts counts, and reports which texts hang togeth
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import math
 from collections.abc import Iterator
@@ -33,7 +34,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 # Hash orders that each bucket draws from, and the chance that it draws a second one.
-ORDERS = 32
+ORDERS = 64
 SECOND_DRAW = 0.25
 SMALL_BUCKET = 256
 # Texts that share just one passage part in the first splits, before any sets are moved.
@@ -79,11 +80,20 @@ def _packed_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def runs_needed(depth: int, similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """Runs after which a pair at the threshold has shared a bucket of this depth with probability ``recall``."""
-    found = 1.0
+    """Runs after which a pair at the threshold has shared a bucket of this depth with probability ``recall``.
+
+    All runs draw from the same hash orders, so a pair that agrees in few of them is missed more
+    often in every run. The chance of a miss is averaged over the number of orders that a pair agrees in.
+    """
+    agreed = np.arange(ORDERS + 1)
+    weights = np.array([math.comb(ORDERS, k) * similarity**k * (1 - similarity) ** (ORDERS - k) for k in agreed.tolist()])
+    if weights[0] >= 1 - recall:
+        raise ValueError(f"{ORDERS} hash orders are too few for a recall of {recall} at a similarity of {similarity}")
+    one, both = agreed / ORDERS, agreed * (agreed - 1) / (ORDERS * (ORDERS - 1))
+    found = np.ones(ORDERS + 1)
     for _ in range(depth):
-        found = 1 - (1 - similarity * found) * (1 - SECOND_DRAW * similarity * found)
-    return math.ceil(math.log(1 - recall) / math.log(1 - found))
+        found = (1 + SECOND_DRAW) * one * found - SECOND_DRAW * both * found**2
+    return bisect.bisect_left(range(2**40), True, lo=1, key=lambda runs: weights @ (1 - found) ** runs <= 1 - recall)
 
 
 def _split(nodes: DataFrame) -> DataFrame:

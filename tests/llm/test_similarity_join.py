@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from strata.llm import similarity_join
@@ -83,3 +84,19 @@ def test_components_of_a_long_chain(spark):
 def test_deeper_splits_need_more_runs():
     assert [runs_needed(depth) for depth in (1, 2, 3)] == sorted(runs_needed(depth) for depth in (1, 2, 3))
     assert runs_needed(1) == 4
+
+
+@pytest.mark.parametrize("depth", [4, 8])
+def test_runs_reach_the_recall_though_they_share_hash_orders(depth):
+    rng, pairs, orders = np.random.default_rng(3), 40_000, similarity_join.ORDERS
+    agree = rng.random((pairs, orders)) < similarity_join.SIMILARITY
+    found = np.zeros(pairs, bool)
+    for _ in range(runs_needed(depth)):
+        shared = np.arange(pairs)
+        for _ in range(depth):
+            first = rng.integers(orders, size=len(shared))
+            second = (first + rng.integers(1, orders, size=len(shared))) % orders
+            drawn = rng.random(len(shared)) < similarity_join.SECOND_DRAW
+            shared = np.concatenate([shared[agree[shared, first]], shared[drawn & agree[shared, second]]])
+        found[shared] = True
+    assert found.mean() > similarity_join.RECALL - 0.0005
