@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.arrays import mix, shingle_hashes, word_hashes
 from strata.llm.memory import bound_batches
-from strata.llm.ranks import saved
+from strata.llm.ranks import saved, with_positions
 from strata.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
@@ -248,6 +248,16 @@ def components(edges: DataFrame) -> DataFrame:
         edges = saved(smaller.where("id != root").distinct(), "components")
 
 
+def _ids_repeat(documents: DataFrame) -> bool:
+    return not documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``number``, an id of each row's own in the order of ``doc_id``; rows without an id have none."""
+    placed = with_positions(rows, "number", F.col("doc_id"), F.xxhash64("text"))
+    return placed.withColumn("number", F.when(F.col("doc_id").isNotNull(), F.col("number")))
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Class and number of links of each document, from the columns ``doc_id`` and ``text``.
 
@@ -256,9 +266,17 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
     by their sets, that are at least ``similarity`` alike) and ``copies`` (documents with the same
     set, itself included). Texts below five words are one shingle. Texts without words, null
     ones as empty ones, are equal only to the same text. A document without an id has no class.
+    If an id stands on several rows, each row is judged by its own text.
     """
     bound_batches(documents.sparkSession)
     documents = documents.select("doc_id", "text")
+    if _ids_repeat(documents):
+        rows = _numbered(documents)
+        found = near_duplicates(rows.select(F.col("number").alias("doc_id"), "text"), similarity, recall)
+        names = rows.where("number is not null").select("number", "doc_id")
+        found = found.toDF("number", "class_number", "links", "copies").join(names, "number", "left")
+        found = found.join(names.toDF("class_number", "class_id"), "class_number", "left")
+        return found.select("doc_id", "class_id", "links", "copies")
     sketch = F.pandas_udf(_sketch, "set_key string, firsts array<int>")
     sketched = saved(documents.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"), "sketches")
     texts = sketched.groupBy("set_key").agg(
@@ -283,10 +301,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
 
 def drop_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One document of each class, that with the smallest id, with all its columns; documents without an id stay."""
-    classes = near_duplicates(documents, similarity)
-    others = classes.where("doc_id != class_id").select("doc_id").distinct()
-    kept = documents.join(others, "doc_id", "left_anti").select(*documents.columns)
-    if classes.groupBy("doc_id").count().where("count > 1 and doc_id is not null").isEmpty():
-        return kept
-    named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.unionByName(kept.where("doc_id is null"))
+    if _ids_repeat(documents):
+        rows = _numbered(documents.select("doc_id", "text", F.struct("*").alias("row")))
+        rows = rows.select(F.col("number").alias("doc_id"), "text", "row")
+        return drop_near_duplicates(rows, similarity).select("row.*")
+    others = near_duplicates(documents, similarity).where("doc_id != class_id").select("doc_id")
+    return documents.join(others, "doc_id", "left_anti").select(*documents.columns)

@@ -71,6 +71,16 @@ def test_one_document_of_each_class_stays(spark, documents):
     assert kept.where("doc_id is null").count() == 1
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    first, second = (" ".join(f"{name}{k}" for k in range(60)) for name in "ab")
+    rows = [(1, first), (1, second), (2, second), (3, second + " more"), (None, "without id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, r.class_id, r.links, r.copies) for r in near_duplicates(docs).collect() if r.doc_id]
+    assert sorted(found) == [(1, 1, 0, 1), (1, 1, 1, 2), (2, 1, 1, 2), (3, 1, 1, 1)]
+    kept = [tuple(row) for row in drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, first), (1, second), (None, "without id")], key=str)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
