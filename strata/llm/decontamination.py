@@ -66,6 +66,11 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, containment
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """Documents that hold no benchmark item, with all their columns."""
-    found = find_benchmark_items(documents, benchmark, containment)
-    return documents.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    """Documents that hold no benchmark item, with all their columns.
+
+    Each row is judged by its own text, also if it has no ``doc_id`` or shares it with others.
+    """
+    rows = documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
+    rows = saved(rows, "numbered")
+    found = find_benchmark_items(rows.select(F.col("number").alias("doc_id"), "row.text"), benchmark, containment)
+    return rows.join(found.select(F.col("doc_id").alias("number")).distinct(), "number", "left_anti").select("row.*")

@@ -39,6 +39,14 @@ def test_items_inside_long_documents_match_brute_force(spark):
     assert {row.doc_id for row in kept.collect()} == set(documents) - {d for d, _ in expected}
 
 
+def test_rows_without_an_id_of_their_own_are_checked(spark):
+    item, clean = " ".join(words(1, 30)), " ".join(words(2, 30))
+    docs = spark.createDataFrame([(None, item), (None, clean), (1, item), (1, clean)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = [tuple(row) for row in remove_contaminated(docs, benchmark).collect()]
+    assert sorted(kept, key=str) == sorted([(None, clean), (1, clean)], key=str)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, " ".join(words(1, 30)))], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, " ".join(words(1, 30)))], "item_id long, text string")
