@@ -25,8 +25,14 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without letters."""
-    judged = identify_language(_whole_rows(docs), train_language_model(docs))
+    """Drop only null texts and texts without letters; in all others some language is told.
+
+    If no document names its language there is none to learn, and texts with letters stay as well.
+    """
+    model = train_language_model(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_language(_whole_rows(docs), model)
     return judged.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
 
 
