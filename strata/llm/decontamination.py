@@ -1,6 +1,6 @@
 """Finding benchmark items inside documents: MinHash containment search, then an exact check.
 
-An item is the set of its five-word shingles. The smallest hashes of the set are a random
+An item is the set of its five-word shingles, or one shingle if it is shorter. The smallest hashes of the set are a random
 draw from it, so if a document holds a share c of an item, each of them is in the document
 with probability c, however long the document is. Items are partitioned by size: those of up
 to ``SKETCH`` shingles are sought by all of their hashes, larger ones by the ``SKETCH`` smallest. A document that
@@ -10,6 +10,8 @@ exactly. All steps are SQL expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,17 +26,23 @@ SKETCH = 12
 SHIPPED_SKETCHES = 1_000_000
 
 
-def shingles(text: Column) -> Column:
-    """Hashes of each run of five words (of letters and digits, lower-cased); null or shorter texts have none."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+def _words(text: Column) -> Column:
+    """Runs of letters and digits, lower-cased."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+
+
+def shingles(text: Column, lengths: Sequence[int] = (SHINGLE_WORDS,)) -> Column:
+    """Hashes of each run of five words, or of the given numbers of words; null or shorter texts have none."""
+    none = F.array().cast("array<bigint>")
 
-    def hashed(found: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(found) - SHINGLE_WORDS)
-        return F.transform(starts, lambda i: F.xxhash64(*(found[i + k] for k in range(SHINGLE_WORDS))))
+    def hashed(found: Column, length: int) -> Column:
+        starts = F.sequence(F.lit(0), F.size(found) - length)
+        runs = F.transform(starts, lambda i: F.xxhash64(*(found[i + k] for k in range(length))))
+        return F.when(F.size(found) >= length, runs).otherwise(none)
 
     # One pass over the words, bound to a name by the outer function so that they are split once.
-    each = F.transform(F.array(words), lambda found: F.when(F.size(found) >= SHINGLE_WORDS, hashed(found)))
-    return F.coalesce(each[0], F.array().cast("array<bigint>"))
+    each = F.transform(F.array(_words(text)), lambda found: F.concat(*(hashed(found, length) for length in lengths)))
+    return F.coalesce(each[0], none)
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
@@ -42,21 +50,25 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, containment
 
     Reads ``doc_id`` and ``text``, and ``item_id`` and ``text``. Returns ``doc_id``,
     ``item_id`` and ``containment`` (distinct shingles of the item in the whole document, as a
-    share), once for each pair of ids. Items of fewer than five words have no shingle and are
-    found nowhere.
+    share), once for each pair of ids. An item of fewer than five words is a single shingle: it
+    is found where all its words stand in a row. Items without words are found nowhere.
     """
-    items = benchmark.select("item_id", F.array_distinct(shingles(F.col("text"))).alias("item_shingles"))
-    items = saved(items.where(F.size("item_shingles") > 0), "benchmark")
+    length = F.least(F.size(_words(F.col("text"))), F.lit(SHINGLE_WORDS))
+    items = benchmark.where("text is not null").select("item_id", "text", length.alias("length"))
+    whole = F.coalesce(*(F.when(F.col("length") == n, shingles(F.col("text"), [n])) for n in range(1, SHINGLE_WORDS + 1)))
+    items = saved(items.where("length > 0").select("item_id", "length", F.array_distinct(whole).alias("item_shingles")), "benchmark")
+    lengths = sorted(row.length for row in items.select("length").distinct().collect()) or [SHINGLE_WORDS]
+    items = items.drop("length")
     smallest = F.when(F.size("item_shingles") <= SKETCH, F.col("item_shingles")).otherwise(
         F.slice(F.sort_array("item_shingles"), 1, SKETCH)
     )
     sketches = items.select("item_id", F.explode(smallest).alias("shingle")).distinct()
     documents = documents.select("doc_id", "text")
-    probes = documents.select("doc_id", F.explode(shingles(F.col("text"))).alias("shingle"))
+    probes = documents.select("doc_id", F.explode(shingles(F.col("text"), lengths)).alias("shingle"))
     candidates = probes.join(broadcast_if_small(sketches, SHIPPED_SKETCHES), "shingle").select("doc_id", "item_id")
     candidates = saved(candidates.distinct(), "candidates")
     held = documents.join(candidates.select("doc_id").distinct(), "doc_id").select(
-        "doc_id", F.array_distinct(shingles(F.col("text"))).alias("shingles")
+        "doc_id", F.array_distinct(shingles(F.col("text"), lengths)).alias("shingles")
     )
     shared = F.size(F.array_intersect("item_shingles", "shingles")) / F.size("item_shingles")
     checked = held.join(candidates, "doc_id").join(items, "item_id").select("doc_id", "item_id", shared.alias("containment"))

@@ -47,6 +47,15 @@ def test_rows_without_an_id_of_their_own_are_checked(spark):
     assert sorted(kept, key=str) == sorted([(None, clean), (1, clean)], key=str)
 
 
+def test_items_below_five_words_are_found_as_whole_runs(spark):
+    texts = {1: "So, who wrote Faust? Nobody knows.", 2: "who then wrote faust", 3: "Entropy", 4: "who wrote", 5: None}
+    items = {1: "Who wrote Faust?", 2: "entropy", 3: "who wrote faust nobody", 4: "?", 5: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {tuple(row) for row in find_benchmark_items(docs, benchmark).collect()}
+    assert found == {(1, 1, 1.0), (3, 2, 1.0), (1, 3, 1.0)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, " ".join(words(1, 30)))], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, " ".join(words(1, 30)))], "item_id long, text string")
