@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language, packing, similarity_join, token_store, toxicity, url_filter, warc
+from strata.llm import (
+    collocations,
+    decontamination,
+    language,
+    packing,
+    similarity_join,
+    token_store,
+    toxicity,
+    url_filter,
+    warc,
+    window_packing,
+)
 from strata.llm.linear import held_out
 from strata.session import new_run_dir
 
@@ -85,3 +96,16 @@ def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate class of every document and its number of links."""
     return similarity_join.near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def best_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(_table(spark, sf_dir, "documents"))
+
+
+def windowed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as token pieces, packed into sequences of 1024 ids while they are read."""
+    pieces = window_packing.pack_windows(_table(spark, sf_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
