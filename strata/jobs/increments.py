@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import parse_iso_date
 from strata.jobs.duckdb_sql import with_gold, with_silver
-from strata.plans import silver
-from strata.plans.incremental import CustomerProfileStore, SalesSummaryStore, incremental_copy, order_copy_target
+from strata.plans import gold, silver
+from strata.plans.incremental import (
+    CustomerProfileStore,
+    copied_orders,
+    incremental_copy,
+    order_copy_target,
+    sales_summary_table,
+)
 from strata.session import new_run_dir
 from strata.sources.lake import Lake
 from strata.sources.raw import RawTables
@@ -32,7 +38,7 @@ def upserted_order_copy(spark: SparkSession, raw_dir: str) -> DataFrame:
     orders = raw.sales_orders
     incremental_copy(orders.filter(_landed_before(COPY_FIRST_CUTOFF)), target)
     incremental_copy(orders, target)
-    return target.read("orders")
+    return copied_orders(target)
 
 
 def refreshed_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -42,10 +48,10 @@ def refreshed_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     lake = Lake(spark, f"{root}/dims")
     lake.write(silver.silver_customers(raw.customers, silver.silver_regions(raw.regions)), "silver", "customers")
     lake.write(silver.silver_products(raw.products), "silver", "products")
-    store = SalesSummaryStore(spark, root, lake.read("silver", "customers"), lake.read("silver", "products"))
+    store = sales_summary_table(spark, root, lake.read("silver", "customers"), lake.read("silver", "products"))
     store.refresh(raw.sales_orders.filter(_landed_before(REFRESH_FIRST_CUTOFF)))
     store.refresh(raw.sales_orders)
-    return store.read()
+    return store.read().select(*gold.SUMMARY_COLUMNS)
 
 
 def refreshed_customer_profiles(spark: SparkSession, raw_dir: str) -> DataFrame:

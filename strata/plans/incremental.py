@@ -1,35 +1,36 @@
-"""Incremental refreshes: fold newly landed rows into stored tables without a full rebuild.
+"""Stored tables that follow newly landed raw rows without a full rebuild.
 
-Stores keep the surviving raw copy of each order and ticket, and beside them signed totals.
-When a batch lands, the stored copies of its keys are looked up; what they added to the totals
-is taken back and what the new survivors add is put in, as rows of opposite sign. Both go into
-one commit together with the landing-time cursor. A refresh that stops before its commit has
-changed nothing and can be run again; one that runs twice adds rows that cancel out.
-
-Summaries and profiles are built from the totals when they are read, so a batch never rewrites
-months or customers.
+Raw rows are kept as they land, in one folder for each batch. A batch may bring a newer copy of
+an order or ticket that counted elsewhere before, so what it touches are the months or customers
+of all copies of its keys. Only these are computed anew, from the newest copies, and
+replaced in the stored table. The cursor moves last: a run that stops is simply run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import is_positive_amount, sum_parts, total_of_parts
+from strata.functions.columns import is_positive_amount, parse_iso_date
 from strata.operators.dedupe import dedupe
 from strata.plans import gold, silver
-from strata.sources.batches import BatchLog, KeyedTable
+from strata.plans.refresh import GOLD
+from strata.sources.lake import Lake
+from strata.sources.landed import LandedRows, read_if_written
 from strata.sources.raw import RAW_SCHEMAS
 
-PART_TYPES = "{0}_whole bigint, {0}_fractions bigint, {0}_rest double"
-MONTH_SCHEMA = (
-    "customer_id string, product_id string, sales_year int, sales_month int, "
-    f"{PART_TYPES.format('_sales')}, {PART_TYPES.format('_discount')}, _orders bigint, _discounts bigint"
+MONTH = ["sales_year", "sales_month"]
+ORDER_SCHEMA = (
+    "order_id string, customer_id string, product_id string, order_date date, quantity int, discount_pct double, "
+    "sales_amount double, channel string, source_system string, loaded_at timestamp"
+)
+SUMMARY_SCHEMA = (
+    "geo string, sales_region string, country string, segment string, industry string, category string, "
+    "total_sales double, active_customers bigint, order_count bigint, average_discount_pct double"
 )
-DAY_SCHEMA = f"customer_id string, order_date date, {PART_TYPES.format('_sales')}, _orders bigint"
-TICKET_TOTAL_SCHEMA = "customer_id string, _tickets bigint, _score bigint, _scores bigint, _critical bigint"
 
 
 def conform_survivors(survivors: DataFrame) -> DataFrame:
@@ -41,95 +42,94 @@ def surviving_tickets(raw_tickets: DataFrame) -> DataFrame:
     return dedupe(raw_tickets.select(*silver.TICKET_COLUMNS), ["ticket_id"])
 
 
-def raw_orders_table() -> KeyedTable:
-    """Raw order lines, the newest landing of each order."""
-    return KeyedTable(RAW_SCHEMAS["sales_orders"], ["order_id"], silver.surviving_orders)
+def landed_since(raw: DataFrame, micros: int | None, column: str = "loaded_at") -> DataFrame:
+    """Rows at or past the cursor, as a comparison with a timestamp that lets the scan skip files."""
+    return raw if micros is None else raw.where(F.col(column) >= F.timestamp_micros(F.lit(micros)))
 
 
-def raw_tickets_table() -> KeyedTable:
-    return KeyedTable(RAW_SCHEMAS["support_tickets"], ["ticket_id"], surviving_tickets)
+def latest_landing(raw: DataFrame, column: str = "loaded_at") -> int | None:
+    """Largest landing time in microseconds since the epoch (exact, zone-free)."""
+    return raw.agg(F.unix_micros(F.max(column)).alias("c")).first()["c"]
 
 
-def totals_table(schema: str, keys: Sequence[str], count: str) -> KeyedTable:
-    """Signed totals per key, summed up; keys that count nothing any more are gone."""
+def matching(rows: DataFrame, values: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose columns hold one of ``values``; a null matches a null. ``left_anti`` gives all others."""
+    named = values.select(*(F.col(c).alias(f"_{c}") for c in values.columns)).distinct()
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in values.columns])
+    return rows.join(named, same, how)
 
-    def merge(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(c).alias(c) for c in rows.columns if c not in keys]
-        return rows.groupBy(*keys).agg(*sums).where(F.col(count) != 0)
 
-    return KeyedTable(schema, keys, merge)
+def touched(rows: DataFrame, batch: DataFrame, key: str, by: list[str]) -> DataFrame:
+    """The values of ``by`` in any copy of the keys in a batch."""
+    return matching(rows, batch.select(key)).select(*by).distinct()
 
 
-def difference(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows that turn the totals ``old`` into ``new`` when added to them."""
-    taken = old.select(*keys, *((-F.col(c)).alias(c) for c in old.columns if c not in keys))
-    return taken.unionByName(new)
+def current_rows(rows: DataFrame, values: DataFrame, key: str, newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The newest copies that hold one of ``values``, looking only at keys that have such a copy."""
+    return matching(newest(matching(rows, matching(rows, values).select(key))), values)
 
 
-def landed_since(raw: DataFrame, micros: int | None, column: str = "loaded_at") -> DataFrame:
-    """Rows at or past the cursor, as a comparison with a timestamp that lets the scan skip files."""
-    return raw if micros is None else raw.where(F.col(column) >= F.timestamp_micros(F.lit(micros)))
+def with_month(raw_orders: DataFrame) -> DataFrame:
+    return gold.with_calendar(raw_orders.withColumn("_day", parse_iso_date("order_date")), "_day").drop("_day")
 
 
-def latest_landing(raw: DataFrame, column: str = "loaded_at") -> int | None:
-    """Largest landing time in microseconds since the epoch (exact, zone-free)."""
-    return raw.agg(F.unix_micros(F.max(column)).alias("c")).first()["c"]
+class MonthlyTable:
+    """A table derived from order lines and stored by year and month.
 
+    ``derive`` turns conformed orders into rows that have ``sales_year`` and ``sales_month``. ``counted`` is a column
+    that is never null in them: each stored month has one more row, of nulls, so that a month which loses all its
+    orders is replaced as well.
+    """
 
-def day_totals(orders: DataFrame) -> DataFrame:
-    """Conformed orders summed per customer and day."""
-    parts = zip(gold.SALES_PARTS, sum_parts("sales_amount"))
-    return orders.groupBy("customer_id", "order_date").agg(
-        *(F.sum(part).alias(name) for name, part in parts), F.count(F.lit(1)).alias("_orders")
-    )
+    def __init__(self, spark: SparkSession, root: str, schema: str, counted: str, derive: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.path = f"{root}/table"
+        self.schema = schema
+        self.counted = counted
+        self.derive = derive
+        self.landed = LandedRows(spark, f"{root}/orders", RAW_SCHEMAS["sales_orders"])
 
+    def refresh(self, raw_orders: DataFrame) -> None:
+        """Fold in rows at or past the stored cursor; the first refresh takes all rows."""
+        batch, cursor = self.landed.position()
+        self.apply(landed_since(raw_orders, cursor), batch)
+        self.landed.finish(batch, latest_landing(self.landed.rows(batch)))
+
+    def apply(self, raw_orders: DataFrame, batch: int) -> None:
+        """Land a batch and replace the months it touches; the same batch again changes nothing."""
+        self.landed.add(silver.surviving_orders(raw_orders), batch)
+        rows = with_month(self.landed.rows())
+        # At most a row for each calendar month.
+        found = touched(rows, self.landed.rows(batch), "order_id", MONTH).collect()
+        if not found:
+            return
+        months = self.spark.createDataFrame(found, "sales_year int, sales_month int")
+        orders = current_rows(rows, months, "order_id", lambda copies: with_month(silver.surviving_orders(copies)))
+        table = self.derive(conform_survivors(orders)).unionByName(months, allowMissingColumns=True)
+        writer = table.hint("rebalance", *MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*MONTH).parquet(self.path)
 
-def ticket_totals(tickets: DataFrame) -> DataFrame:
-    """Conformed tickets summed per customer."""
-    return tickets.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_tickets"),
-        F.coalesce(F.sum("satisfaction_score"), F.lit(0)).alias("_score"),
-        F.count("satisfaction_score").alias("_scores"),
-        F.count_if(F.col("priority") == gold.CRITICAL_PRIORITY).alias("_critical"),
-    )
+    def read(self) -> DataFrame:
+        rows = read_if_written(self.spark, self.path, f"{self.schema}, sales_year int, sales_month int")
+        return rows.where(F.col(self.counted).isNotNull())
 
 
-def ticket_summary_from_totals(totals: DataFrame) -> DataFrame:
-    return totals.select(
-        "customer_id",
-        F.col("_tickets").alias("support_ticket_count"),
-        F.try_divide(F.col("_score").cast("double"), F.col("_scores").cast("double")).alias("average_satisfaction_score"),
-        F.col("_critical").alias("critical_ticket_count"),
-    )
+def conformed_orders_table(spark: SparkSession, root: str) -> MonthlyTable:
+    return MonthlyTable(spark, root, ORDER_SCHEMA, "sales_amount", gold.with_calendar)
 
 
-class SalesSummaryStore:
+def sales_summary_table(spark: SparkSession, root: str, customers: DataFrame, products: DataFrame) -> MonthlyTable:
     """The monthly sales summary, kept current as order lines land."""
+    return MonthlyTable(spark, root, SUMMARY_SCHEMA, "order_count",
+                        lambda orders: gold.sales_summary_from_orders(orders, customers, products))
 
-    def __init__(self, spark: SparkSession, root: str, customers: DataFrame, products: DataFrame):
-        self.customers = customers
-        self.products = products
-        self.log = BatchLog(spark, root, {
-            "orders": raw_orders_table(),
-            "months": totals_table(MONTH_SCHEMA, gold.MONTH_TOTAL_KEYS, "_orders"),
-        })
 
-    def refresh(self, raw_orders: DataFrame) -> None:
-        """Fold in rows at or past the stored cursor; the first refresh takes all rows."""
-        new = landed_since(raw_orders, self.log.cursor())
-        self.apply_rows(new, latest_landing(new))
-
-    def apply_rows(self, new_rows: DataFrame, cursor: int | None = None) -> None:
-        """Fold the given raw order rows in; the same rows again change nothing."""
-        batch = silver.surviving_orders(new_rows)
-        old = self.log.lookup("orders", batch)
-        new = silver.surviving_orders(old.unionByName(batch))
-        before, after = (gold.month_totals(conform_survivors(rows)) for rows in (old, new))
-        months = difference(before, after, gold.MONTH_TOTAL_KEYS)
-        self.log.append({"orders": batch, "months": months}, cursor)
-
-    def read(self) -> DataFrame:
-        return gold.sales_summary_from_months(self.log.read("months"), self.customers, self.products)
+def replace_customers(lake: Lake, name: str, batch: int, customers: DataFrame, fresh: DataFrame) -> None:
+    """Store a table's next version: rows of the given customers from ``fresh``, all others as they were."""
+    version = f"{batch:020d}"
+    if lake.current_version(GOLD, name, before=version) is not None:
+        fresh = matching(lake.read(GOLD, name, before=version), customers, "left_anti").unionByName(fresh)
+    lake.write(fresh, GOLD, name, version)
 
 
 class CustomerProfileStore:
@@ -137,46 +137,47 @@ class CustomerProfileStore:
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame):
         self.customers = customers
-        self.log = BatchLog(spark, root, {
-            "orders": raw_orders_table(),
-            "tickets": raw_tickets_table(),
-            "days": totals_table(DAY_SCHEMA, ["customer_id", "order_date"], "_orders"),
-            "ticket_totals": totals_table(TICKET_TOTAL_SCHEMA, ["customer_id"], "_tickets"),
-        })
+        self.lake = Lake(spark, root)
+        self.orders = LandedRows(spark, f"{root}/orders", RAW_SCHEMAS["sales_orders"])
+        self.tickets = LandedRows(spark, f"{root}/tickets", RAW_SCHEMAS["support_tickets"])
 
     def refresh(self, raw_orders: DataFrame, new_tickets: DataFrame) -> None:
         """Fold in orders at or past the stored cursor, and the given ticket rows."""
-        landed = landed_since(raw_orders, self.log.cursor())
-        batch = silver.surviving_orders(landed)
-        old = self.log.lookup("orders", batch)
-        new = silver.surviving_orders(old.unionByName(batch))
-        tickets = surviving_tickets(new_tickets)
-        old_tickets = self.log.lookup("tickets", tickets)
-        all_tickets = surviving_tickets(old_tickets.unionByName(tickets))
-        days = difference(*(day_totals(conform_survivors(rows)) for rows in (old, new)), ["customer_id", "order_date"])
-        totals = (ticket_totals(silver.silver_support_tickets(rows)) for rows in (old_tickets, all_tickets))
-        changes = {"orders": batch, "tickets": tickets, "days": days, "ticket_totals": difference(*totals, ["customer_id"])}
-        self.log.append(changes, latest_landing(landed))
+        batch, cursor = self.orders.position()
+        self.orders.add(silver.surviving_orders(landed_since(raw_orders, cursor)), batch)
+        self.tickets.add(surviving_tickets(new_tickets), batch)
+        orders, tickets, who = self.orders.rows(), self.tickets.rows(), self.customers.select("customer_id")
+        if batch:
+            buyers = touched(orders, self.orders.rows(batch), "order_id", ["customer_id"])
+            who = buyers.union(touched(tickets, self.tickets.rows(batch), "ticket_id", ["customer_id"])).distinct()
+        fresh = gold.customer_360_from_silver(
+            matching(self.customers, who),
+            conform_survivors(current_rows(orders, who, "order_id", silver.surviving_orders)),
+            silver.silver_support_tickets(current_rows(tickets, who, "ticket_id", surviving_tickets)),
+        )
+        replace_customers(self.lake, "customer_360", batch, who, fresh)
+        self.orders.finish(batch, latest_landing(self.orders.rows(batch)))
 
     def read(self) -> DataFrame:
-        orders = self.log.read("days").groupBy("customer_id").agg(
-            F.sum("_orders").alias("order_count"),
-            total_of_parts(*map(F.sum, gold.SALES_PARTS)).alias("lifetime_sales"),
-            F.max("order_date").alias("last_order_date"),
-        )
-        return gold.customer_360(self.customers, orders, ticket_summary_from_totals(self.log.read("ticket_totals")))
+        return self.lake.read(GOLD, "customer_360")
 
 
-def order_copy_target(spark: SparkSession, root: str) -> BatchLog:
-    """A raw-layer copy of the order lines: one row per order_id, newest landing first."""
-    return BatchLog(spark, root, {"orders": raw_orders_table()})
+def order_copy_target(spark: SparkSession, root: str) -> LandedRows:
+    """A raw-layer copy of the order lines."""
+    return LandedRows(spark, root, RAW_SCHEMAS["sales_orders"])
 
 
-def incremental_copy(raw_rows: DataFrame, target: BatchLog) -> None:
-    """Upsert rows at or past the target's cursor; the newer landing wins.
+def incremental_copy(raw_rows: DataFrame, target: LandedRows) -> None:
+    """Copy rows at or past the target's cursor.
 
     An empty target takes everything. Rows at exactly the cursor are read again,
     so a landing that shares the last cursor value is never missed.
     """
-    new = landed_since(raw_rows, target.cursor())
-    target.append({"orders": silver.surviving_orders(new)}, latest_landing(new))
+    batch, cursor = target.position()
+    target.add(silver.surviving_orders(landed_since(raw_rows, cursor)), batch)
+    target.finish(batch, latest_landing(target.rows(batch)))
+
+
+def copied_orders(target: LandedRows) -> DataFrame:
+    """The copy's current rows: one for each ``order_id``, the newest landing."""
+    return silver.surviving_orders(target.rows())

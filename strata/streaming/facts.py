@@ -1,87 +1,65 @@
 """Conformed orders, the monthly summary and support totals kept current from raw streams.
 
-Each micro-batch is one committed batch of a log that keeps the surviving raw copy per
-business key. A batch replayed after a failure or a restart changes nothing.
+Each micro-batch lands its raw rows under Spark's batch number and then stores the table with
+what they touch replaced. A batch replayed after a failure or a restart changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import silver
+from strata.plans import gold, silver
 from strata.plans.incremental import (
-    TICKET_TOTAL_SCHEMA,
-    SalesSummaryStore,
-    conform_survivors,
-    difference,
-    raw_orders_table,
-    raw_tickets_table,
+    conformed_orders_table,
+    current_rows,
+    replace_customers,
+    sales_summary_table,
     surviving_tickets,
-    ticket_summary_from_totals,
-    ticket_totals,
-    totals_table,
+    touched,
 )
-from strata.sources.batches import BatchLog
+from strata.plans.refresh import GOLD
+from strata.sources.lake import Lake
+from strata.sources.landed import LandedRows
+from strata.sources.raw import RAW_SCHEMAS
 from strata.streaming.state import run_available
 
-
-class ConformedOrderStream:
-    """Order survivors; the conformed orders are typed and filtered as they are read."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.log = BatchLog(spark, root, {"orders": raw_orders_table()})
-
-    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        self.log.append({"orders": silver.surviving_orders(batch)})
-
-    def table(self) -> DataFrame:
-        return conform_survivors(self.log.read("orders"))
-
-
-class TicketSummaryStream:
-    """Ticket survivors by ticket, and support totals by customer."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.log = BatchLog(spark, root, {
-            "tickets": raw_tickets_table(),
-            "totals": totals_table(TICKET_TOTAL_SCHEMA, ["customer_id"], "_tickets"),
-        })
-
-    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Take back what earlier copies of the batch's tickets added and add the new survivors.
-
-        A later copy may so move a ticket to another customer.
-        """
-        tickets = surviving_tickets(batch)
-        old = self.log.lookup("tickets", tickets)
-        new = surviving_tickets(old.unionByName(tickets))
-        before, after = (ticket_totals(silver.silver_support_tickets(rows)) for rows in (old, new))
-        self.log.append({"tickets": tickets, "totals": difference(before, after, ["customer_id"])})
-
-    def table(self) -> DataFrame:
-        return ticket_summary_from_totals(self.log.read("totals"))
+TICKET_SUMMARY = "customer_ticket_summary"
 
 
 def stream_conformed_orders(spark: SparkSession, raw_orders: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Keep conformed orders current from a raw order stream; returns the stored table."""
-    target = ConformedOrderStream(spark, root)
+    target = conformed_orders_table(spark, root)
     run_available(raw_orders, target.apply, checkpoint)
-    return target.table()
+    return target.read().drop("sales_year", "sales_month")
 
 
 def stream_sales_summary(spark: SparkSession, raw_orders: DataFrame, root: str, checkpoint: str,
                          customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Keep the monthly sales summary current from a raw order stream; returns the summary.
+    """Keep the monthly sales summary current from a raw order stream; returns the stored summary.
 
-    Late rows change the totals of old months.
+    Late rows replace old months.
     """
-    store = SalesSummaryStore(spark, root, customers, products)
-    run_available(raw_orders, lambda batch, batch_id: store.apply_rows(batch), checkpoint)
-    return store.read()
+    target = sales_summary_table(spark, root, customers, products)
+    run_available(raw_orders, target.apply, checkpoint)
+    return target.read().select(*gold.SUMMARY_COLUMNS)
 
 
 def stream_ticket_summary(spark: SparkSession, raw_tickets: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Keep per-customer support totals current from a raw ticket stream; returns the totals."""
-    target = TicketSummaryStream(spark, root)
-    run_available(raw_tickets, target.apply, checkpoint)
-    return target.table()
+    """Keep per-customer support totals current from a raw ticket stream; returns the stored totals.
+
+    A later copy may move a ticket to another customer, so both are counted anew.
+    """
+    lake, landed = Lake(spark, root), LandedRows(spark, f"{root}/tickets", RAW_SCHEMAS["support_tickets"])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        landed.add(surviving_tickets(batch), batch_id)
+        tickets = landed.rows()
+        who = touched(tickets, landed.rows(batch_id), "ticket_id", ["customer_id"])
+        current = current_rows(tickets, who, "ticket_id", surviving_tickets)
+        fresh = gold.ticket_summary(silver.silver_support_tickets(current))
+        replace_customers(lake, TICKET_SUMMARY, batch_id, who, fresh)
+
+    run_available(raw_tickets, process, checkpoint)
+    if not lake.exists(GOLD, TICKET_SUMMARY):
+        process(spark.createDataFrame([], RAW_SCHEMAS["support_tickets"]), 0)
+    return lake.read(GOLD, TICKET_SUMMARY)

@@ -2,57 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from strata.operators.changes import (
-    CUSTOMER_IMAGE,
-    SNAPSHOT,
-    change_entries,
-    snapshot_state,
-    visible_rows,
-)
-from strata.operators.dedupe import keep_first
+from pyspark.sql import DataFrame, SparkSession
+
+from strata.operators.changes import CUSTOMER_IMAGE, change_entries, merge_state, snapshot_state, visible_rows
 from strata.plans.silver import dedupe_customers
-from strata.sources.batches import BatchLog, KeyedTable
+from strata.sources.lake import Lake
 from strata.streaming.state import run_available
 
+MIRROR = "mirror"
+CUSTOMERS = "customers"
 
-# The image columns, the operation and its sequence number.
-MIRROR_SCHEMA = ", ".join(f"{c} string" for c in CUSTOMER_IMAGE) + ", op string, seq bigint"
-
-
-def _mirror_order(df: DataFrame) -> list[Column]:
-    """Highest sequence first; a change beats a snapshot row at equal sequence."""
-    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in ("customer_id", "seq", "op")]
-    return [F.col("seq").desc_nulls_last(),
-            F.when(F.col("op") == F.lit(SNAPSHOT), F.lit(1)).otherwise(F.lit(0)).asc()] + rest
 
+def apply_batch(lake: Lake, changes: DataFrame, batch_id: int) -> None:
+    """Store the mirror as it is after a micro-batch, from the version before it.
 
-def mirror_log(spark: SparkSession, root: str) -> BatchLog:
-    newest = KeyedTable(MIRROR_SCHEMA, ["customer_id"], lambda rows: keep_first(rows, ["customer_id"], _mirror_order(rows)))
-    return BatchLog(spark, root, {"customers": newest})
+    The version is named by the batch, so a replayed batch writes the same table again.
+    """
+    version = f"{batch_id + 1:020d}"
+    entries = lake.read(MIRROR, CUSTOMERS, before=version).unionByName(change_entries(changes, CUSTOMER_IMAGE))
+    lake.write(merge_state(entries, ["customer_id"]), MIRROR, CUSTOMERS, version)
 
 
-def mirror_customers(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, root: str,
-                     checkpoint: str) -> BatchLog:
-    """Load the snapshot once, then apply every available change micro-batch.
+def mirror_customers(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, root: str, checkpoint: str) -> Lake:
+    """Load the snapshot once, then store the mirror anew after every available change micro-batch.
 
-    The log keeps sequence numbers and delete markers, so a replayed batch or a late,
+    The table keeps sequence numbers and delete markers, so a replayed batch or a late,
     older change cannot revive a deleted customer. Restarting with the same ``root`` and
     ``checkpoint`` resumes where the last run stopped, also where it stopped within the snapshot.
     """
-    log = mirror_log(spark, root)
-    if not log.commits():
-        log.append({"customers": snapshot_state(dedupe_customers(snapshot), CUSTOMER_IMAGE)})
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        log.append({"customers": change_entries(batch, CUSTOMER_IMAGE)})
-
-    run_available(changes, process, checkpoint)
-    return log
+    lake = Lake(spark, root)
+    if not lake.exists(MIRROR, CUSTOMERS):
+        lake.write(snapshot_state(dedupe_customers(snapshot), CUSTOMER_IMAGE), MIRROR, CUSTOMERS, f"{0:020d}")
+    run_available(changes, lambda batch, batch_id: apply_batch(lake, batch, batch_id), checkpoint)
+    return lake
 
 
 def mirror_table(spark: SparkSession, root: str) -> DataFrame:
     """The mirrored customers: deleted customers hidden, nine image columns."""
-    return visible_rows(mirror_log(spark, root).read("customers"), CUSTOMER_IMAGE)
+    return visible_rows(Lake(spark, root).read(MIRROR, CUSTOMERS), CUSTOMER_IMAGE)

@@ -1,8 +1,4 @@
-"""Stream sources and micro-batch driving.
-
-Stream state lives in ``strata.sources.batches.BatchLog``: each micro-batch is one
-committed batch, and a batch replayed after a failure or a restart changes nothing.
-"""
+"""Stream sources and micro-batch driving."""
 
 from __future__ import annotations
 

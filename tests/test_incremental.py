@@ -6,7 +6,6 @@ import datetime as dt
 import glob
 import math
 import os
-import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 
 from strata.jobs import increments as inc
 from strata.jobs.layers import Layers
-from strata.plans.incremental import SalesSummaryStore, incremental_copy, order_copy_target
-from strata.sources import batches
+from strata.plans.gold import SUMMARY_COLUMNS
+from strata.plans.incremental import copied_orders, incremental_copy, order_copy_target, sales_summary_table
 from strata.sources.raw import RawTables
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -47,69 +46,70 @@ def landed_before(orders, day):
     return orders.where(F.col("loaded_at") < F.lit(dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)))
 
 
+def summary(store):
+    return multiset(store.read().select(*SUMMARY_COLUMNS))
+
+
 def test_summary_refresh_can_run_again(spark, scratch_dir):
     lay = Layers(spark, data_dir("odd"))
     orders = lay.raw.sales_orders
-    store = SalesSummaryStore(spark, scratch_dir, lay.customers, lay.products)
+    store = sales_summary_table(spark, scratch_dir, lay.customers, lay.products)
     store.refresh(landed_before(orders, "2025-10-01"))
     store.refresh(orders)
     expected = multiset(lay.sales_summary)
-    assert multiset(store.read()) == expected
+    assert summary(store) == expected
     store.refresh(orders)
-    assert multiset(store.read()) == expected
+    assert summary(store) == expected
 
 
-@pytest.mark.parametrize("stop_at", ["first table", "second table", "commit"])
+@pytest.mark.parametrize("stop_at", ["landed rows", "months", "cursor"])
 def test_refresh_that_stops_half_way_loses_nothing(spark, scratch_dir, monkeypatch, stop_at):
     lay = Layers(spark, data_dir("odd"))
     orders = lay.raw.sales_orders
-    store = SalesSummaryStore(spark, scratch_dir, lay.customers, lay.products)
+    store = sales_summary_table(spark, scratch_dir, lay.customers, lay.products)
     store.refresh(landed_before(orders, "2025-10-01"))
-    before = multiset(store.read())
-    write, commit, written = DataFrameWriter.parquet, DataFrameWriter.text, []
+    before, expected = summary(store), multiset(lay.sales_summary)
+    write, written = DataFrameWriter.parquet, []
 
     def stopping_write(self, path, *args, **kwargs):
         written.append(path)
-        if len(written) == {"first table": 1, "second table": 2}.get(stop_at):
+        if len(written) == {"landed rows": 1, "months": 2, "cursor": 3}[stop_at]:
             raise KeyboardInterrupt
         return write(self, path, *args, **kwargs)
 
-    def stopping_commit(self, *args, **kwargs):
-        raise KeyboardInterrupt
-
     with monkeypatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", stopping_write)
-        patch.setattr(DataFrameWriter, "text", stopping_commit)
         with pytest.raises(KeyboardInterrupt):
             store.refresh(orders)
-    assert DataFrameWriter.text is commit
-    assert multiset(store.read()) == before
+    assert summary(store) == (expected if stop_at == "cursor" else before)
     store.refresh(orders)
-    assert multiset(store.read()) == multiset(lay.sales_summary)
+    assert summary(store) == expected
 
 
-def test_small_batch_leaves_stored_files_and_reads_few(spark, scratch_dir, monkeypatch):
-    monkeypatch.setattr(batches, "ROWS_PER_BUCKET", 500)
-    orders = RawTables(spark, data_dir("odd")).sales_orders
-    target = order_copy_target(spark, scratch_dir)
-    incremental_copy(orders, target)
-    stored = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{scratch_dir}/batch=*/**/*.parquet", recursive=True)}
-    ten = orders.limit(10)
-    plan = target.lookup("orders", ten)._jdf.queryExecution().toString()
-    assert re.search(r"PartitionFilters: \[.*_bucket#\d+ IN \(", plan)
-    target.append({"orders": ten})
-    assert all(os.stat(f).st_mtime_ns == at for f, at in stored.items())
-    added = set(glob.glob(f"{scratch_dir}/batch=*/**/*.parquet", recursive=True)) - set(stored)
-    assert 0 < len(added) <= 10 < len(stored)
-
-
-def test_log_is_written_anew_after_many_batches(spark, scratch_dir, monkeypatch):
-    monkeypatch.setattr(batches, "BATCHES_PER_BASE", 2)
+def test_only_touched_months_are_written(spark, scratch_dir):
+    lay = Layers(spark, data_dir("odd"))
+    store = sales_summary_table(spark, scratch_dir, lay.customers, lay.products)
+    store.refresh(lay.raw.sales_orders)
+    files = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{store.path}/**/*.parquet", recursive=True)}
+    order = lay.orders.where("order_date is not null").orderBy("order_id").first()
+    of_month = lay.orders.where(F.date_trunc("month", "order_date") == F.date_trunc("month", F.lit(order.order_date)))
+    # Later copies without an amount take every order out of one month.
+    later = lay.raw.sales_orders.join(of_month.select("order_id"), "order_id", "left_semi").withColumns(
+        {"sales_amount": F.lit(0.0), "loaded_at": F.lit(dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc))})
+    store.refresh(later.select(*lay.raw.sales_orders.columns))
+    month = {"sales_year": order.order_date.year, "sales_month": order.order_date.month}
+    assert store.read().where(" and ".join(f"{c} = {v}" for c, v in month.items())).count() == 0
+    left = {f for f, at in files.items() if os.path.exists(f) and os.stat(f).st_mtime_ns == at}
+    folder = "/".join(f"{c}={v}" for c, v in month.items())
+    assert left and not any(f"{folder}/" in f for f in left)
+
+
+def test_copy_lands_only_new_rows(spark, scratch_dir):
     orders = RawTables(spark, data_dir("odd")).sales_orders
     target = order_copy_target(spark, scratch_dir)
     for day in ("2024-01-01", "2024-09-01", "2025-03-01", "2025-10-01", "2030-01-01"):
         incremental_copy(landed_before(orders, day), target)
-    assert len(target.commits()) <= 3
     whole = order_copy_target(spark, scratch_dir + "-whole")
     incremental_copy(orders, whole)
-    assert multiset(target.read("orders")) == multiset(whole.read("orders"))
+    assert multiset(copied_orders(target)) == multiset(copied_orders(whole))
+    assert target.rows(3).agg(F.min("loaded_at")).first()[0] >= target.rows(2).agg(F.max("loaded_at")).first()[0]

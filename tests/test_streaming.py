@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from strata.jobs import changes as ch
 from strata.jobs.layers import Layers
-from strata.operators.changes import CUSTOMER_IMAGE, change_entries
+from strata.plans.incremental import conformed_orders_table
 from strata.sources.raw import RAW_SCHEMAS, RawTables, raw_path
 from strata.streaming import facts, mirror
 from strata.streaming.state import read_stream
@@ -67,7 +67,8 @@ def test_mirror_survives_batching_restart_and_replay(spark, scratch_dir):
     assert multiset(mirror.mirror_table(spark, root)) == expected
     # Replaying a batch (the second one) leaves the mirror unchanged.
     replay = spark.read.schema(RAW_SCHEMAS["customer_changes"]).parquet(files[1])
-    state.append({"customers": change_entries(replay, CUSTOMER_IMAGE)})
+    mirror.apply_batch(state, replay, 1)
+    mirror.apply_batch(state, spark.read.schema(RAW_SCHEMAS["customer_changes"]).parquet(files[3]), 3)
     assert multiset(mirror.mirror_table(spark, root)) == expected
 
 
@@ -76,7 +77,7 @@ def test_mirror_loads_a_snapshot_that_was_never_committed(spark, scratch_dir):
     files, feed = staged_feed(scratch_dir, "customer_changes", 1)
     land(files, feed)
     root = os.path.join(scratch_dir, "mirror")
-    os.makedirs(os.path.join(root, "batch=0", "customers", "_temporary", "0"))
+    os.makedirs(os.path.join(root, "mirror", "customers", f"v={0:020d}", "_temporary", "0"))
     stream = read_stream(spark, feed, RAW_SCHEMAS["customer_changes"])
     mirror.mirror_customers(spark, raw.customers, stream, root, os.path.join(scratch_dir, "ckpt"))
     assert multiset(mirror.mirror_table(spark, root)) == multiset(ch.customers_after_changes(spark, data_dir(DATASET)))
@@ -106,9 +107,9 @@ def test_order_streams_with_restart_match_batch(spark, scratch_dir):
     assert multiset(orders) == multiset(lay.orders)
     assert multiset(summary) == multiset(lay.sales_summary)
     # Replaying the last file changes nothing.
-    target = facts.ConformedOrderStream(spark, os.path.join(scratch_dir, "orders"))
-    target.apply(spark.read.schema(RAW_SCHEMAS["sales_orders"]).parquet(files[-1]))
-    assert multiset(target.table()) == multiset(lay.orders)
+    target = conformed_orders_table(spark, os.path.join(scratch_dir, "orders"))
+    target.apply(spark.read.schema(RAW_SCHEMAS["sales_orders"]).parquet(files[-1]), len(files) - 1)
+    assert multiset(target.read().drop("sales_year", "sales_month")) == multiset(lay.orders)
 
 
 def test_ticket_stream_counts_repeats_once(spark, scratch_dir):
