@@ -15,6 +15,7 @@ from strata.session import new_run_dir
 from strata.sources import files
 from strata.sources.lake import Lake
 from strata.sources.raw import RAW_SCHEMAS, RawTables, raw_path
+from strata.sources.seed import DEFAULT_SEED
 from strata.streaming import mirror
 from strata.streaming.state import read_stream
 
@@ -86,8 +87,15 @@ def analyst_industry_shares(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build a lake and let an analyst ask in SQL how much each industry contributes."""
     lake = Lake(spark, new_run_dir(spark, "analyst_sql"))
     refresh.full_refresh(spark, RawTables(spark, raw_dir), lake)
-    publish.open_to_reader(lake, ANALYST)
-    return spark.sql(INDUSTRY_SHARES_QUESTION)
+    return publish.open_to_reader(lake, ANALYST).sql(INDUSTRY_SHARES_QUESTION)
+
+
+def invented_lake(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fill an empty lake with invented rows, as many as the raw tables have keys, and sum up each layer built from them."""
+    raw = RawTables(spark, raw_dir)
+    keys = {"customers": "customer_id", "sales_orders": "order_id", "support_tickets": "ticket_id"}
+    sizes = [raw[table].select(key).distinct().count() for table, key in keys.items()]
+    return refresh.seeded_refresh(spark, Lake(spark, new_run_dir(spark, "invented_lake")), *sizes, seed=DEFAULT_SEED)
 
 
 def production_run(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import exact_sum
 from strata.operators.policies import Principal, view_as
 from strata.plans import reports
 from strata.plans.refresh import GOLD
+from strata.session import RECOMMENDED_CONF
 from strata.sources.lake import Lake
 
 REPORTS = "reports"
@@ -36,21 +37,24 @@ def publish_reports(lake: Lake) -> DataFrame:
 
     A missing aggregate table is an error that names it, raised before anything is written.
     """
-    tables = report_tables(lake.read(GOLD, "sales_summary"), lake.read(GOLD, "customer_360"))
+    tables = report_tables(*lake.read_together(GOLD, ["sales_summary", "customer_360"]))
     rows = []
     for name, (table, measure) in tables.items():
-        count = lake.write(table, REPORTS, name)
-        total = measure and lake.read(REPORTS, name).agg(exact_sum(F.col(measure).cast("double"))).first()[0]
-        rows.append((name, count, total))
+        totals = {"total": exact_sum(F.col(measure).cast("double"))} if measure else {}
+        found = lake.write_measured(table, REPORTS, name, totals)
+        rows.append((name, found["rows"], found.get("total")))
     return lake.spark.createDataFrame(rows, "table_name string, row_count bigint, total double")
 
 
-def open_to_reader(lake: Lake, reader: Principal) -> None:
-    """Offer the three aggregate tables to SQL by name, as this reader may see them.
+def open_to_reader(lake: Lake, reader: Principal) -> SparkSession:
+    """A session of the reader's own, whose SQL finds the three aggregate tables by name as this reader may see them.
 
     Profiles are reduced to the reader's rows, masks and columns; SQL that names a denied
-    column fails.
+    column fails. Sessions opened for others change nothing in it.
     """
-    for name in STORED_TABLES:
-        table = lake.read(GOLD, name)
+    session = lake.spark.newSession()
+    for setting in RECOMMENDED_CONF:
+        session.conf.set(setting, lake.spark.conf.get(setting))
+    for name, table in zip(STORED_TABLES, Lake(session, lake.root, lake.fmt).read_together(GOLD, STORED_TABLES), strict=True):
         (view_as(table, reader) if name == "customer_360" else table).createOrReplaceTempView(name)
+    return session

@@ -12,10 +12,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.functions.columns import exact_sum
 from strata.operators.joins import hot_keys
 from strata.plans import gold, silver
+from strata.session import run_id
+from strata.sources.csv_types import land_typed
+from strata.sources.files import read_csv
 from strata.sources.lake import Lake
 from strata.sources.raw import RAW_TABLES, SOURCE_TABLES, RawTables
+from strata.sources.seed import seed_dimensions, seed_raw_tables
 
 RAW = "raw"
 SILVER = "silver"
@@ -41,6 +46,14 @@ def copy_sources(spark: SparkSession, source_dir: str, lake: Lake,
     return [(t, lake.write(frames[t], RAW, t)) for t in tables]
 
 
+def land_csv(spark: SparkSession, delivery: str, lake: Lake, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
+    """Land a delivery of CSV folders as raw tables, typed by their values; the type, fill and total of each column."""
+    rows = [row for t in tables for row in land_typed(lake, read_csv(spark, f"{delivery}/{t}"), RAW, t)]
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, found_type string, filled bigint, total double"
+    )
+
+
 def build_silver(spark: SparkSession, raw: RawTables, lake: Lake) -> list[tuple[str, int]]:
     """Write the six conformed tables; returns (name, rows written) in write order."""
     inputs = {t: raw[t] for t in SOURCE_TABLES}
@@ -66,12 +79,13 @@ def build_gold(lake: Lake) -> list[tuple[str, int]]:
     frames = {}
     for t in needed:
         frames[t] = lake.read(SILVER, t)
-    out = []
-    out.append(("sales_summary", lake.write(gold.sales_summary(frames["customer_orders"]), GOLD, "sales_summary")))
+    out, version = [], run_id()
+    summary = gold.sales_summary(frames["customer_orders"])
+    out.append(("sales_summary", lake.write(summary, GOLD, "sales_summary", version)))
     profiles = gold.customer_360_from_silver(frames["customers"], frames["orders"], frames["support_tickets"])
-    out.append(("customer_360", lake.write(profiles, GOLD, "customer_360")))
+    out.append(("customer_360", lake.write(profiles, GOLD, "customer_360", version)))
     kpis = gold.executive_kpis(lake.read(GOLD, "customer_360"))
-    out.append(("executive_kpis", lake.write(kpis, GOLD, "executive_kpis")))
+    out.append(("executive_kpis", lake.write(kpis, GOLD, "executive_kpis", version)))
     return out
 
 
@@ -94,6 +108,33 @@ def full_refresh(spark: SparkSession, raw: RawTables, lake: Lake) -> list[tuple[
     ])
 
 
+def seeded_refresh(spark: SparkSession, lake: Lake, customers: int, orders: int, tickets: int, seed: int) -> DataFrame:
+    """Fill a lake with invented raw tables, build both layers from them and sum up each layer.
+
+    Returns a row for each layer with its customers, orders, support tickets and total sales. The
+    invented data is clean, so the three agree.
+    """
+
+    def land() -> list[tuple[str, int]]:
+        regions, products = seed_dimensions(spark, seed)
+        tables = seed_raw_tables(spark, regions, products, customers, orders, tickets, seed)
+        tables |= {"regions": regions, "products": products}
+        return [(t, lake.write(tables[t], RAW, t)) for t in SOURCE_TABLES]
+
+    run_stages([
+        ("seed", land),
+        (SILVER, lambda: build_silver(spark, {t: lake.read(RAW, t) for t in SOURCE_TABLES}, lake)),
+        (GOLD, lambda: build_gold(lake)),
+    ])
+    rows = []
+    for layer, table in ((RAW, "sales_orders"), (SILVER, "orders")):
+        total = lake.read(layer, table).agg(exact_sum("sales_amount")).first()[0]
+        rows.append((layer, lake.count(layer, "customers"), lake.count(layer, table), lake.count(layer, "support_tickets"), total))
+    kpis = lake.read(GOLD, "executive_kpis").first()
+    rows.append((GOLD, kpis.total_customers, kpis.total_orders, kpis.total_support_tickets, kpis.total_sales))
+    return spark.createDataFrame(rows, "layer string, customers bigint, orders bigint, support_tickets bigint, total_sales double")
+
+
 def audit_counts(spark: SparkSession, raw: RawTables, lake: Lake) -> DataFrame:
     """Row counts of every raw table and every written conformed and aggregate table."""
     rows = [(RAW, t, raw[t].count()) for t in RAW_TABLES]

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from strata.sources.csv_types import typed
 from strata.sources.raw import MissingTableError, is_missing_path_error
 
 # Rows per INSERT batch when replacing a relational table.
@@ -50,11 +51,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV written by ``write_csv``; every column is text unless a schema is given."""
+    """Read CSV written by ``write_csv``. Without a schema, columns get the types that all their values have."""
     reader = spark.read.options(**CSV_READ_OPTIONS)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    return typed(reader.csv(path)) if schema is None else reader.schema(schema).csv(path)
 
 
 def read_first_available(

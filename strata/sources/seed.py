@@ -22,11 +22,14 @@ INDUSTRIES = ["Retail", "Financial Services", "Manufacturing", "Healthcare", "Te
 TIERS = ["Public", "General", "Confidential"]
 CHANNELS = ["Direct", "Partner", "Marketplace", "Web"]
 SOURCE_SYSTEMS = ["erp-main", "webshop", "partner-hub"]
-DISCOUNTS = [0.0, 0.0, 0.05, 0.10, 0.15, 0.20]
+DISCOUNTS = [0.0, 0.0, 0.05, 0.10, 0.15]
 PRIORITIES = ["Low", "Medium", "High", "Critical"]
 TICKET_CATEGORIES = ["Access", "Performance", "Billing", "Data Quality", "Security"]
 NAME_STEMS = ["North", "Blue", "Iron", "Silver", "Bright", "Cedar", "Harbor", "Summit", "Maple", "Atlas"]
 NAME_SUFFIXES = ["Holdings", "Systems", "Supply", "Labs", "Group", "Partners", "Works", "Retail"]
+PLACES = [("North America", "West", "United States"), ("North America", "East", "Canada"), ("EMEA", "North", "Norway"),
+          ("Latin America", "South", "Chile"), ("APAC", "Central", "Japan")]
+PRODUCT_CATEGORIES = ["Software", "Hardware", "Training", "Support", "Storage", "Network"]
 # Dates span these years; closed tickets close within this many days.
 FIRST_DAY = "2023-01-01"
 DAY_SPAN = 3 * 365
@@ -72,11 +75,32 @@ def dense_index(df: DataFrame, key: str, index: str = "idx") -> DataFrame:
     )
 
 
+def seed_dimensions(spark: SparkSession, seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+    """Small regions and products tables for a lake that has none."""
+    regions = spark.createDataFrame(
+        [(f"R-{k:03d}", *place) for k, place in enumerate(PLACES)],
+        "region_id string, geo string, sales_region string, country string",
+    )
+    number = F.col("id")
+    products = spark.range(len(PRODUCT_CATEGORIES)).select(
+        F.format_string("P-%06d", number).alias("product_id"),
+        F.concat_ws(" ", choose(NAME_STEMS, pick(seed, "product", len(NAME_STEMS), number)),
+                    choose(PRODUCT_CATEGORIES, number)).alias("product_name"),
+        choose(PRODUCT_CATEGORIES, number).alias("category"),
+        (pick(seed, "price", 90_000, number) / 100.0 + 10).alias("list_price"),
+    )
+    return regions, products
+
+
 def seed_raw_tables(spark: SparkSession, regions: DataFrame, products: DataFrame, customers: int,
-                    orders_per_customer: int = ORDERS_PER_CUSTOMER,
-                    tickets_per_customer: int = TICKETS_PER_CUSTOMER,
+                    orders: int | None = None, tickets: int | None = None,
                     seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
-    """Customers, owner map, orders and tickets referring to the given regions and products."""
+    """Customers, owner map, orders and tickets referring to the given regions and products.
+
+    Without ``orders`` or ``tickets`` their numbers follow from that of the customers.
+    """
+    orders = ORDERS_PER_CUSTOMER * customers if orders is None else orders
+    tickets = TICKETS_PER_CUSTOMER * customers if tickets is None else tickets
     region_rows = regions.select("region_id", "country").dropDuplicates(["region_id"])
     region_idx = dense_index(region_rows, "region_id").join(region_rows, "region_id")
     n_regions = region_idx.count()
@@ -114,7 +138,7 @@ def seed_raw_tables(spark: SparkSession, regions: DataFrame, products: DataFrame
 
     oid = F.col("id")
     day = pick(seed, "order_day", DAY_SPAN, oid).cast("int")
-    order_base = spark.range(customers * orders_per_customer).select(
+    order_base = spark.range(orders).select(
         oid,
         F.format_string("O-%012d", oid).alias("order_id"),
         F.format_string("C-%012d", pick(seed, "order_customer", customers, oid)).alias("customer_id"),
@@ -142,7 +166,7 @@ def seed_raw_tables(spark: SparkSession, regions: DataFrame, products: DataFrame
     opened = F.date_add(F.lit(FIRST_DAY).cast("date"), pick(seed, "opened", DAY_SPAN, tid).cast("int"))
     is_open = pick(seed, "open", 100, tid) < 15
     close_after = (pick(seed, "close", MOST_DAYS_TO_CLOSE, tid) + 1).cast("int")
-    tickets_df = spark.range(customers * tickets_per_customer).select(
+    tickets_df = spark.range(tickets).select(
         F.format_string("T-%012d", tid).alias("ticket_id"),
         F.format_string("C-%012d", pick(seed, "ticket_customer", customers, tid)).alias("customer_id"),
         F.date_format(opened, "yyyy-MM-dd").alias("opened_date"),

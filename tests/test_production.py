@@ -9,6 +9,7 @@ from strata.jobs import storage
 from strata.jobs.governance import ANALYST
 from strata.jobs.layers import Layers, StoredLayers
 from strata.operators.changes import CUSTOMER_IMAGE, apply_changes
+from strata.operators.policies import Principal
 from strata.plans import gold, publish, refresh, silver
 from strata.sources.lake import Lake
 from strata.sources.raw import MissingTableError, RawTables
@@ -55,11 +56,14 @@ def test_publishing_names_a_missing_table(spark, scratch_dir):
 
 def test_sql_for_an_analyst(spark, lake):
     assert_same_rows(storage.analyst_industry_shares(spark, data_dir("odd")), data_dir("odd"), storage.ANALYST_INDUSTRY_SHARES_SQL)
-    publish.open_to_reader(lake, ANALYST)
-    assert {row.country for row in spark.sql("SELECT DISTINCT country FROM customer_360").collect()} <= {"United States"}
+    reader = publish.open_to_reader(lake, ANALYST)
+    # Another reader who may see everything gets a session of their own.
+    other = publish.open_to_reader(lake, Principal.of("manager", "SalesManagers"))
+    assert "sensitivity_tier" in other.table("customer_360").columns
+    assert {row.country for row in reader.sql("SELECT DISTINCT country FROM customer_360").collect()} <= {"United States"}
     for text in ("SELECT sensitivity_tier FROM customer_360", "SELECT 1 FROM customer_360 WHERE sensitivity_tier = 'Public'"):
         with pytest.raises(AnalysisException, match="sensitivity_tier"):
-            spark.sql(text)
+            reader.sql(text)
 
 
 def test_production_run_uses_mirrored_customers(spark):

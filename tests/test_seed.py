@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from strata.jobs import storage
 from strata.plans import silver
 from strata.sources.raw import RawTables
+from strata.plans.refresh import StageFailedError, seeded_refresh
+from strata.sources.lake import Lake
 from strata.sources.seed import dense_index, seed_raw_tables
 from tests.conftest import data_dir
 
@@ -19,8 +23,8 @@ def test_seed_is_repeatable_sized_and_referentially_valid(spark):
     raw = RawTables(spark, data_dir("odd"))
     regions = silver.silver_regions(raw.regions)
     products = silver.silver_products(raw.products)
-    a = seed_raw_tables(spark, regions, products, 300, orders_per_customer=5, tickets_per_customer=2, seed=7)
-    b = seed_raw_tables(spark, regions, products, 300, orders_per_customer=5, tickets_per_customer=2, seed=7)
+    a = seed_raw_tables(spark, regions, products, 300, orders=1500, tickets=600, seed=7)
+    b = seed_raw_tables(spark, regions, products, 300, orders=1500, tickets=600, seed=7)
     for name in a:
         assert sorted(a[name].collect()) == sorted(b[name].collect())
     assert a["customers"].count() == 300
@@ -31,7 +35,7 @@ def test_seed_is_repeatable_sized_and_referentially_valid(spark):
     assert a["support_tickets"].join(cust, "customer_id", "left_anti").count() == 0
     assert a["sales_orders"].join(products, "product_id", "left_anti").count() == 0
     assert a["customers"].join(regions, "region_id", "left_anti").count() == 0
-    c = seed_raw_tables(spark, regions, products, 300, orders_per_customer=5, tickets_per_customer=2, seed=8)
+    c = seed_raw_tables(spark, regions, products, 300, orders=1500, tickets=600, seed=8)
     assert sorted(c["sales_orders"].collect()) != sorted(a["sales_orders"].collect())
 
 
@@ -41,3 +45,17 @@ def test_seed_report_job(spark):
     assert all(r.orphan_references == 0 for r in rows.values())
     assert rows["sales_orders"].row_count == rows["sales_orders"].distinct_keys
     assert rows["sales_orders"].row_count == 23 * rows["customers"].row_count
+
+
+def test_an_empty_lake_is_filled_and_built(spark, scratch_dir):
+    lake = Lake(spark, scratch_dir)
+    rows = {row.layer: row for row in seeded_refresh(spark, lake, 40, 500, 90, seed=3).collect()}
+    assert list(rows) == ["raw", "silver", "gold"]
+    for row in rows.values():
+        assert (row.customers, row.orders, row.support_tickets) == (40, 500, 90)
+        assert row.total_sales == pytest.approx(rows["raw"].total_sales, rel=1e-12) and row.total_sales > 0
+    assert (lake.count("raw", "regions"), lake.count("raw", "products")) == (5, 6)
+    again = seeded_refresh(spark, Lake(spark, scratch_dir + "-again"), 40, 500, 90, seed=3)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows.values()))
+    with pytest.raises(StageFailedError, match="seed"):
+        seeded_refresh(spark, Lake(spark, scratch_dir + "-none"), 0, 0, 0, seed=3)
