@@ -21,8 +21,8 @@ LEAST_COUNT = 30
 KEPT_PERCENT = 80
 SCALE = 2_000_000
 BEST = 2_000
-# Hashes of frequent word pairs go to every task up to this number (some 64 MB).
-MOST_PAIR_HASHES = 1_000_000
+# Hashes of frequent words in a row go to every task up to this number (some 100 MB).
+MOST_HASHES = 4_000_000
 SHARES = 64
 UNDETERMINED = "und"
 
@@ -30,38 +30,60 @@ PIECE_END = r"[.,;:!?\n-\r]"
 WORDS = [f"w{k}" for k in range(1, MOST_WORDS + 1)]
 
 
+def _lowered(text: Column) -> Column:
+    """The text with A to Z lower-cased; ``lower`` is faster but may only touch texts without other capitals."""
+    others = text.rlike(r"[^\x00-\x7f\xdf-\xf6\xf8-\xff]")
+    return F.when(others, F.translate(text, string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.lower(text))
+
+
 def _windows(documents: DataFrame, words: int) -> DataFrame:
     """(lang, w1, w2, ...) for every word of every text, null where the piece of text has ended."""
-    text = F.translate(F.col("text"), string.ascii_uppercase, string.ascii_lowercase)
     lang = F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang")
-    pieces = documents.select(lang, F.explode(F.split(text, PIECE_END)).alias("piece"))
-    split = pieces.select("lang", F.regexp_extract_all("piece", F.lit(r"([^ \t]+)")).alias(WORDS[0])).where(F.size(WORDS[0]) > 0)
+    pieces = documents.select(lang, F.explode(F.split(_lowered(F.col("text")), PIECE_END)).alias("piece"))
+    filled = pieces.select("lang", F.btrim("piece", F.lit(" \t")).alias("piece")).where("piece != ''")
+    split = filled.select("lang", F.split("piece", "[ \t]+").alias(WORDS[0]))
     rest = F.greatest(F.size(WORDS[0]) - 1, F.lit(0))
     for before, after in zip(WORDS[: words - 1], WORDS[1:words]):
         split = split.withColumn(after, F.slice(before, F.lit(2), rest))
     return split.select("lang", F.inline(F.arrays_zip(*WORDS[:words])))
 
 
-def _pair(first: str, second: str) -> Column:
-    return F.xxhash64("lang", first, second)
+def _named(*words: str) -> Column:
+    return F.xxhash64("lang", *words)
+
+
+def _frequent(hashes: DataFrame, least: int) -> DataFrame | None:
+    """The hashes that occur often enough, to be sent to every task; None if they are too many for that."""
+    found = saved(hashes.groupBy("hash").count().where(F.col("count") >= least).select("hash"), "hashes")
+    return F.broadcast(found) if found.count() <= MOST_HASHES else None
+
+
+def _only(windows: DataFrame, frequent: DataFrame, *words: str) -> DataFrame:
+    """Take the last of ``words`` out of windows in which these words are not frequent in a row."""
+    known = frequent.select(F.col("hash").alias("_hash"))
+    joined = windows.join(known, _named(*words) == F.col("_hash"), "left")
+    whole = reduce(Column.__and__, [F.col(word).isNotNull() for word in words], F.col("_hash").isNotNull())
+    return joined.withColumn(words[-1], F.when(whole, F.col(words[-1]))).drop("_hash")
 
 
-def _cut_at_rare_pairs(documents: DataFrame, least: int) -> DataFrame:
-    """Windows that end before a pair of words too rare for any phrase that holds it to be frequent.
+def _cut_at_rare_words(documents: DataFrame, least: int) -> DataFrame:
+    """Windows that end before one, two or three words too rare for any phrase that holds them to be frequent.
 
-    Equal hashes of different pairs can only leave a window longer. If frequent pairs are too many to
-    send to every task, windows stay whole.
+    This leaves far fewer different windows to count. Equal hashes of different words can only leave a
+    window longer, and where frequent ones are too many to send to every task, windows stay whole.
     """
+    hashes = F.array(_named("w1"), F.when(F.col("w2").isNotNull(), _named("w1", "w2")))
+    pairs = _windows(documents, 2).select(F.explode(hashes).alias("hash"))
+    short = _frequent(pairs.where("hash is not null"), least)
     windows = _windows(documents, MOST_WORDS)
-    hashes = _windows(documents, 2).where("w2 is not null").select(_pair("w1", "w2").alias("pair"))
-    frequent = saved(hashes.groupBy("pair").count().where(F.col("count") >= least).select("pair"), "pairs")
-    if frequent.count() > MOST_PAIR_HASHES:
+    if short is None:
         return windows
-    for first, second in zip(WORDS, WORDS[1:]):
-        known = frequent.select(F.col("pair").alias("_pair"))
-        joined = windows.join(F.broadcast(known), _pair(first, second) == F.col("_pair"), "left")
-        windows = joined.withColumn(second, F.when(F.col("_pair").isNotNull() & F.col(first).isNotNull(), F.col(second))).drop("_pair")
-    return windows
+    triples = _only(_only(_windows(documents, 3), short, "w1", "w2"), short, "w2", "w3").where("w3 is not null")
+    long = _frequent(triples.select(_named("w1", "w2", "w3").alias("hash")), least)
+    windows = _only(_only(windows, short, "w1"), short, "w1", "w2")
+    if long is None:
+        return _only(_only(windows, short, "w2", "w3"), short, "w3", "w4")
+    return _only(_only(windows, long, "w1", "w2", "w3"), long, "w2", "w3", "w4")
 
 
 def count_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -71,7 +93,11 @@ def count_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     and ``count``, and for each language a row with 0 words and a null phrase that counts all its words.
     Letters A to Z are lower-cased; the signs ``.,;:!?`` and line ends end a piece of text.
     """
-    counted = _cut_at_rare_pairs(documents, least).groupBy("lang", *WORDS).count()
+    # One string for each window is less to shuffle than four.
+    windows = _cut_at_rare_words(documents, least).select("lang", F.concat_ws(" ", *WORDS).alias("window"))
+    split = F.split("window", " ")
+    columns = [F.nullif(F.get(split, F.lit(k)), F.lit("")).alias(word) for k, word in enumerate(WORDS)]
+    counted = windows.groupBy("lang", "window").count().select("lang", *columns, "count")
     summed = counted.rollup("lang", *WORDS).agg(F.sum("count").alias("count"), F.grouping_id().alias("summed"))
     # One column more is summed over at each level; the last one that is left must be a word, not padding.
     words = F.array_size(F.array_compact(F.array(*WORDS)))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from strata.llm.arrays import character_ngrams
 from strata.llm.linear import bounded_sample, sparse_vector
 from strata.llm.memory import bound_batches
+from strata.llm.ranks import saved
 
 UNDETERMINED = "und"
 NGRAM_SIZES = (1, 2, 3)
@@ -92,7 +93,9 @@ def train_language_model(
     features = F.pandas_udf(_in_slices(_shares), "indices array<int>, values array<double>")
     labelled = documents.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     known = labelled.where(F.col("text").rlike(r"\p{L}"))
-    sample = bounded_sample(known, "doc_id", "lang", rows_per_language).withColumn("f", features("text"))
+    sample = bounded_sample(known, "doc_id", "lang", rows_per_language).select("lang", features("text").alias("f"))
+    # Saved first, so that no task runs two Python functions, and two processes, at once.
+    sample = saved(sample, "language")
     sample = sample.select("lang", sparse_vector(1 << HASH_BITS, F.col("f.indices"), F.col("f.values")).alias("features"))
     sample = sample.persist()
     languages = sorted(row.lang for row in sample.select("lang").distinct().collect())

@@ -98,7 +98,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPA
         )
 
     numbers = F.sequence(F.lit(0), F.floor((size - 1) / capacity).cast("int"))
-    return encoded.select(*kept, F.transform(numbers, piece).alias("_pieces")).select(*kept, F.inline("_pieces"))
+    return encoded.select(*kept, F.transform(numbers, piece).alias("_pieces")).select(*kept, F.inline_outer("_pieces"))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -135,6 +135,16 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CA
     return pack(saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"), capacity)
 
 
+def pack_with_ids(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+    """As ``pack_documents``, but each piece keeps its ``ids``, so that ``sequences`` can join them.
+
+    Pieces are placed without their ids, which then travel once.
+    """
+    pieces = token_pieces(documents, tokenizer_path, capacity).withColumn("_piece", F.monotonically_increasing_id())
+    pieces = saved(pieces, "pieces")
+    return pack(pieces.drop("ids"), capacity).join(pieces.select("_piece", "ids"), "_piece").drop("_piece")
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces that still have their ``ids`` into one row of ids for each sequence."""
     placed = F.array_sort(F.collect_list(F.struct("offset", "ids")))

@@ -1,8 +1,9 @@
-"""Token ids of whole texts from a public tokenizer's file, fast on repeated words.
+"""Token ids of whole texts from a public tokenizer's file, fast on repeated and on new words.
 
-Both supported kinds of tokenizer split a text at white space before they merge anything,
-so a text's ids are those of its words in a row. Each task keeps the ids of the words it
-has met and asks the tokenizer only for new ones.
+Both supported kinds of tokenizer split a text into words before they merge anything, and
+most of their time goes into that. Here Python splits texts of common characters, each task
+keeps the ids of the words it has met, and new words go straight to the tokenizer's merge
+model. Whatever holds other characters goes through the whole tokenizer.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -23,31 +23,70 @@ from tokenizers import Tokenizer
 from strata.llm.memory import bound_batches
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 300_000
+LONGEST_REMEMBERED = 64
 # Results go back in slices of so many texts, so that a task never holds those of a whole batch.
 SLICE_ROWS = 256
 PART_CHARS = 1 << 20
 
-WORD = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+# Words of common characters as the tokenizers split them: with their leading space, or lower-cased without white space.
+SPACED_WORDS = re.compile(
+    r" ?[a-zA-ZÀ-ÖØ-öø-ÿ]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\sa-zA-ZÀ-ÖØ-öø-ÿ0-9]+|\s+(?!\S)|\s+"
+)
+BARE_WORDS = re.compile(r"[a-zß-öø-ÿ]+|'(?:[stmd]|re|ve|ll)|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
+# Common characters are ASCII and Latin-1 letters.
+UNCOMMON = re.compile(r"[^ -~\nÀ-ÖØ-öø-ÿ]")
+CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
 WORD_END = re.compile(r"\S(?=[ \n])")
+PROBE = "It's  12.5 o'clock,\n\n we'LL see_it: ÉTÉ déjà  \n (x2)!? I'd SAY'T 'twas... "
+
+
+def _byte_letters() -> dict[int, str]:
+    """Byte-level vocabularies write a printable byte as itself and the others as letters from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(0x100) if byte not in printable]
+    return {byte: chr(0x100 + k) for k, byte in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
 
 
 class WordwiseEncoder:
-    """Encodes texts to little-endian 32-bit ids. Strings of special tokens in a text are ordinary text."""
+    """Encodes texts to little-endian 32-bit ids, as the tokenizer does without adding special tokens.
+
+    The string of a special token in a text becomes that token.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        # A special token between words keeps their ids apart, so that many are encoded in one go.
-        self._splitting = Tokenizer.from_str(definition)
-        added = {token.content: number for number, token in self._splitting.get_added_tokens_decoder().items()}
-        self._mark, self._mark_id = next(iter(added.items()), ("", None))
-        self._added = re.compile("|".join(map(re.escape, added)))
+        self._model = self._tokenizer.model
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.largest_id = max(self._tokenizer.get_vocab().values(), default=0)
-        # Words in use move on from the older half; the rest of it is dropped when the newer half is full.
         self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._split = next((split for split in (SPACED_WORDS.findall, self._bare_words) if self._agrees(split)), None)
+
+    @staticmethod
+    def _bare_words(text: str) -> list[str]:
+        return BARE_WORDS.findall(text.lower())
+
+    def _agrees(self, split) -> bool:
+        """Whether words split this way have the tokenizer's ids."""
+        return b"".join(map(self._merged, split(PROBE))) == self._whole(PROBE)
+
+    def _merged(self, word: str) -> bytes:
+        """Ids of one word from the merge model alone."""
+        found = self._model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))
+        return array("I", [token.id for token in found]).tobytes()
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _common(self, text: str) -> bool:
+        return not UNCOMMON.search(text) and not any(token in text for token in self._added)
+
+    def _chunk(self, chunk: str) -> bytes:
+        return b"".join(map(self._merged, self._split(chunk))) if self._common(chunk) else self._whole(chunk)
 
     def _parts(self, text: str) -> Iterator[str]:
         """Cut a very long text where a word ends."""
@@ -57,42 +96,24 @@ class WordwiseEncoder:
             start = end.end()
         yield text[start:]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words."""
-        alone = [word for word in words if self._added.search(word)]
-        for word, found in zip(alone, self._tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
-            self._known[word] = array("I", found.ids).tobytes()
-        words = [word for word in words if word not in self._known]
-        for first in range(0, len(words), 256):
-            group = words[first : first + 256]
-            found = self._splitting.encode_batch_fast([self._mark.join(group)], add_special_tokens=False)[0].ids
-            ids = np.array([*found, self._mark_id], "<u4")
-            data, start = ids.tobytes(), 0
-            for word, end in zip(group, (np.flatnonzero(ids == self._mark_id) * ID_BYTES).tolist(), strict=True):
-                self._known[word] = data[start:end]
-                start = end + ID_BYTES
-
-    def _find(self, words: set[str]) -> None:
-        """Remember the ids of words that the newer half does not have."""
-        self._known.update((word, self._older[word]) for word in words if word in self._older)
-        self._learn(list(words.difference(self._known)))
+    def _ids(self, text: str) -> bytes:
+        if self._split is None or OTHER_SPACE.search(text):
+            return self._whole(text)
+        words, learn = (self._split(text), self._merged) if self._common(text) else (CHUNK.findall(text), self._chunk)
+        ids = list(map(self._known.get, words))
+        for k, found in enumerate(ids):
+            if found is None:
+                ids[k] = learn(words[k])
+                if len(words[k]) <= LONGEST_REMEMBERED:
+                    self._known[words[k]] = ids[k]
+        return b"".join(ids)
 
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """The ids of each text in order; a null text has none."""
-        for first in range(0, len(texts), 32):
+        for text in texts:
             if len(self._known) > REMEMBERED_WORDS:
-                self._older, self._known = self._known, {}
-            words = [
-                [w for part in self._parts(text or "") for w in ([part] if OTHER_SPACE.search(part) else WORD.findall(part))]
-                for text in texts[first : first + 32]
-            ]
-            ids = [list(map(self._known.get, own)) for own in words]
-            gaps = [[k for k, found in enumerate(own) if found is None] for own in ids]
-            self._find({own[k] for own, missing in zip(words, gaps, strict=True) for k in missing})
-            for own, found, missing in zip(words, ids, gaps, strict=True):
-                for k in missing:
-                    found[k] = self._known[own[k]]
-                yield b"".join(found)
+                self._known.clear()
+            yield b"".join(map(self._ids, self._parts(text or "")))
 
 
 @lru_cache(2)

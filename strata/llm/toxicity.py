@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from strata.llm.arrays import character_ngrams
 from strata.llm.linear import bounded_sample, sparse_vector
 from strata.llm.memory import bound_batches
+from strata.llm.ranks import saved
 
 NGRAM_SIZES = (4, 5)
 HASH_BITS = 20
@@ -79,7 +80,9 @@ def train_toxicity_model(
     # The bounded draw of labels goes to the texts, which stay where they are.
     drawn = F.broadcast(bounded_sample(labelled, "doc_id", "toxic", rows_per_class))
     sample = documents.select("doc_id", "text").join(drawn, "doc_id").where("text is not null")
-    sample = sample.select("toxic", F.pandas_udf(_ngram_sets, "array<int>")("text").alias("grams")).persist()
+    sample = sample.select("toxic", F.pandas_udf(_ngram_sets, "array<int>")("text").alias("grams"))
+    # Saved at each step, so that no task runs two Python functions, and two processes, at once.
+    sample = saved(sample, "toxicity")
     counts = (
         sample.select("toxic", F.explode("grams").alias("gram"))
         .groupBy("gram")
@@ -107,14 +110,13 @@ def train_toxicity_model(
     weights = np.zeros(1 << HASH_BITS, np.float32)
     intercept = 0.0
     if len(grams):
-        rows = sample.withColumn("f", scaled("grams"))
+        rows = saved(sample.select("toxic", scaled("grams").alias("f")), "toxicity")
         vector = sparse_vector(len(grams), F.col("f.indices"), F.col("f.values"))
         rows = rows.select(F.col("toxic").cast("double").alias("label"), vector.alias("features")).persist()
         fitted = LogisticRegression(regParam=1e-3, maxIter=60, standardization=False).fit(rows)
         weights[grams] = fitted.coefficients.toArray() * ratio
         intercept = fitted.intercept
         rows.unpersist()
-    sample.unpersist()
     odds = np.log(sizes[1] / sizes[0]) - np.log(sampled.get(1, 1) / sampled.get(0, 1))
     return ToxicityModel(weights, float(intercept + odds))
 

@@ -5,6 +5,7 @@ import random
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -27,10 +28,13 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache
+def whole_tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_path(name))
+
+
 def expected_ids(name: str, text: str | None, end: int) -> list[int]:
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return [*whole_tokenizer(name).encode(text or "", add_special_tokens=False).ids, end]
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +52,22 @@ def test_ids_equal_the_tokenizers_own(name, part_chars, monkeypatch):
         assert found == [expected_ids(name, text, 0)[:-1] for text in TEXTS]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_random_texts_equal_the_tokenizers_own(name):
+    rng = random.Random(5)
+    encoder = tokens.WordwiseEncoder(tokens.read_definition(tokenizer_path(name)))
+    letters = [*map(chr, range(32, 256)), *"  \n\n''sStTrRevVmlLdD12", "<|endoftext|>", "\t", "\r", "\u0130", "\u2019", "\u0301", "\x1c", "中"]
+    for k in range(3000):
+        text = "".join(rng.choices(letters if k % 2 else letters[:95], k=rng.randint(0, 14)))
+        assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == expected_ids(name, text, 0)[:-1], text
+
+
+def test_each_text_is_tokenized_once(documents):
+    pieces = token_pieces(documents, tokenizer_path("word_bpe_49k.json"))
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_pieces_hold_all_ids_and_fill_sequences(spark, documents):
     name, capacity = "word_bpe_49k.json", 64
     pieces = saved(token_pieces(documents, tokenizer_path(name), capacity), "pieces")
