@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.decontamination import remove_contaminated
 from strata.llm.language import UNDETERMINED, identify_language, train_language_model
-from strata.llm.packing import pack_documents
+from strata.llm.packing import pack_with_ids
 from strata.llm.ranks import saved
 from strata.llm.similarity_join import drop_near_duplicates
 from strata.llm.toxicity import score_toxicity, train_toxicity_model
@@ -25,7 +25,7 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop only null texts and texts without letters; in all others some language is told.
+    """Drop null texts and texts without letters, of which no language can be told; name the language of others that lack it.
 
     If no document names its language there is none to learn, and texts with letters stay as well.
     """
@@ -33,7 +33,9 @@ def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_language(_whole_rows(docs), model)
-    return judged.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    named = F.coalesce("row.lang", "lang_pred").alias("lang")
+    kept = judged.where(F.col("lang_pred") != UNDETERMINED)
+    return kept.select(*(named if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +56,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of all remaining documents, placed in sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token pieces of all remaining documents with their ids, placed in sequences."""
+    return pack_with_ids(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [
