@@ -13,6 +13,7 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from operator import attrgetter
 from pathlib import Path
 
 import pandas as pd
@@ -50,6 +51,7 @@ def _byte_letters() -> dict[int, str]:
 
 
 BYTE_LETTERS = _byte_letters()
+TOKEN_ID = attrgetter("id")
 
 
 class WordwiseEncoder:
@@ -76,8 +78,12 @@ class WordwiseEncoder:
 
     def _merged(self, word: str) -> bytes:
         """Ids of one word from the merge model alone."""
-        found = self._model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))
-        return array("I", [token.id for token in found]).tobytes()
+        if word.isascii() and word[-1] > " ":
+            # At most a leading space needs another letter.
+            written = BYTE_LETTERS[0x20] + word[1:] if word[0] == " " else word
+        else:
+            written = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", map(TOKEN_ID, self._model.tokenize(written))).tobytes()
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -97,9 +103,12 @@ class WordwiseEncoder:
         yield text[start:]
 
     def _ids(self, text: str) -> bytes:
-        if self._split is None or OTHER_SPACE.search(text):
+        if self._split is not None and self._common(text):
+            words, learn = self._split(text), self._merged
+        elif self._split is None or OTHER_SPACE.search(text):
             return self._whole(text)
-        words, learn = (self._split(text), self._merged) if self._common(text) else (CHUNK.findall(text), self._chunk)
+        else:
+            words, learn = CHUNK.findall(text), self._chunk
         ids = list(map(self._known.get, words))
         for k, found in enumerate(ids):
             if found is None:
