@@ -24,7 +24,8 @@ from tokenizers import Tokenizer
 from strata.llm.memory import bound_batches
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 300_000
+# Some 200 MB of words and ids.
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 64
 # Results go back in slices of so many texts, so that a task never holds those of a whole batch.
 SLICE_ROWS = 256
@@ -112,7 +113,8 @@ class WordwiseEncoder:
         ids = list(map(self._known.get, words))
         for k, found in enumerate(ids):
             if found is None:
-                ids[k] = learn(words[k])
+                # The word may have been learnt earlier in this text.
+                ids[k] = self._known.get(words[k]) or learn(words[k])
                 if len(words[k]) <= LONGEST_REMEMBERED:
                     self._known[words[k]] = ids[k]
         return b"".join(ids)
