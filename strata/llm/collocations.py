@@ -1,89 +1,122 @@
 """Phrases whose words stand together more often than apart, per language.
 
 Every word opens a window of up to four words, which its neighbours' columns give: the same
-array of words shifted by one, two and three places. Only whole windows are counted, padded with
+column of words moved up by one, two and three places. Only whole windows are counted, padded with
 nulls where a piece of text ends. A ROLLUP over the counted windows then sums ever shorter
-beginnings, which gives the count of every phrase of one to four words, and of all words.
+beginnings, which gives the count of every phrase of one to four words.
+
+Words travel as numbers, and windows end before words and pairs too rare for any phrase that holds
+them to be frequent, so that little is shuffled.
 """
 
 from __future__ import annotations
 
 import string
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.ranks import saved
+from strata.llm.memory import bound_batches
+from strata.llm.ranks import saved, with_positions
 
 MOST_WORDS = 4
 LEAST_COUNT = 30
 KEPT_PERCENT = 80
 SCALE = 2_000_000
 BEST = 2_000
-# Hashes of frequent words in a row go to every task up to this number (some 100 MB).
-MOST_HASHES = 4_000_000
+# Frequent words and pairs go to every task up to these numbers (some 350 and 32 MB).
+MOST_NUMBERED = 2_000_000
+MOST_PAIRS = 4_000_000
 SHARES = 64
 UNDETERMINED = "und"
 
 PIECE_END = r"[.,;:!?\n-\r]"
+PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + b".,;:!?\x0b\x0c\r\t", string.ascii_lowercase.encode() + b"\n" * 9 + b" ")
 WORDS = [f"w{k}" for k in range(1, MOST_WORDS + 1)]
 
 
-def _lowered(text: Column) -> Column:
-    """The text with A to Z lower-cased; ``lower`` is faster but may only touch texts without other capitals."""
-    others = text.rlike(r"[^\x00-\x7f\xdf-\xf6\xf8-\xff]")
-    return F.when(others, F.translate(text, string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.lower(text))
-
-
-def _windows(documents: DataFrame, words: int) -> DataFrame:
-    """(lang, w1, w2, ...) for every word of every text, null where the piece of text has ended."""
-    lang = F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang")
-    pieces = documents.select(lang, F.explode(F.split(_lowered(F.col("text")), PIECE_END)).alias("piece"))
+def _split(text: bytes) -> list[bytes]:
+    """The words of a UTF-8 text with A to Z lower-cased, a line end between pieces, and empty words between spaces."""
+    return text.translate(PLAIN).replace(b"\n", b" \n ").split(b" ")
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    return zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist())
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = defaultdict(Counter)
+        for lang, text in _texts(batch):
+            found[lang].update(_split(text))
+        for lang, words in found.items():
+            del words[b""], words[b"\n"]
+            columns = [pa.repeat(lang, len(words)), pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())]
+            yield pa.record_batch(columns, ["lang", "word", "count"])
+
+
+def _numbered_windows(texts: DataFrame, numbers: DataFrame, size: int, pairs: DataFrame | None = None) -> DataFrame:
+    """(w1, w2, ...) for every numbered word of every text, null from where the piece of text, or what is frequent in it, ends."""
+    known = defaultdict(dict)
+    for lang, word, number in numbers.select("lang", "word", "number").toPandas().itertuples(index=False):
+        known[lang][bytes(word)] = number
+    joined = None if pairs is None else np.sort(pairs.select(F.shiftleft("w1", 32) + F.col("w2")).toPandas().iloc[:, 0].to_numpy(np.int64))
+    shipped = texts.sparkSession.sparkContext.broadcast((dict(known), joined))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, joined = shipped.value
+        # Empty words between spaces are left out; all else without a number ends the piece.
+        known = {lang: words | {b"": -1} for lang, words in known.items()}
+        for batch in batches:
+            found = [np.zeros(0, np.int64)]
+            for lang, text in _texts(batch):
+                if lang in known:
+                    words = _split(text)
+                    found += [np.fromiter(map(known[lang].get, words, repeat(0)), np.int64, len(words)), np.zeros(1, np.int64)]
+            row = np.concatenate(found)
+            row = row[row >= 0]
+            if joined is not None and len(row):
+                both = (row[:-1] << 32) + row[1:]
+                at = np.searchsorted(joined, both)
+                rare = joined[np.minimum(at, len(joined) - 1)] != both if len(joined) else np.ones(len(both), bool)
+                row = np.insert(row, np.flatnonzero(rare & (row[:-1] > 0) & (row[1:] > 0)) + 1, 0)
+            padded = np.concatenate([row, np.zeros(size, np.int64)])
+            starts = np.flatnonzero(row)
+            columns, ended = [], np.zeros(len(starts), bool)
+            for k in range(size):
+                word = padded[starts + k]
+                ended = ended | (word == 0)
+                columns.append(pa.array(word, pa.int64(), mask=ended))
+            yield pa.record_batch(columns, WORDS[:size])
+
+    return texts.mapInArrow(windows, ", ".join(f"{word} long" for word in WORDS[:size]))
+
+
+def _plain_windows(texts: DataFrame) -> DataFrame:
+    """(lang, w1, w2, ...) for every word of every text as it is, null where the piece of text has ended."""
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    pieces = texts.select("lang", F.explode(F.split(lowered, PIECE_END)).alias("piece"))
     filled = pieces.select("lang", F.btrim("piece", F.lit(" \t")).alias("piece")).where("piece != ''")
     split = filled.select("lang", F.split("piece", "[ \t]+").alias(WORDS[0]))
     rest = F.greatest(F.size(WORDS[0]) - 1, F.lit(0))
-    for before, after in zip(WORDS[: words - 1], WORDS[1:words]):
+    for before, after in zip(WORDS, WORDS[1:]):
         split = split.withColumn(after, F.slice(before, F.lit(2), rest))
-    return split.select("lang", F.inline(F.arrays_zip(*WORDS[:words])))
-
-
-def _named(*words: str) -> Column:
-    return F.xxhash64("lang", *words)
-
+    return split.select("lang", F.inline(F.arrays_zip(*WORDS)))
 
-def _frequent(hashes: DataFrame, least: int) -> DataFrame | None:
-    """The hashes that occur often enough, to be sent to every task; None if they are too many for that."""
-    found = saved(hashes.groupBy("hash").count().where(F.col("count") >= least).select("hash"), "hashes")
-    return F.broadcast(found) if found.count() <= MOST_HASHES else None
 
-
-def _only(windows: DataFrame, frequent: DataFrame, *words: str) -> DataFrame:
-    """Take the last of ``words`` out of windows in which these words are not frequent in a row."""
-    known = frequent.select(F.col("hash").alias("_hash"))
-    joined = windows.join(known, _named(*words) == F.col("_hash"), "left")
-    whole = reduce(Column.__and__, [F.col(word).isNotNull() for word in words], F.col("_hash").isNotNull())
-    return joined.withColumn(words[-1], F.when(whole, F.col(words[-1]))).drop("_hash")
-
-
-def _cut_at_rare_words(documents: DataFrame, least: int) -> DataFrame:
-    """Windows that end before one, two or three words too rare for any phrase that holds them to be frequent.
-
-    This leaves far fewer different windows to count. Equal hashes of different words can only leave a
-    window longer, and where frequent ones are too many to send to every task, windows stay whole.
-    """
-    hashes = F.array(_named("w1"), F.when(F.col("w2").isNotNull(), _named("w1", "w2")))
-    pairs = _windows(documents, 2).select(F.explode(hashes).alias("hash"))
-    short = _frequent(pairs.where("hash is not null"), least)
-    windows = _windows(documents, MOST_WORDS)
-    if short is None:
-        return windows
-    triples = _only(_only(_windows(documents, 3), short, "w1", "w2"), short, "w2", "w3").where("w3 is not null")
-    long = _frequent(triples.select(_named("w1", "w2", "w3").alias("hash")), least)
-    windows = _only(_only(windows, short, "w1"), short, "w1", "w2")
-    if long is None:
-        return _only(_only(windows, short, "w2", "w3"), short, "w3", "w4")
-    return _only(_only(windows, long, "w1", "w2", "w3"), long, "w2", "w3", "w4")
+def _beginnings(windows: DataFrame, least: int, *keys: str) -> DataFrame:
+    """Count whole windows, then sum up their beginnings; ``words`` tells how many words of a window are left."""
+    counted = windows.groupBy(*keys, *WORDS).count()
+    summed = counted.rollup(*keys, *WORDS).agg(F.sum("count").alias("count"), F.grouping_id().alias("summed"))
+    summed = summed.withColumn("words", F.lit(MOST_WORDS) - F.bit_count("summed")).drop("summed")
+    # The last word that is left must be one, not padding.
+    return summed.where((F.col("count") >= least) & (F.col("words") >= 1) & F.get(F.array(*WORDS), F.col("words") - 1).isNotNull())
 
 
 def count_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -92,19 +125,33 @@ def count_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     Reads ``text`` and ``lang`` (null: ``und``). Returns ``lang``, ``phrase`` (joined by spaces), ``words``
     and ``count``, and for each language a row with 0 words and a null phrase that counts all its words.
     Letters A to Z are lower-cased; the signs ``.,;:!?`` and line ends end a piece of text.
+
+    Where frequent words are too many to send to every task, words travel as they are; where frequent
+    pairs are, windows don't end at rare ones. Both shuffle more and count the same.
     """
-    # One string for each window is less to shuffle than four.
-    windows = _cut_at_rare_words(documents, least).select("lang", F.concat_ws(" ", *WORDS).alias("window"))
-    split = F.split("window", " ")
-    columns = [F.nullif(F.get(split, F.lit(k)), F.lit("")).alias(word) for k, word in enumerate(WORDS)]
-    counted = windows.groupBy("lang", "window").count().select("lang", *columns, "count")
-    summed = counted.rollup("lang", *WORDS).agg(F.sum("count").alias("count"), F.grouping_id().alias("summed"))
-    # One column more is summed over at each level; the last one that is left must be a word, not padding.
-    words = F.array_size(F.array_compact(F.array(*WORDS)))
-    level = F.lit(MOST_WORDS) - F.bit_count("summed")
-    whole = summed.where((level >= 0) & (words == level) & ((F.col("count") >= least) | (level == 0)))
-    phrase = F.when(words > 0, F.concat_ws(" ", *WORDS))
-    return whole.select("lang", phrase.alias("phrase"), words.alias("words"), "count")
+    bound_batches(documents.sparkSession)
+    texts = documents.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text").where("text is not null")
+    words = texts.mapInArrow(_count_words, "lang string, word binary, count long")
+    words = saved(words.groupBy("lang", "word").agg(F.sum("count").alias("count")), "words")
+    sizes = words.groupBy("lang").agg(F.sum("count").alias("count"))
+    sizes = sizes.select("lang", F.lit(None).cast("string").alias("phrase"), F.lit(0).alias("words"), "count")
+
+    frequent = words.where(F.col("count") >= least)
+    if frequent.count() > MOST_NUMBERED:
+        phrases = _beginnings(_plain_windows(texts), least, "lang")
+        return phrases.select("lang", F.concat_ws(" ", *WORDS).alias("phrase"), "words", "count").unionByName(sizes)
+
+    numbers = with_positions(frequent, "number", F.col("count").desc(), F.col("lang"), F.col("word"))
+    numbers = numbers.withColumn("number", F.col("number") + 1)
+    pairs = _numbered_windows(texts, numbers, 2).where("w2 is not null").groupBy("w1", "w2").count()
+    pairs = saved(pairs.where(F.col("count") >= least).select("w1", "w2"), "pairs")
+    windows = _numbered_windows(texts, numbers, MOST_WORDS, pairs if pairs.count() <= MOST_PAIRS else None)
+    phrases = _beginnings(windows, least)
+    for word in WORDS:
+        name = numbers.select(F.col("number").alias(word), F.col("word").cast("string").alias(f"{word}_name"), F.col("lang").alias(f"{word}_lang"))
+        phrases = phrases.join(name, word, "left")
+    phrase = F.concat_ws(" ", *(f"{word}_name" for word in WORDS))
+    return phrases.select(F.col("w1_lang").alias("lang"), phrase.alias("phrase"), "words", "count").unionByName(sizes)
 
 
 def _part(first: Column | int, size: Column | int) -> Column:

@@ -49,9 +49,10 @@ def texts(seed: int) -> list[tuple]:
     return odd + made + made[:5]
 
 
-@pytest.mark.parametrize(("least", "best", "hashes"), [(30, 2000, 1_000_000), (3, 40, 1_000_000), (3, 2000, 30), (3, 2000, 0)])
-def test_phrases_equal_those_counted_one_by_one(spark, monkeypatch, least, best, hashes):
-    monkeypatch.setattr(collocations, "MOST_HASHES", hashes)
+@pytest.mark.parametrize(("least", "best", "numbered", "pairs"), [(30, 2000, 100, 1000), (3, 40, 100, 1000), (3, 2000, 100, 0), (3, 2000, 0, 0)])
+def test_phrases_equal_those_counted_one_by_one(spark, monkeypatch, least, best, numbered, pairs):
+    monkeypatch.setattr(collocations, "MOST_NUMBERED", numbered)
+    monkeypatch.setattr(collocations, "MOST_PAIRS", pairs)
     rows = texts(least)
     documents = spark.createDataFrame([(*row, 1) for row in rows], "text string, lang string, count int").repartition(3)
     found = mine_collocations(documents, least, best)
