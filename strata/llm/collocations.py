@@ -19,6 +19,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ BEST = 2_000
 MOST_NUMBERED = 2_000_000
 MOST_PAIRS = 4_000_000
 SHARES = 64
+# Texts worked on at a time, which bounds the memory of a task.
+SLICE_ROWS = 250
 UNDETERMINED = "und"
 
 PIECE_END = r"[.,;:!?\n-\r]"
@@ -46,8 +49,8 @@ def _split(text: bytes) -> list[bytes]:
     return text.translate(PLAIN).replace(b"\n", b" \n ").split(b" ")
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
-    return zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist())
+def _texts(rows: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    return zip(rows["lang"].to_pylist(), rows["text"].cast(pa.binary()).to_pylist())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,39 +64,53 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["lang", "word", "count"])
 
 
-def _numbered_windows(texts: DataFrame, numbers: DataFrame, size: int, pairs: DataFrame | None = None) -> DataFrame:
+def _shipped_numbers(numbers: DataFrame) -> Broadcast:
+    """The number of each word by language. Empty words between spaces have -1, which leaves them out."""
+    known = defaultdict(lambda: {b"": -1})
+    table = numbers.select("lang", "word", "number").toArrow()
+    for lang, word, number in zip(*(column.to_pylist() for column in table.columns)):
+        known[lang][word] = number
+    return numbers.sparkSession.sparkContext.broadcast(dict(known))
+
+
+def _shipped_pairs(pairs: DataFrame) -> Broadcast:
+    """Sorted pairs of numbers, each as one number."""
+    joined = pairs.select((F.shiftleft("w1", 32) + F.col("w2")).alias("pair")).toArrow()["pair"].to_numpy()
+    return pairs.sparkSession.sparkContext.broadcast(np.sort(joined))
+
+
+def _end_at_rare_pairs(row: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Put a 0 between any two numbers that are no frequent pair."""
+    both = (row[:-1] << 32) + row[1:]
+    at = np.searchsorted(pairs, both)
+    known = np.append(pairs, -1)[at] == both
+    return np.insert(row, np.flatnonzero(~known & (row[:-1] > 0) & (row[1:] > 0)) + 1, 0)
+
+
+def _numbered_windows(texts: DataFrame, numbers: Broadcast, size: int, pairs: Broadcast | None = None) -> DataFrame:
     """(w1, w2, ...) for every numbered word of every text, null from where the piece of text, or what is frequent in it, ends."""
-    known = defaultdict(dict)
-    for lang, word, number in numbers.select("lang", "word", "number").toPandas().itertuples(index=False):
-        known[lang][bytes(word)] = number
-    joined = None if pairs is None else np.sort(pairs.select(F.shiftleft("w1", 32) + F.col("w2")).toPandas().iloc[:, 0].to_numpy(np.int64))
-    shipped = texts.sparkSession.sparkContext.broadcast((dict(known), joined))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, joined = shipped.value
-        # Empty words between spaces are left out; all else without a number ends the piece.
-        known = {lang: words | {b"": -1} for lang, words in known.items()}
+        known, ended = numbers.value, np.zeros(1, np.int64)
         for batch in batches:
-            found = [np.zeros(0, np.int64)]
-            for lang, text in _texts(batch):
-                if lang in known:
-                    words = _split(text)
-                    found += [np.fromiter(map(known[lang].get, words, repeat(0)), np.int64, len(words)), np.zeros(1, np.int64)]
-            row = np.concatenate(found)
-            row = row[row >= 0]
-            if joined is not None and len(row):
-                both = (row[:-1] << 32) + row[1:]
-                at = np.searchsorted(joined, both)
-                rare = joined[np.minimum(at, len(joined) - 1)] != both if len(joined) else np.ones(len(both), bool)
-                row = np.insert(row, np.flatnonzero(rare & (row[:-1] > 0) & (row[1:] > 0)) + 1, 0)
-            padded = np.concatenate([row, np.zeros(size, np.int64)])
-            starts = np.flatnonzero(row)
-            columns, ended = [], np.zeros(len(starts), bool)
-            for k in range(size):
-                word = padded[starts + k]
-                ended = ended | (word == 0)
-                columns.append(pa.array(word, pa.int64(), mask=ended))
-            yield pa.record_batch(columns, WORDS[:size])
+            for first in range(0, batch.num_rows, SLICE_ROWS):
+                found = [ended]
+                for lang, text in _texts(batch.slice(first, SLICE_ROWS)):
+                    if lang in known:
+                        words = _split(text)
+                        # A word without a number ends the piece, as line ends do.
+                        found += [np.fromiter(map(known[lang].get, words, repeat(0)), np.int64, len(words)), ended]
+                row = np.concatenate(found)
+                row = row[row >= 0]
+                if pairs is not None:
+                    row = _end_at_rare_pairs(row, pairs.value)
+                starts, padded = np.flatnonzero(row), np.append(row, np.zeros(size, np.int64))
+                columns, over = [], np.zeros(len(starts), bool)
+                for k in range(size):
+                    word = padded[starts + k]
+                    over = over | (word == 0)
+                    columns.append(pa.array(word, pa.int64(), mask=over))
+                yield pa.record_batch(columns, WORDS[:size])
 
     return texts.mapInArrow(windows, ", ".join(f"{word} long" for word in WORDS[:size]))
 
@@ -143,9 +160,10 @@ def count_phrases(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
     numbers = with_positions(frequent, "number", F.col("count").desc(), F.col("lang"), F.col("word"))
     numbers = numbers.withColumn("number", F.col("number") + 1)
-    pairs = _numbered_windows(texts, numbers, 2).where("w2 is not null").groupBy("w1", "w2").count()
+    shipped = _shipped_numbers(numbers)
+    pairs = _numbered_windows(texts, shipped, 2).where("w2 is not null").groupBy("w1", "w2").count()
     pairs = saved(pairs.where(F.col("count") >= least).select("w1", "w2"), "pairs")
-    windows = _numbered_windows(texts, numbers, MOST_WORDS, pairs if pairs.count() <= MOST_PAIRS else None)
+    windows = _numbered_windows(texts, shipped, MOST_WORDS, _shipped_pairs(pairs) if pairs.count() <= MOST_PAIRS else None)
     phrases = _beginnings(windows, least)
     for word in WORDS:
         name = numbers.select(F.col("number").alias(word), F.col("word").cast("string").alias(f"{word}_name"), F.col("lang").alias(f"{word}_lang"))
