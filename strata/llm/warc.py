@@ -22,9 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.memory import bound_batches
+from strata.llm.ranks import saved
+from strata.operators.joins import broadcast_if_small
 
 CHUNK_BYTES = 1 << 20
 REVISIT_FROM_BYTES = 100
+DIGEST_SHARES = 16
+# Up to so many revisits (some 20 MB) are sent to where the payloads lie.
+SHIPPED_REVISITS = 200_000
 GZIP_LEVEL = 4
 NEWLINE = b"\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -47,20 +52,22 @@ def plan_records(pages: DataFrame) -> DataFrame:
 
     Reads ``page_id``, ``url`` and ``html``; a null html is an empty payload. Of pages with
     equal payloads of at least ``REVISIT_FROM_BYTES``, the one with the smallest page id is
-    the response. Payloads stay in place: only digests of repeated ones are matched.
+    the response. Every row becomes a record: rows that repeat an id are judged by their own payloads, those
+    with the smallest id all being responses, and pages without an id are responses.
+
+    Revisits are found from ids and digests alone and sent to the payloads; only if they are many do payloads
+    move, dealt by page, so that a payload on many pages never lands in one task.
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    digests = pages.select("page_id", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("size"))
-    firsts = (
-        digests.where(F.col("size") >= REVISIT_FROM_BYTES)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("first"), F.count("*").alias("pages"))
-        .where("pages > 1")
-        .drop("pages")
-    )
-    planned = pages.withColumn("digest", F.sha2("payload", 256)).join(firsts, "digest", "left")
-    refers_to = F.when(F.col("first") != F.col("page_id"), F.col("first"))
-    return planned.select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
+    pages = pages.withColumn("digest", F.sha2("payload", 256))
+    digests = pages.where(F.octet_length("payload") >= REVISIT_FROM_BYTES).select("page_id", "digest")
+    firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1")
+    # Pages with one digest are dealt over several tasks.
+    firsts = firsts.select("digest", "refers_to", F.explode(F.sequence(F.lit(0), F.lit(DIGEST_SHARES - 1))).alias("share"))
+    shares = digests.withColumn("share", F.pmod(F.hash("page_id"), F.lit(DIGEST_SHARES)))
+    revisits = shares.join(firsts, ["digest", "share"]).where("refers_to != page_id").select("page_id", "digest", "refers_to")
+    revisits = broadcast_if_small(saved(revisits.distinct(), "revisits"), SHIPPED_REVISITS)
+    return pages.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "digest", "refers_to")
 
 
 def _record_uri(page_id: int | None) -> str:

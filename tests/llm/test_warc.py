@@ -5,6 +5,7 @@ import gzip
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import warc
 
@@ -58,5 +59,31 @@ def test_changed_payload_is_an_error(spark, scratch_dir):
         table.collect()
 
 
+@pytest.mark.parametrize("shipped", [200_000, 0])
+def test_repeated_and_missing_page_ids(spark, monkeypatch, shipped):
+    monkeypatch.setattr(warc, "SHIPPED_REVISITS", shipped)
+    one, other = "a" * 100, "b" * 100
+    rows = [(1, one), (1, one), (1, other), (0, other), (2, one), (2, one), (None, one), (None, "c" * 100), (3, "c" * 100)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").selectExpr("*", "'http://a/' url", "7 refers_to")
+    planned = [(row.page_id, bytes(row.payload).decode(), row.refers_to) for row in warc.plan_records(pages).collect()]
+    refers = [None, None, 0, None, 1, 1, None, None, None]
+    assert sorted(map(repr, planned)) == sorted(repr((*row, to)) for row, to in zip(rows, refers))
+
+
+def test_a_payload_on_most_pages_is_dealt_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc, "SHIPPED_REVISITS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    pages = spark.range(2000).selectExpr("id page_id", "'http://a/' url", "if(id % 10 < 9, repeat('x', 200), repeat(cast(id as string), 100)) html")
+    planned = warc.plan_records(pages.repartition(8)).where("refers_to = 0")
+    try:
+        sizes = planned.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sizes.sum() == 1799
+    assert len(sizes) > 4 and sizes.max() < 600
+
+
 def test_empty_table(spark, scratch_dir):
     assert archived(spark, [], f"{scratch_dir}/archive").count() == 0
