@@ -13,6 +13,9 @@ from strata.sources.raw import MissingTableError, is_missing_path_error
 
 # Rows per INSERT batch when replacing a relational table.
 JDBC_BATCH_ROWS = 500
+# Rows per CSV file of a large table. Quoted values may hold line breaks, so a file is
+# read by one task and must not grow with the table.
+CSV_FILE_ROWS = 500_000
 # CSV dialect: header line, NULL as an empty unquoted field, an empty string as
 # a quoted empty field, quotes doubled inside quoted values, spaces kept.
 CSV_OPTIONS = {
@@ -47,7 +50,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     dimension tables, never for facts.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    most = 0 if single_file else CSV_FILE_ROWS
+    out.write.mode("overwrite").option("maxRecordsPerFile", most).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
