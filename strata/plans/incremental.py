@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import is_positive_amount, parse_iso_date
-from strata.operators.dedupe import dedupe
+from strata.operators.dedupe import split_repeats
+from strata.operators.joins import broadcast_if_small
 from strata.plans import gold, silver
 from strata.plans.refresh import GOLD
 from strata.sources.lake import Lake
 from strata.sources.landed import LandedRows, read_if_written
 from strata.sources.raw import RAW_SCHEMAS
 
+# Layer that notes which customers a batch touched.
+TOUCHED = "touched"
 MONTH = ["sales_year", "sales_month"]
 ORDER_SCHEMA = (
     "order_id string, customer_id string, product_id string, order_date date, quantity int, discount_pct double, "
@@ -38,10 +41,6 @@ def conform_survivors(survivors: DataFrame) -> DataFrame:
     return silver.type_orders(survivors.select(*silver.ORDER_COLUMNS)).filter(is_positive_amount("sales_amount"))
 
 
-def surviving_tickets(raw_tickets: DataFrame) -> DataFrame:
-    return dedupe(raw_tickets.select(*silver.TICKET_COLUMNS), ["ticket_id"])
-
-
 def landed_since(raw: DataFrame, micros: int | None, column: str = "loaded_at") -> DataFrame:
     """Rows at or past the cursor, as a comparison with a timestamp that lets the scan skip files."""
     return raw if micros is None else raw.where(F.col(column) >= F.timestamp_micros(F.lit(micros)))
@@ -59,14 +58,22 @@ def matching(rows: DataFrame, values: DataFrame, how: str = "left_semi") -> Data
     return rows.join(named, same, how)
 
 
-def touched(rows: DataFrame, batch: DataFrame, key: str, by: list[str]) -> DataFrame:
-    """The values of ``by`` in any copy of the keys in a batch."""
-    return matching(rows, batch.select(key)).select(*by).distinct()
+def touched(rows: DataFrame, batch: int, key: str, by: list[str]) -> DataFrame:
+    """The values of ``by`` in any copy of the keys in a batch; ``rows`` have the number of their batch.
+
+    Only repeated keys can have copies in other batches, so only these are looked up.
+    """
+    rows = rows.select(key, *by, "batch")
+    _, repeated = split_repeats(rows, [key])
+    new = F.col("batch") == batch
+    copies = matching(repeated, repeated.where(new).select(key))
+    return rows.where(new).select(*by).union(copies.select(*by)).distinct()
 
 
-def current_rows(rows: DataFrame, values: DataFrame, key: str, newest: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The newest copies that hold one of ``values``, looking only at keys that have such a copy."""
-    return matching(newest(matching(rows, matching(rows, values).select(key))), values)
+def of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows of the given customers if these are few, else all rows: totals are cheaper to pick than rows."""
+    few = broadcast_if_small(customers)
+    return rows if few is customers else matching(rows, few)
 
 
 def with_month(raw_orders: DataFrame) -> DataFrame:
@@ -97,14 +104,13 @@ class MonthlyTable:
 
     def apply(self, raw_orders: DataFrame, batch: int) -> None:
         """Land a batch and replace the months it touches; the same batch again changes nothing."""
-        self.landed.add(silver.surviving_orders(raw_orders), batch)
-        rows = with_month(self.landed.rows())
+        self.landed.add(raw_orders.select(*silver.ORDER_COLUMNS), batch)
         # At most a row for each calendar month.
-        found = touched(rows, self.landed.rows(batch), "order_id", MONTH).collect()
+        found = touched(with_month(self.landed.numbered_rows()), batch, "order_id", MONTH).collect()
         if not found:
             return
         months = self.spark.createDataFrame(found, "sales_year int, sales_month int")
-        orders = current_rows(rows, months, "order_id", lambda copies: with_month(silver.surviving_orders(copies)))
+        orders = matching(with_month(silver.surviving_orders(self.landed.rows())), F.broadcast(months))
         table = self.derive(conform_survivors(orders)).unionByName(months, allowMissingColumns=True)
         writer = table.hint("rebalance", *MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*MONTH).parquet(self.path)
@@ -144,16 +150,18 @@ class CustomerProfileStore:
     def refresh(self, raw_orders: DataFrame, new_tickets: DataFrame) -> None:
         """Fold in orders at or past the stored cursor, and the given ticket rows."""
         batch, cursor = self.orders.position()
-        self.orders.add(silver.surviving_orders(landed_since(raw_orders, cursor)), batch)
-        self.tickets.add(surviving_tickets(new_tickets), batch)
-        orders, tickets, who = self.orders.rows(), self.tickets.rows(), self.customers.select("customer_id")
+        self.orders.add(landed_since(raw_orders, cursor).select(*silver.ORDER_COLUMNS), batch)
+        self.tickets.add(new_tickets.select(*silver.TICKET_COLUMNS), batch)
+        who = self.customers.select("customer_id")
         if batch:
-            buyers = touched(orders, self.orders.rows(batch), "order_id", ["customer_id"])
-            who = buyers.union(touched(tickets, self.tickets.rows(batch), "ticket_id", ["customer_id"])).distinct()
+            buyers = touched(self.orders.numbered_rows(), batch, "order_id", ["customer_id"])
+            askers = touched(self.tickets.numbered_rows(), batch, "ticket_id", ["customer_id"])
+            self.lake.write(buyers.union(askers).distinct(), TOUCHED, "customers", f"{batch:020d}")
+            who = self.lake.read(TOUCHED, "customers")
         fresh = gold.customer_360_from_silver(
             matching(self.customers, who),
-            conform_survivors(current_rows(orders, who, "order_id", silver.surviving_orders)),
-            silver.silver_support_tickets(current_rows(tickets, who, "ticket_id", surviving_tickets)),
+            of_customers(silver.silver_orders(self.orders.rows()), who),
+            of_customers(silver.silver_support_tickets(self.tickets.rows()), who),
         )
         replace_customers(self.lake, "customer_360", batch, who, fresh)
         self.orders.finish(batch, latest_landing(self.orders.rows(batch)))
@@ -174,7 +182,7 @@ def incremental_copy(raw_rows: DataFrame, target: LandedRows) -> None:
     so a landing that shares the last cursor value is never missed.
     """
     batch, cursor = target.position()
-    target.add(silver.surviving_orders(landed_since(raw_rows, cursor)), batch)
+    target.add(landed_since(raw_rows, cursor).select(*silver.ORDER_COLUMNS), batch)
     target.finish(batch, latest_landing(target.rows(batch)))
 
 

@@ -34,9 +34,13 @@ class LandedRows:
 
     def rows(self, batch: int | None = None) -> DataFrame:
         """All landed rows, or those of one batch."""
-        rows = read_if_written(self.spark, f"{self.root}/rows", f"{self.schema}, batch bigint")
+        rows = self.numbered_rows()
         return (rows if batch is None else rows.where(F.col("batch") == batch)).drop("batch")
 
+    def numbered_rows(self) -> DataFrame:
+        """All landed rows with the number of their batch."""
+        return read_if_written(self.spark, f"{self.root}/rows", f"{self.schema}, batch bigint")
+
     def position(self) -> tuple[int, int | None]:
         """Number of the next batch, and the cursor up to which finished batches have read the source."""
         done = read_if_written(self.spark, f"{self.root}/finished", "batch bigint, cursor bigint")

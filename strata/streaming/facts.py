@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold, silver
 from strata.plans.incremental import (
+    TOUCHED,
     conformed_orders_table,
-    current_rows,
+    matching,
+    of_customers,
     replace_customers,
     sales_summary_table,
-    surviving_tickets,
     touched,
 )
 from strata.plans.refresh import GOLD
@@ -52,12 +53,12 @@ def stream_ticket_summary(spark: SparkSession, raw_tickets: DataFrame, root: str
     lake, landed = Lake(spark, root), LandedRows(spark, f"{root}/tickets", RAW_SCHEMAS["support_tickets"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        landed.add(surviving_tickets(batch), batch_id)
-        tickets = landed.rows()
-        who = touched(tickets, landed.rows(batch_id), "ticket_id", ["customer_id"])
-        current = current_rows(tickets, who, "ticket_id", surviving_tickets)
-        fresh = gold.ticket_summary(silver.silver_support_tickets(current))
-        replace_customers(lake, TICKET_SUMMARY, batch_id, who, fresh)
+        landed.add(batch.select(*silver.TICKET_COLUMNS), batch_id)
+        who = touched(landed.numbered_rows(), batch_id, "ticket_id", ["customer_id"])
+        lake.write(who, TOUCHED, "customers", f"{batch_id:020d}")
+        who = lake.read(TOUCHED, "customers")
+        current = of_customers(silver.silver_support_tickets(landed.rows()), who)
+        replace_customers(lake, TICKET_SUMMARY, batch_id, who, matching(gold.ticket_summary(current), who))
 
     run_available(raw_tickets, process, checkpoint)
     if not lake.exists(GOLD, TICKET_SUMMARY):
