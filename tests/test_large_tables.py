@@ -7,6 +7,7 @@ import glob
 from pyspark.sql import functions as F
 
 from strata.jobs.layers import Layers
+from strata.operators import dedupe
 from strata.operators.dedupe import split_repeats
 from strata.plans import gold, silver
 from strata.plans.incremental import CustomerProfileStore, conformed_orders_table
@@ -48,6 +49,12 @@ def test_cells_of_customers_need_no_sort_by_customer(spark):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "KEYS_PER_TASK", 100)
+    _, repeated = split_repeats(spark.range(1000).withColumn("v", F.lit(1)), ["id"])
+    assert ", 11), REPARTITION_BY_NUM" in formatted_plan(repeated)
+
+
 def test_csv_files_do_not_grow_with_the_table(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(files, "CSV_FILE_ROWS", 10)
     rows = spark.range(35).select("id", F.lit("two\nlines").alias("text")).coalesce(1)
