@@ -6,6 +6,7 @@ import glob
 
 from pyspark.sql import functions as F
 
+from strata.jobs import ontology
 from strata.jobs.layers import Layers
 from strata.operators import dedupe
 from strata.operators.dedupe import split_repeats
@@ -55,6 +56,11 @@ def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert ", 11), REPARTITION_BY_NUM" in formatted_plan(repeated)
 
 
+def test_link_of_sales_to_regions_builds_the_summary_once(spark):
+    plan = formatted_plan(ontology.sales_region_relation(spark, data_dir("sf0.001")))
+    assert "sales_summary" in plan and "sales_orders" not in plan
+
+
 def test_csv_files_do_not_grow_with_the_table(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(files, "CSV_FILE_ROWS", 10)
     rows = spark.range(35).select("id", F.lit("two\nlines").alias("text")).coalesce(1)
