@@ -61,11 +61,14 @@ def matching(rows: DataFrame, values: DataFrame, how: str = "left_semi") -> Data
 def touched(rows: DataFrame, batch: int, key: str, by: list[str]) -> DataFrame:
     """The values of ``by`` in any copy of the keys in a batch; ``rows`` have the number of their batch.
 
-    Only repeated keys can have copies in other batches, so only these are looked up.
+    Only repeated keys can have copies in other batches, so only these are looked up, and none if
+    there is no other batch.
     """
     rows = rows.select(key, *by, "batch")
-    _, repeated = split_repeats(rows, [key])
     new = F.col("batch") == batch
+    if rows.where(~new).isEmpty():
+        return rows.select(*by).distinct()
+    _, repeated = split_repeats(rows, [key])
     copies = matching(repeated, repeated.where(new).select(key))
     return rows.where(new).select(*by).union(copies.select(*by)).distinct()
 

@@ -11,7 +11,7 @@ from strata.jobs.layers import Layers
 from strata.operators import dedupe
 from strata.operators.dedupe import split_repeats
 from strata.plans import gold, silver
-from strata.plans.incremental import CustomerProfileStore, conformed_orders_table
+from strata.plans.incremental import CustomerProfileStore, conformed_orders_table, touched
 from strata.sources import files
 from tests.conftest import data_dir
 from tests.test_plans import formatted_plan
@@ -56,6 +56,13 @@ def test_repeated_keys_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert ", 11), REPARTITION_BY_NUM" in formatted_plan(repeated)
 
 
+def test_a_lone_batch_is_not_searched_for_older_copies(spark):
+    rows = spark.range(20).select("id", (F.col("id") % 3).alias("v"), F.lit(0).alias("batch"))
+    found = touched(rows, 0, "id", ["v"])
+    assert "Join" not in formatted_plan(found)
+    assert sorted(r.v for r in found.collect()) == [0, 1, 2]
+
+
 def test_link_of_sales_to_regions_builds_the_summary_once(spark):
     plan = formatted_plan(ontology.sales_region_relation(spark, data_dir("sf0.001")))
     assert "sales_summary" in plan and "sales_orders" not in plan
