@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import is_positive_amount, parse_iso_date
-from strata.operators.dedupe import split_repeats
+from strata.operators.dedupe import repeat_marks, split_repeats
 from strata.operators.joins import broadcast_if_small
 from strata.plans import gold, silver
 from strata.plans.refresh import GOLD
@@ -58,17 +58,17 @@ def matching(rows: DataFrame, values: DataFrame, how: str = "left_semi") -> Data
     return rows.join(named, same, how)
 
 
-def touched(rows: DataFrame, batch: int, key: str, by: list[str]) -> DataFrame:
+def touched(rows: DataFrame, batch: int, key: str, by: list[str], marks: DataFrame | None = None) -> DataFrame:
     """The values of ``by`` in any copy of the keys in a batch; ``rows`` have the number of their batch.
 
     Only repeated keys can have copies in other batches, so only these are looked up, and none if
-    there is no other batch.
+    there is no other batch. ``marks`` are the ``repeat_marks`` of the keys, if they are known already.
     """
     rows = rows.select(key, *by, "batch")
     new = F.col("batch") == batch
     if rows.where(~new).isEmpty():
         return rows.select(*by).distinct()
-    _, repeated = split_repeats(rows, [key])
+    _, repeated = split_repeats(rows, [key], marks)
     copies = matching(repeated, repeated.where(new).select(key))
     return rows.where(new).select(*by).union(copies.select(*by)).distinct()
 
@@ -108,12 +108,16 @@ class MonthlyTable:
     def apply(self, raw_orders: DataFrame, batch: int) -> None:
         """Land a batch and replace the months it touches; the same batch again changes nothing."""
         self.landed.add(raw_orders.select(*silver.ORDER_COLUMNS), batch)
+        marks = repeat_marks(self.landed.rows(), ["order_id"]).persist()
         # At most a row for each calendar month.
-        found = touched(with_month(self.landed.numbered_rows()), batch, "order_id", MONTH).collect()
-        if not found:
-            return
-        months = self.spark.createDataFrame(found, "sales_year int, sales_month int")
-        orders = matching(with_month(silver.surviving_orders(self.landed.rows())), F.broadcast(months))
+        found = touched(with_month(self.landed.numbered_rows()), batch, "order_id", MONTH, marks).collect()
+        if found:
+            self.replace_months(self.spark.createDataFrame(found, "sales_year int, sales_month int"), marks)
+        marks.unpersist()
+
+    def replace_months(self, months: DataFrame, marks: DataFrame) -> None:
+        """Store the given months anew from the newest copies of all landed orders."""
+        orders = matching(with_month(silver.surviving_orders(self.landed.rows(), marks)), F.broadcast(months))
         table = self.derive(conform_survivors(orders)).unionByName(months, allowMissingColumns=True)
         writer = table.hint("rebalance", *MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*MONTH).parquet(self.path)

@@ -10,7 +10,7 @@ from strata.jobs import ontology
 from strata.jobs.layers import Layers
 from strata.operators import dedupe
 from strata.operators.dedupe import split_repeats
-from strata.plans import gold, silver
+from strata.plans import gold, incremental, silver
 from strata.plans.incremental import CustomerProfileStore, conformed_orders_table, touched
 from strata.sources import files
 from tests.conftest import data_dir
@@ -63,6 +63,19 @@ def test_a_lone_batch_is_not_searched_for_older_copies(spark):
     assert sorted(r.v for r in found.collect()) == [0, 1, 2]
 
 
+def test_a_batch_looks_for_repeated_orders_once(spark, scratch_dir, monkeypatch):
+    calls = []
+    marks = dedupe.repeat_marks
+    for module in (dedupe, incremental):
+        monkeypatch.setattr(module, "repeat_marks", lambda *args: calls.append(args) or marks(*args))
+    orders = Layers(spark, data_dir("odd")).raw.sales_orders
+    store = conformed_orders_table(spark, scratch_dir)
+    for batch in (0, 1):
+        store.apply(orders, batch)
+        assert len(calls) == batch + 1
+    assert store.read().count() == silver.silver_orders(orders).count()
+
+
 def test_link_of_sales_to_regions_builds_the_summary_once(spark):
     plan = formatted_plan(ontology.sales_region_relation(spark, data_dir("sf0.001")))
     assert "sales_summary" in plan and "sales_orders" not in plan
