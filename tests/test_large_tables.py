@@ -76,6 +76,20 @@ def test_a_batch_looks_for_repeated_orders_once(spark, scratch_dir, monkeypatch)
     assert store.read().count() == silver.silver_orders(orders).count()
 
 
+def test_summary_sums_orders_per_category_before_they_meet_customers(spark):
+    lay = Layers(spark, data_dir("sf0.001"))
+    sums = [line for line in formatted_plan(lay.sales_summary).splitlines() if line.startswith("Keys")]
+    assert any("category" in line for line in sums) and not any("product_id" in line and "sales_year" in line for line in sums)
+
+
+def test_a_large_catalogue_gives_the_same_summary(spark, monkeypatch):
+    lay = Layers(spark, data_dir("odd"))
+    expected = lay.sales_summary.collect()
+    monkeypatch.setattr(gold, "broadcast_if_small", lambda products: products)
+    found = gold.sales_summary_from_orders(lay.orders, lay.customers, lay.products).collect()
+    assert sorted(map(str, found)) == sorted(map(str, expected))
+
+
 def test_link_of_sales_to_regions_builds_the_summary_once(spark):
     plan = formatted_plan(ontology.sales_region_relation(spark, data_dir("sf0.001")))
     assert "sales_summary" in plan and "sales_orders" not in plan
