@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.ranks import saved, with_positions
-from strata.llm.tokens import ID_BYTES, token_ids
+from strata.llm.tokens import FEW_REMEMBERED_WORDS, ID_BYTES, REMEMBERED_WORDS, token_ids
 
 CAPACITY = 2048
 END_ID = 0
@@ -76,14 +76,15 @@ def match_classes(counts: Mapping[int, int], capacity: int) -> Placements:
     return rules
 
 
-def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID,
+                 remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Each document's token ids, then ``end_id``, cut into pieces of at most ``capacity``.
 
     Replaces ``text`` by ``piece`` (from 0), ``start`` (ids of the document before it),
     ``length`` and ``ids`` (little-endian 32-bit). A null or empty text has one piece: the end id.
     """
     end = F.lit(end_id.to_bytes(ID_BYTES, "little"))
-    ids = token_ids(documents.sparkSession, F.col("text"), tokenizer_path)
+    ids = token_ids(documents.sparkSession, F.col("text"), tokenizer_path, remembered_words)
     kept = [c for c in documents.columns if c not in ("text", "piece", "start", "length", "ids")]
     encoded = documents.withColumn("_ids", ids).select(*kept, F.concat("_ids", end).alias("_ids"))
     size = (F.octet_length("_ids") / ID_BYTES).cast("long")
@@ -138,9 +139,10 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = CA
 def pack_with_ids(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """As ``pack_documents``, but each piece keeps its ``ids``, so that ``sequences`` can join them.
 
-    Pieces are placed without their ids, which then travel once.
+    Pieces are placed without their ids, which then travel once. Tasks remember few words, since
+    this is a late step of long runs, whose processes are large already.
     """
-    pieces = token_pieces(documents, tokenizer_path, capacity).withColumn("_piece", F.monotonically_increasing_id())
+    pieces = token_pieces(documents, tokenizer_path, capacity, remembered_words=FEW_REMEMBERED_WORDS).withColumn("_piece", F.monotonically_increasing_id())
     pieces = saved(pieces, "pieces")
     return pack(pieces.drop("ids"), capacity).join(pieces.select("_piece", "ids"), "_piece").drop("_piece")
 

@@ -26,6 +26,8 @@ from strata.llm.memory import bound_batches
 ID_BYTES = 4
 # Some 200 MB of words and ids.
 REMEMBERED_WORDS = 1_000_000
+# Some 40 MB, for tasks that share their memory with what earlier steps left behind.
+FEW_REMEMBERED_WORDS = 200_000
 LONGEST_REMEMBERED = 64
 # Results go back in slices of so many texts, so that a task never holds those of a whole batch.
 SLICE_ROWS = 256
@@ -61,7 +63,8 @@ class WordwiseEncoder:
     The string of a special token in a text becomes that token.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
+        self._most = remembered_words
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -122,16 +125,16 @@ class WordwiseEncoder:
     def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
         """The ids of each text in order; a null text has none."""
         for text in texts:
-            if len(self._known) > REMEMBERED_WORDS:
+            if len(self._known) > self._most:
                 self._known.clear()
             yield b"".join(map(self._ids, self._parts(text or "")))
 
 
 @lru_cache(2)
-def encoder(definition: str) -> WordwiseEncoder:
+def encoder(definition: str, remembered_words: int = REMEMBERED_WORDS) -> WordwiseEncoder:
     """The encoder of this process for a tokenizer definition."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordwiseEncoder(definition)
+    return WordwiseEncoder(definition, remembered_words)
 
 
 def read_definition(tokenizer_path: str) -> str:
@@ -139,14 +142,17 @@ def read_definition(tokenizer_path: str) -> str:
     return Path(tokenizer_path).read_text(encoding="utf-8")
 
 
-def token_ids(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
-    """Binary column of little-endian 32-bit ids of each whole text; null texts give an empty value."""
+def token_ids(spark: SparkSession, text: Column, tokenizer_path: str, remembered_words: int = REMEMBERED_WORDS) -> Column:
+    """Binary column of little-endian 32-bit ids of each whole text; null texts give an empty value.
+
+    Each Python process keeps the ids of about ``remembered_words`` words; fewer take less memory and more time.
+    """
     bound_batches(spark)
     definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = encoder(definition.value)
+        own = encoder(definition.value, remembered_words)
         for texts in batches:
             for first in range(0, len(texts), SLICE_ROWS):
                 yield pd.Series(list(own.encode(texts.iloc[first : first + SLICE_ROWS].tolist())), dtype=object)

@@ -62,6 +62,14 @@ def test_ids_of_random_texts_equal_the_tokenizers_own(name):
         assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == expected_ids(name, text, 0)[:-1], text
 
 
+def test_few_remembered_words_give_the_same_ids():
+    definition = tokens.read_definition(tokenizer_path("word_bpe_49k.json"))
+    texts = [f"word{n} and again word{n % 7}, then more" for n in range(200)]
+    few = tokens.WordwiseEncoder(definition, remembered_words=20)
+    assert list(few.encode(texts)) == list(tokens.WordwiseEncoder(definition).encode(texts))
+    assert len(few._known) < 40
+
+
 def test_each_text_is_tokenized_once(documents):
     pieces = token_pieces(documents, tokenizer_path("word_bpe_49k.json"))
     plan = pieces._jdf.queryExecution().executedPlan().toString()
