@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.columns import exact_sum
-from strata.operators.joins import hot_keys
+from strata.operators.joins import hashed_or_broadcast, hot_keys
 from strata.plans import gold, silver
 from strata.session import run_id
 from strata.sources.csv_types import land_typed
@@ -67,7 +67,7 @@ def build_silver(spark: SparkSession, raw: RawTables, lake: Lake) -> list[tuple[
     out.append(("support_tickets", lake.write(silver.silver_support_tickets(inputs["support_tickets"]), SILVER,
                                               "support_tickets")))
     hot = hot_keys(lake.read(SILVER, "orders").select("customer_id"), "customer_id")
-    fact = silver.customer_orders(lake.read(SILVER, "orders"), lake.read(SILVER, "customers"),
+    fact = silver.customer_orders(lake.read(SILVER, "orders"), hashed_or_broadcast(lake.read(SILVER, "customers")),
                                   lake.read(SILVER, "products"), hot)
     out.append(("customer_orders", lake.write(fact, SILVER, "customer_orders")))
     return out
@@ -80,7 +80,7 @@ def build_gold(lake: Lake) -> list[tuple[str, int]]:
     for t in needed:
         frames[t] = lake.read(SILVER, t)
     out, version = [], run_id()
-    summary = gold.sales_summary(frames["customer_orders"])
+    summary = gold.sales_summary_from_fact(frames["customer_orders"], frames["customers"])
     out.append(("sales_summary", lake.write(summary, GOLD, "sales_summary", version)))
     profiles = gold.customer_360_from_silver(frames["customers"], frames["orders"], frames["support_tickets"])
     out.append(("customer_360", lake.write(profiles, GOLD, "customer_360", version)))

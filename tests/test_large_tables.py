@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import glob
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import ontology
 from strata.jobs.layers import Layers
 from strata.operators import dedupe
 from strata.operators.dedupe import split_repeats
+from strata.operators.joins import hashed_or_broadcast
 from strata.plans import gold, incremental, silver
 from strata.plans.incremental import CustomerProfileStore, conformed_orders_table, touched
 from strata.sources import files
@@ -102,3 +105,23 @@ def test_csv_files_do_not_grow_with_the_table(spark, scratch_dir, monkeypatch):
     files.write_csv(rows, f"{scratch_dir}/one", single_file=True)
     assert [len(glob.glob(f"{scratch_dir}/{name}/*.csv")) for name in ("many", "one")] == [4, 1]
     assert files.read_csv(spark, f"{scratch_dir}/many", rows.schema).count() == 35
+
+
+def test_large_side_of_a_lookup_is_not_sorted(spark):
+    rows = spark.range(300_000).withColumn("v", F.col("id") % 7)
+    for known, join in ((100_001, "ShuffledHashJoin"), (100, "BroadcastHashJoin")):
+        found = rows.join(hashed_or_broadcast(spark.range(known)), "id")
+        plan = formatted_plan(found)
+        assert join in plan and "SortMergeJoin" not in plan
+        assert found.count() == known
+
+
+def test_summary_of_the_fact_groups_orders_by_few_columns(spark):
+    lay = Layers(spark, data_dir("odd"))
+    summary = gold.sales_summary_from_fact(lay.customer_orders, lay.customers)
+    by_customer = re.findall(r"hashpartitioning\(([^()]*customer_id[^()]*)\)", formatted_plan(summary))
+    assert by_customer and not any("geo#" in keys for keys in by_customer)
+    got, expected = ({tuple(r)[:8]: tuple(r)[8:] for r in s.collect()} for s in (summary, gold.sales_summary(lay.customer_orders)))
+    assert got.keys() == expected.keys()
+    for cell, values in got.items():
+        assert values == pytest.approx(expected[cell])
