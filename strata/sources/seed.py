@@ -52,6 +52,11 @@ def choose(values: Sequence, index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), (index + 1).cast("int"))
 
 
+def padded_id(prefix: str, number: Column) -> Column:
+    """An id such as ``O-000000000042`` for a number of at most 12 digits."""
+    return F.concat(F.lit(prefix), F.lpad(number.cast("string"), 12, "0"))
+
+
 def dense_index(df: DataFrame, key: str, index: str = "idx") -> DataFrame:
     """Number the distinct ``key`` values 0..n-1 in key order, without a single-task window.
 
@@ -119,7 +124,7 @@ def seed_raw_tables(spark: SparkSession, regions: DataFrame, products: DataFrame
     cid = F.col("id")
     base_cust = spark.range(customers).select(
         cid,
-        F.format_string("C-%012d", cid).alias("customer_id"),
+        padded_id("C-", cid).alias("customer_id"),
         F.concat_ws(" ", choose(NAME_STEMS, pick(seed, "stem", len(NAME_STEMS), cid)),
                     choose(NAME_SUFFIXES, pick(seed, "suffix", len(NAME_SUFFIXES), cid))).alias("customer_name"),
         choose(SEGMENTS, pick(seed, "segment", len(SEGMENTS), cid)).alias("segment"),
@@ -140,8 +145,8 @@ def seed_raw_tables(spark: SparkSession, regions: DataFrame, products: DataFrame
     day = pick(seed, "order_day", DAY_SPAN, oid).cast("int")
     order_base = spark.range(orders).select(
         oid,
-        F.format_string("O-%012d", oid).alias("order_id"),
-        F.format_string("C-%012d", pick(seed, "order_customer", customers, oid)).alias("customer_id"),
+        padded_id("O-", oid).alias("order_id"),
+        padded_id("C-", pick(seed, "order_customer", customers, oid)).alias("customer_id"),
         pick(seed, "order_product", n_products, oid).alias("_product"),
         F.date_add(F.lit(FIRST_DAY).cast("date"), day).alias("_day"),
         (pick(seed, "quantity", 8, oid) + 1).alias("quantity"),
@@ -154,7 +159,7 @@ def seed_raw_tables(spark: SparkSession, regions: DataFrame, products: DataFrame
     net = F.round(F.coalesce(F.col("list_price"), F.lit(0.0)) * F.col("quantity") * (1 - F.col("discount_pct")), 2)
     orders_df = order_base.join(products_b, "_product").select(
         "order_id", "customer_id", "product_id",
-        F.date_format("_day", "yyyy-MM-dd").alias("order_date"),
+        F.col("_day").cast("string").alias("order_date"),
         F.col("quantity").cast("bigint").alias("quantity"),
         "discount_pct",
         net.alias("sales_amount"),
@@ -167,8 +172,8 @@ def seed_raw_tables(spark: SparkSession, regions: DataFrame, products: DataFrame
     is_open = pick(seed, "open", 100, tid) < 15
     close_after = (pick(seed, "close", MOST_DAYS_TO_CLOSE, tid) + 1).cast("int")
     tickets_df = spark.range(tickets).select(
-        F.format_string("T-%012d", tid).alias("ticket_id"),
-        F.format_string("C-%012d", pick(seed, "ticket_customer", customers, tid)).alias("customer_id"),
+        padded_id("T-", tid).alias("ticket_id"),
+        padded_id("C-", pick(seed, "ticket_customer", customers, tid)).alias("customer_id"),
         F.date_format(opened, "yyyy-MM-dd").alias("opened_date"),
         F.when(is_open, F.lit(None).cast("string")).otherwise(
             F.date_format(F.date_add(opened, close_after), "yyyy-MM-dd")).alias("closed_date"),

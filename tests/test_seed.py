@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.jobs import storage
 from strata.plans import silver
 from strata.sources.raw import RawTables
 from strata.plans.refresh import StageFailedError, seeded_refresh
 from strata.sources.lake import Lake
-from strata.sources.seed import dense_index, seed_raw_tables
+from strata.sources.seed import dense_index, padded_id, seed_raw_tables
 from tests.conftest import data_dir
 
 
@@ -19,6 +20,12 @@ def test_dense_index_numbers_keys_in_order(spark):
     assert got == [(f"k{i:03d}", i) for i in range(57)]
 
 
+def test_ids_are_padded_to_twelve_digits(spark):
+    numbers = [0, 42, 999_999_999_999]
+    ids = spark.createDataFrame([(n,) for n in numbers], "n bigint").select(padded_id("O-", F.col("n"))).collect()
+    assert [r[0] for r in ids] == [f"O-{n:012d}" for n in numbers]
+
+
 def test_seed_is_repeatable_sized_and_referentially_valid(spark):
     raw = RawTables(spark, data_dir("odd"))
     regions = silver.silver_regions(raw.regions)
