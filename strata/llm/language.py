@@ -171,5 +171,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shipped = documents.sparkSession.sparkContext.broadcast(model)
 
     judge = F.pandas_udf(_in_slices(lambda texts: _judge(shipped.value, texts)), "lang_pred string, score double")
+    # Else a filter by the language moves below the column, and each task judges every text twice, in two processes.
+    judge = judge.asNondeterministic()
     judged = documents.withColumn("_judged", judge("text"))
     return judged.withColumns({c: F.col(f"_judged.{c}") for c in ("lang_pred", "score")}).drop("_judged")

@@ -52,6 +52,12 @@ def test_language_without_training_rows(spark, languages):
     assert identify_language(languages.where("false"), model).count() == 0
 
 
+def test_texts_are_judged_once_if_filtered_by_language(languages, capsys):
+    model = train_language_model(languages.where("lang = 'en'"))
+    identify_language(languages, model).where("lang_pred != 'und'").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_one_language_needs_no_choice(spark, languages):
     model = train_language_model(languages.where("lang = 'en'"))
     assert identify_language(languages.where("doc_id = 1"), model).first().lang_pred == "en"
