@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.functions.columns import exact_sum
 from strata.operators.joins import hashed_or_broadcast, hot_keys
 from strata.plans import gold, silver
-from strata.session import run_id
+from strata.session import at_once, run_id
 from strata.sources.csv_types import land_typed
 from strata.sources.files import read_csv
 from strata.sources.lake import Lake
@@ -57,20 +57,25 @@ def land_csv(spark: SparkSession, delivery: str, lake: Lake, tables: Sequence[st
 def build_silver(spark: SparkSession, raw: RawTables, lake: Lake) -> list[tuple[str, int]]:
     """Write the six conformed tables; returns (name, rows written) in write order."""
     inputs = {t: raw[t] for t in SOURCE_TABLES}
-    out = []
-    out.append(("regions", lake.write(silver.silver_regions(inputs["regions"]), SILVER, "regions")))
-    out.append(("products", lake.write(silver.silver_products(inputs["products"]), SILVER, "products")))
-    regions = lake.read(SILVER, "regions")
-    out.append(("customers", lake.write(silver.silver_customers(inputs["customers"], regions), SILVER,
-                                        "customers")))
-    out.append(("orders", lake.write(silver.silver_orders(inputs["sales_orders"]), SILVER, "orders")))
-    out.append(("support_tickets", lake.write(silver.silver_support_tickets(inputs["support_tickets"]), SILVER,
-                                              "support_tickets")))
+    rows: dict[str, int] = {}
+
+    def write(name: str, table: Callable[[], DataFrame]) -> None:
+        rows[name] = lake.write(table(), SILVER, name)
+
+    def write_regions_and_customers() -> None:
+        write("regions", lambda: silver.silver_regions(inputs["regions"]))
+        write("customers", lambda: silver.silver_customers(inputs["customers"], lake.read(SILVER, "regions")))
+
+    at_once(spark, [
+        lambda: write("orders", lambda: silver.silver_orders(inputs["sales_orders"])),
+        write_regions_and_customers,
+        lambda: write("support_tickets", lambda: silver.silver_support_tickets(inputs["support_tickets"])),
+        lambda: write("products", lambda: silver.silver_products(inputs["products"])),
+    ])
     hot = hot_keys(lake.read(SILVER, "orders").select("customer_id"), "customer_id")
-    fact = silver.customer_orders(lake.read(SILVER, "orders"), hashed_or_broadcast(lake.read(SILVER, "customers")),
-                                  lake.read(SILVER, "products"), hot)
-    out.append(("customer_orders", lake.write(fact, SILVER, "customer_orders")))
-    return out
+    write("customer_orders", lambda: silver.customer_orders(
+        lake.read(SILVER, "orders"), hashed_or_broadcast(lake.read(SILVER, "customers")), lake.read(SILVER, "products"), hot))
+    return [(t, rows[t]) for t in SILVER_TABLES]
 
 
 def build_gold(lake: Lake) -> list[tuple[str, int]]:
@@ -79,14 +84,19 @@ def build_gold(lake: Lake) -> list[tuple[str, int]]:
     frames = {}
     for t in needed:
         frames[t] = lake.read(SILVER, t)
-    out, version = [], run_id()
-    summary = gold.sales_summary_from_fact(frames["customer_orders"], frames["customers"])
-    out.append(("sales_summary", lake.write(summary, GOLD, "sales_summary", version)))
-    profiles = gold.customer_360_from_silver(frames["customers"], frames["orders"], frames["support_tickets"])
-    out.append(("customer_360", lake.write(profiles, GOLD, "customer_360", version)))
-    kpis = gold.executive_kpis(lake.read(GOLD, "customer_360"))
-    out.append(("executive_kpis", lake.write(kpis, GOLD, "executive_kpis", version)))
-    return out
+    version = run_id()
+
+    def write_summary() -> list[int]:
+        summary = gold.sales_summary_from_fact(frames["customer_orders"], frames["customers"])
+        return [lake.write(summary, GOLD, "sales_summary", version)]
+
+    def write_profiles_and_kpis() -> list[int]:
+        profiles = gold.customer_360_from_silver(frames["customers"], frames["orders"], frames["support_tickets"])
+        written = lake.write(profiles, GOLD, "customer_360", version)
+        return [written, lake.write(gold.executive_kpis(lake.read(GOLD, "customer_360")), GOLD, "executive_kpis", version)]
+
+    summary_rows, profile_rows = at_once(lake.spark, [write_summary, write_profiles_and_kpis])
+    return list(zip(GOLD_TABLES, summary_rows + profile_rows, strict=True))
 
 
 def run_stages(stages: Sequence[tuple[str, Callable[[], list[tuple[str, int]]]]]) -> list[tuple[str, int]]:

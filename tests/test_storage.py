@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 import os
 import shutil
+import threading
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import storage
 from strata.plans import refresh
+from strata.session import at_once
 from strata.sources import files
 from strata.sources.lake import Lake
 from strata.sources.raw import MissingTableError, RawTables, raw_path
@@ -179,3 +182,24 @@ def test_storage_jobs_match_sql(spark, name):
     job = getattr(storage, name)
     sql = getattr(storage, name.upper() + "_SQL")
     assert_same_rows(job(spark, data_dir("odd")), data_dir("odd"), sql)
+
+
+def test_independent_steps_run_side_by_side(spark):
+    meeting = threading.Barrier(2, timeout=60)
+
+    def step(n: int) -> int:
+        meeting.wait()
+        return spark.range(n).count()
+
+    assert at_once(spark, [partial(step, 3), partial(step, 5)]) == [3, 5]
+
+
+def test_other_steps_end_before_a_failure_is_raised(spark):
+    done = []
+
+    def fail() -> None:
+        raise ValueError("first")
+
+    with pytest.raises(ValueError, match="first"):
+        at_once(spark, [fail, lambda: done.append(spark.range(7).count())])
+    assert done == [7]
