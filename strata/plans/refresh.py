@@ -9,6 +9,7 @@ recomputes from storage, not from raw) and keeps each step's plan small.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +44,7 @@ def copy_sources(spark: SparkSession, source_dir: str, lake: Lake,
     """Full copy of each source table into the raw layer, unchanged, repeats kept."""
     src = RawTables(spark, source_dir)
     frames = {t: src[t] for t in tables}
-    return [(t, lake.write(frames[t], RAW, t)) for t in tables]
+    return list(zip(tables, at_once(spark, [partial(lake.write, frames[t], RAW, t) for t in tables]), strict=True))
 
 
 def land_csv(spark: SparkSession, delivery: str, lake: Lake, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
