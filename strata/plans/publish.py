@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from strata.functions.columns import exact_sum
 from strata.operators.policies import Principal, view_as
 from strata.plans import reports
 from strata.plans.refresh import GOLD
-from strata.session import RECOMMENDED_CONF
+from strata.session import RECOMMENDED_CONF, at_once
 from strata.sources.lake import Lake
 
 REPORTS = "reports"
@@ -38,11 +40,13 @@ def publish_reports(lake: Lake) -> DataFrame:
     A missing aggregate table is an error that names it, raised before anything is written.
     """
     tables = report_tables(*lake.read_together(GOLD, ["sales_summary", "customer_360"]))
-    rows = []
-    for name, (table, measure) in tables.items():
+
+    def write(name: str, table: DataFrame, measure: str | None) -> tuple[str, int, float | None]:
         totals = {"total": exact_sum(F.col(measure).cast("double"))} if measure else {}
         found = lake.write_measured(table, REPORTS, name, totals)
-        rows.append((name, found["rows"], found.get("total")))
+        return name, found["rows"], found.get("total")
+
+    rows = at_once(lake.spark, [partial(write, name, *what) for name, what in tables.items()])
     return lake.spark.createDataFrame(rows, "table_name string, row_count bigint, total double")
 
 
